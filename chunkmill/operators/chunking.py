@@ -42,14 +42,17 @@ def split_header(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = None, *,
-                header: bool = True, with_content: bool = True,
+                header: bool | str = True, with_content: bool = True,
+                write_root: str | None = None,
                 block_bytes: int = packing.BLOCK_BYTES,
                 block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
     """Cut each source's lines into CSV chunks.
 
     With ``header`` the first line is repeated at the top of every chunk and the size
     budget for records is ``limit - (header bytes + 1)``; without it every line is a
-    record. ``limit`` and ``max_items`` of 0 or None are off; both off is an error.
+    record. A string ``header`` is a fixed header line for every source, and then every
+    line is a record. ``limit`` and ``max_items`` of 0 or None are off; both off is an
+    error. With ``write_root`` each chunk is also written as ``<root>/<source>/p_NNNNN.csv``.
 
     Returns ``source, chunk_id, first_line_no, last_line_no, n_items, n_bytes,
     content_md5`` where ``n_bytes`` is the size of the chunk text (header and records,
@@ -58,8 +61,17 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
     packing.check_limits(limit, max_items)
     numbered = materialize(numbered_lines(lines))
     cap = packing.limit_value(limit)
-    if header:
+    if isinstance(header, str):
+        headers = numbered.select("source").distinct().select(
+            "source", F.lit(header).alias("header"),
+            F.lit(len(header.encode("utf-8")) + 1).cast("long").alias("header_bytes"))
+        records = numbered.withColumn("seq", F.col("seq") + 1)
+    elif header:
         headers, records = split_header(numbered)
+    else:
+        headers = None
+    if headers is not None:
+        headers = materialize(headers)
         records = records.join(headers.select("source", "header_bytes"), "source")
         cap_col = (F.lit(cap) - F.col("header_bytes")) if cap < packing.OFF else F.lit(cap)
         records = records.withColumn("cap", cap_col)
@@ -69,8 +81,9 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
         headers = None
         prefixes = None
     chunks = packing.pack(records, "cap", max_items, key="line_no", prefixes=prefixes,
-                          with_text=with_content, block_bytes=block_bytes,
-                          block_records=block_records, materialized=True)
+                          with_text=with_content or write_root is not None,
+                          block_bytes=block_bytes, block_records=block_records,
+                          materialized=True, write_root=write_root, file_ext=".csv")
     if headers is not None:
         chunks = chunks.join(headers.select("source", "header_bytes"), "source")
         size = F.col("header_bytes") + F.col("weight_sum")
@@ -83,7 +96,8 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
 
 
 def chunk_elements(elements: DataFrame, limit: int | None, max_items: int | None = None, *,
-                   with_content: bool = True, block_bytes: int = packing.BLOCK_BYTES,
+                   with_content: bool = True, write_root: str | None = None,
+                   block_bytes: int = packing.BLOCK_BYTES,
                    block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
     """Cut each source's JSON elements into array chunks ``[e1,e2,...]``.
 
@@ -98,9 +112,9 @@ def chunk_elements(elements: DataFrame, limit: int | None, max_items: int | None
     numbered = materialize(number_rows(weighted.withColumnRenamed("seq", "position"),
                                        ["source"], "position", sums=["weight"]))
     chunks = packing.pack(numbered, limit, max_items, key="position", prefix="[",
-                          sep=",", suffix="]", with_text=with_content,
+                          sep=",", suffix="]", with_text=with_content or write_root is not None,
                           block_bytes=block_bytes, block_records=block_records,
-                          materialized=True)
+                          materialized=True, write_root=write_root, file_ext=".json")
     return chunks.select(
         "source", "chunk_id", F.col("first_key").alias("first_seq"),
         F.col("last_key").alias("last_seq"), "n_items",

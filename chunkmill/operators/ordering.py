@@ -44,3 +44,46 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: str,
                     .cast("long").alias(f"{c}_before"))
     out = joined.select("*", *cols)
     return out.drop("_range", "_n0", *[f"_o_{c}" for c in sums])
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, col: str,
+                out: str, span: int = RANGE_SPAN) -> DataFrame:
+    """Add ``out``: the greatest non-null ``col`` over rows up to and including this one.
+
+    With ``col`` set only on marker rows (and increasing with ``order``), this is "the
+    latest marker at or before each row", computed two-level like :func:`number_rows`.
+    """
+    keys = list(keys)
+    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
+    per_range = ranged.groupBy(*keys, "_range").agg(F.max(col).alias("_m"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = per_range.select(*keys, "_range", F.max("_m").over(earlier).alias("_carry"))
+    inside = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    joined = ranged.join(carry, keys + ["_range"])
+    value = F.coalesce(F.max(col).over(inside), F.col("_carry"))
+    return joined.withColumn(out, value).drop("_range", "_carry")
+
+
+def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int,
+          span: int = 1 << 12, rank_col: str = "rank") -> DataFrame:
+    """The ``n`` rows with the highest ``order`` per key, with their 1-based ``rank``.
+
+    ``order`` must be unique within a key. Exact without a whole-key window: rows are
+    counted per range of ``order`` (a small table), ranges entirely above the n-th row
+    are kept whole, and only rows inside kept ranges are ranked, by a window bounded by
+    ``span`` rows.
+    """
+    keys = list(keys)
+    ranged = rows.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
+    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = counts.select(*keys, "_range",
+                           F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    counts = counts.where(F.col("_above") < n)
+    kept = ranged.join(counts, keys + ["_range"])
+    inside = Window.partitionBy(*keys, "_range").orderBy(F.desc(order))
+    ranked = kept.withColumn(rank_col, F.col("_above") + F.row_number().over(inside))
+    return ranked.where(F.col(rank_col) <= n).drop("_range", "_above")

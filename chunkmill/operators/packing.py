@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chunkmill.operators import writers
 from chunkmill.session import materialize
 
 OFF = 1 << 60
@@ -164,7 +165,8 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in _ENTRY_SCHEMA.fields])
 
 
-def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str):
+def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
+             write_root: str | None, file_ext: str):
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
         """Step 3 for one block: walk the chain from its entry and describe each chunk."""
         own, halo = _split_roles(pdf)
@@ -184,13 +186,18 @@ def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str):
         keys = np.concatenate([own["key"].to_numpy(np.int64), halo["key"].to_numpy(np.int64)])
         pos = int(info["seq"].iloc[0]) - s0
         chunk_id = int(info["weight"].iloc[0])
+        if write_root is not None:
+            fs, base = writers.filesystem(write_root)
         rows = []
         while pos < n_own:
             end = int(ends[pos])
             digest = None
             if with_text:
-                body = head + sep.join(texts[pos:end]) + suffix
-                digest = hashlib.md5(body.encode("utf-8", "surrogatepass")).hexdigest()
+                data = (head + sep.join(texts[pos:end]) + suffix).encode("utf-8", "surrogatepass")
+                digest = hashlib.md5(data).hexdigest()
+                if write_root is not None:
+                    name = writers.chunk_file_name("p", chunk_id, file_ext)
+                    writers.write_atomic(fs, f"{base}/{source}/{name}", data)
             rows.append((source, chunk_id, s0 + pos, s0 + end - 1, end - pos,
                          int(prefix[end] - prefix[pos]), int(keys[pos]), int(keys[end - 1]), digest))
             chunk_id += 1
@@ -210,7 +217,8 @@ def _as_col(value) -> Column:
 def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
          prefixes: DataFrame | None = None, prefix: str = "", sep: str = "\n", suffix: str = "\n",
          with_text: bool = False, block_bytes: int = BLOCK_BYTES,
-         block_records: int = BLOCK_RECORDS, materialized: bool = False) -> DataFrame:
+         block_records: int = BLOCK_RECORDS, materialized: bool = False,
+         write_root: str | None = None, file_ext: str = "") -> DataFrame:
     """Greedy chunks of ``records`` (``source``, ``seq``, ``weight``, ``weight_before``
     and, with ``with_text``, ``text``). ``key`` names a long column (default ``seq``)
     whose first and last value per chunk are returned as ``first_key`` and ``last_key``,
@@ -225,6 +233,9 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     ``prefixes`` holds an optional ``(source, prefix)`` per source (
     for a CSV header line), or the constant ``prefix`` (``[`` for JSON arrays).
 
+    With ``write_root`` (needs ``with_text``) every chunk is also written as the file
+    ``<write_root>/<source>/p_NNNNN<file_ext>`` holding exactly the checksummed bytes.
+
     ``records`` is scanned several times; unless ``materialized`` says it is already a
     cheap scan of written data, it is checkpointed first. The per-block tables and entry
     points are small and are checkpointed as well.
@@ -286,7 +297,7 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     for part in parts[1:]:
         full = full.unionByName(part)
     return full.groupBy("source", "pblock").applyInPandas(
-        _labeler(sep, suffix, with_text, prefix), _CHUNK_SCHEMA)
+        _labeler(sep, suffix, with_text, prefix, write_root, file_ext), _CHUNK_SCHEMA)
 
 
 def pack_locally(weights: list[int], capacity: int | None, max_items: int | None) -> list[tuple[int, int]]:

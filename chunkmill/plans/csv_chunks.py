@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkmill.operators.chunking import chunk_lines, is_csv_path
+from chunkmill.operators.ordering import number_rows
+from chunkmill.session import materialize, run_dir
 from chunkmill.sources.tables import load
 
 CHUNK_COLUMNS = ["path", "chunk_id", "first_line_no", "last_line_no", "n_items", "n_bytes",
@@ -47,3 +49,101 @@ def chunk_csv_by_size_and_items(spark: SparkSession, data_dir: str) -> DataFrame
 def chunk_csv_no_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks of at most 8 KB where every line, the first included, is a record."""
     return _chunks(spark, data_dir, 8192, header=False)
+
+
+def csv_chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size in bytes and line count (header included) of each 1 KB chunk, numbered from 1."""
+    out = chunk_lines(csv_lines(spark, data_dir), 1024, with_content=False)
+    return out.select(
+        F.col("source").alias("path"), (F.col("chunk_id") + 1).alias("chunk_index"),
+        F.col("n_bytes").alias("size_bytes"), (F.col("n_items") + 1).alias("lines"))
+
+
+def csv_chunk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file: number of 50 MB chunks, their total bytes and lines; zeros when none."""
+    lines = csv_lines(spark, data_dir)
+    chunks = chunk_lines(lines, 50 * 1024 * 1024, with_content=False)
+    totals = chunks.groupBy("source").agg(
+        F.count(F.lit(1)).alias("partitions"), F.sum("n_bytes").alias("total_bytes"),
+        F.sum(F.col("n_items") + 1).alias("total_lines"))
+    files = lines.select("source").distinct()
+    out = files.join(totals, "source", "left")
+    return out.select(
+        F.col("source").alias("path"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("partitions", "total_bytes", "total_lines")])
+
+
+def chunk_largest_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 MB header-repeating chunks of the CSV file with the most lines (ties: smallest path)."""
+    lines = csv_lines(spark, data_dir)
+    largest = (lines.groupBy("source").count()
+               .orderBy(F.desc("count"), F.asc("source")).limit(1).select("source"))
+    chosen = lines.join(F.broadcast(largest), "source")
+    out = chunk_lines(chosen, 1024 * 1024)
+    return out.withColumnRenamed("source", "path").select(*CHUNK_COLUMNS)
+
+
+ORDERS_HEADER = "o_orderkey,o_custkey,o_orderstatus,o_totalprice,o_orderdate,o_orderpriority"
+
+
+def orders_csv_lines(orders: DataFrame) -> DataFrame:
+    """Render orders as CSV lines keyed by ``o_orderkey``: decimals with two places,
+    dates as ``yyyy-MM-dd``, nulls as empty fields, never quoted."""
+    fields = [
+        F.col("o_orderkey").cast("string"),
+        F.col("o_custkey").cast("string"),
+        F.col("o_orderstatus"),
+        F.col("o_totalprice").cast("decimal(18,2)").cast("string"),
+        F.date_format("o_orderdate", "yyyy-MM-dd"),
+        F.col("o_orderpriority"),
+    ]
+    text = F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
+    return orders.select(F.lit("orders").alias("source"),
+                         F.col("o_orderkey").alias("line_no"), text.alias("text"))
+
+
+def export_orders_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export orders as 16 KB CSV chunks with the header in each; rows and bytes per chunk."""
+    lines = orders_csv_lines(load(spark, data_dir, "orders"))
+    out = chunk_lines(lines, 16384, header=ORDERS_HEADER)
+    return out.select("chunk_id", F.col("first_line_no").alias("first_orderkey"),
+                      F.col("last_line_no").alias("last_orderkey"),
+                      F.col("n_items").alias("n_rows"), "n_bytes", "content_md5")
+
+
+def chunks_splitting_quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """16 KB chunks whose last record leaves a quoted field open (odd running quote count).
+
+    The running count starts at the first record (the header is not counted) and is a
+    two-level prefix sum, so no task holds a whole file.
+    """
+    lines = csv_lines(spark, data_dir)
+    chunks = chunk_lines(lines, 16384, with_content=False)
+    quotes = lines.select("source", "line_no",
+                          (F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+                           ).cast("long").alias("quotes"))
+    running = number_rows(quotes, ["source"], "line_no", sums=["quotes"])
+    open_at = running.where(F.col("seq") > 0).select(
+        "source", F.col("line_no").alias("last_line_no"),
+        (F.col("quotes_before") + F.col("quotes")).alias("through"), "seq")
+    header_quotes = running.where(F.col("seq") == 0).select("source", F.col("quotes").alias("hq"))
+    out = (chunks.join(open_at, ["source", "last_line_no"]).join(header_quotes, "source")
+           .select(F.col("source").alias("path"), "chunk_id", "last_line_no",
+                   (F.col("through") - F.col("hq")).alias("open_quotes")))
+    return out.where(F.col("open_quotes") % 2 == 1)
+
+
+def write_csv_chunk_files(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Write each 16 KB chunk as ``<run>/<path>/p_NNNNN.csv`` and return the manifest.
+
+    Files are written from the tasks through a temporary name and a rename, so reruns
+    with the same ``run_id`` replace files and failed tasks leave nothing partial.
+    """
+    root = run_dir(spark, "csv_chunks", run_id)
+    out = chunk_lines(csv_lines(spark, data_dir), 16384, write_root=root)
+    out = materialize(out)
+    return out.select(
+        F.col("source").alias("path"), "chunk_id",
+        F.format_string("p_%05d.csv", F.col("chunk_id")).alias("file_name"),
+        "n_items", "n_bytes", "content_md5")
