@@ -35,3 +35,75 @@ def write_atomic(fs: pafs.FileSystem, path: str, data: bytes) -> None:
 def chunk_file_name(prefix: str, number: int, ext: str) -> str:
     """``p_00012.csv`` style names: prefix, five-digit zero-padded number, extension."""
     return f"{prefix}_{number:05d}{ext}"
+
+
+def concat_groups(df, group: str, order: str, content: str, root: str, name_of,
+                  num_partitions: int | None = None):
+    """Byte-exact concatenation of ``content`` per ``group`` in ``order``, written as one
+    file per group at ``<root>/<name_of(group)>``.
+
+    Rows are hash-partitioned by group and sorted within partitions, then streamed: each
+    group's target is written through a temporary name and renamed into place, and its
+    MD5 is updated piece by piece, so a task holds one row at a time, never a whole
+    group. Returns ``group, n_files, n_bytes, content_md5``.
+    """
+    import hashlib
+
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    ordered = (df.select(F.col(group).alias("g"), F.col(order).alias("o"), F.col(content).alias("c"))
+               .repartition(parts, "g").sortWithinPartitions("g", "o"))
+
+    def run(batches):
+        fs, base = filesystem(root)
+        state = None
+
+        def finish(st):
+            st["out"].close()
+            fs.move(st["temp"], st["final"])
+            return (st["group"], st["files"], st["bytes"], st["md5"].hexdigest())
+
+        done = []
+        for pdf in batches:
+            for g, c in zip(pdf["g"], pdf["c"]):
+                if state is None or state["group"] != g:
+                    if state is not None:
+                        done.append(finish(state))
+                    final = f"{base}/{name_of(g)}"
+                    folder = posixpath.dirname(final)
+                    fs.create_dir(folder, recursive=True)
+                    temp = posixpath.join(folder, f".{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp")
+                    state = {"group": g, "files": 0, "bytes": 0, "md5": hashlib.md5(),
+                             "final": final, "temp": temp, "out": fs.open_output_stream(temp)}
+                data = bytes(c) if c is not None else b""
+                state["out"].write(data)
+                state["md5"].update(data)
+                state["files"] += 1
+                state["bytes"] += len(data)
+            if done:
+                yield pd.DataFrame(done, columns=["group", "n_files", "n_bytes", "content_md5"])
+                done = []
+        if state is not None:
+            yield pd.DataFrame([finish(state)], columns=["group", "n_files", "n_bytes", "content_md5"])
+
+    return ordered.mapInPandas(run, "group string, n_files long, n_bytes long, content_md5 string")
+
+
+def write_files(df, path_col: str, content_col: str, root: str):
+    """Write each row's binary content to ``<root>/<path>`` atomically; returns
+    ``path, n_bytes``."""
+    import pandas as pd
+
+    def run(batches):
+        fs, base = filesystem(root)
+        for pdf in batches:
+            sizes = []
+            for p, c in zip(pdf[path_col], pdf[content_col]):
+                data = bytes(c) if c is not None else b""
+                write_atomic(fs, f"{base}/{p}", data)
+                sizes.append(len(data))
+            yield pd.DataFrame({"path": pdf[path_col], "n_bytes": sizes})
+
+    return df.select(path_col, content_col).mapInPandas(run, "path string, n_bytes long")
