@@ -107,3 +107,58 @@ def write_files(df, path_col: str, content_col: str, root: str):
             yield pd.DataFrame({"path": pdf[path_col], "n_bytes": sizes})
 
     return df.select(path_col, content_col).mapInPandas(run, "path string, n_bytes long")
+
+
+def concat_files(parts, root: str, delete_inputs: bool = False, num_partitions: int | None = None):
+    """Concatenate files byte for byte: ``parts(target, ordinal, path)`` lists, per target,
+    the input files in order. Each target is written under a temporary name and renamed
+    into place; inputs are deleted only when asked and only after the target is in place.
+    Targets are spread over tasks; each task streams its inputs in 1 MiB blocks.
+    Returns ``target, n_files, n_bytes, content_md5``.
+    """
+    import hashlib
+
+    import pandas as pd
+
+    n = num_partitions or parts.sparkSession.sparkContext.defaultParallelism
+    ordered = parts.select("target", "ordinal", "path").repartition(n, "target").sortWithinPartitions(
+        "target", "ordinal")
+
+    def run(batches):
+        fs, base = filesystem(root)
+        cur = None
+
+        def close(st):
+            st["out"].close()
+            fs.move(st["temp"], st["final"])
+            if delete_inputs:
+                for p in st["inputs"]:
+                    fs.delete_file(p)
+            return (st["target"], len(st["inputs"]), st["bytes"], st["md5"].hexdigest())
+
+        for pdf in batches:
+            done = []
+            for target, path in zip(pdf["target"], pdf["path"]):
+                if cur is None or cur["target"] != target:
+                    if cur is not None:
+                        done.append(close(cur))
+                    final = f"{base}/{target}"
+                    fs.create_dir(posixpath.dirname(final), recursive=True)
+                    temp = f"{posixpath.dirname(final)}/.{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp"
+                    cur = {"target": target, "inputs": [], "bytes": 0, "md5": hashlib.md5(),
+                           "final": final, "temp": temp, "out": fs.open_output_stream(temp)}
+                with fs.open_input_stream(path) as src:
+                    while True:
+                        block = src.read(1 << 20)
+                        if not block:
+                            break
+                        cur["out"].write(block)
+                        cur["md5"].update(block)
+                        cur["bytes"] += len(block)
+                cur["inputs"].append(path)
+            if done:
+                yield pd.DataFrame(done, columns=["target", "n_files", "n_bytes", "content_md5"])
+        if cur is not None:
+            yield pd.DataFrame([close(cur)], columns=["target", "n_files", "n_bytes", "content_md5"])
+
+    return ordered.mapInPandas(run, "target string, n_files long, n_bytes long, content_md5 string")
