@@ -28,9 +28,10 @@ def is_csv_path(path: Column | str) -> Column:
     return F.lower(F.col(path) if isinstance(path, str) else path).endswith(".csv")
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add ``seq`` (dense from 0 per source), ``weight`` and ``weight_before``."""
-    weighted = lines.select("source", "line_no", "text", (utf8_len("text") + 1).alias("weight"))
+def numbered_lines(lines: DataFrame, extra=()) -> DataFrame:
+    """Add ``seq`` (dense from 0 per source), ``weight`` and ``weight_before``; ``extra``
+    columns are carried along."""
+    weighted = lines.select("source", "line_no", "text", (utf8_len("text") + 1).alias("weight"), *extra)
     return number_rows(weighted, ["source"], "line_no", sums=["weight"])
 
 
@@ -43,7 +44,7 @@ def split_header(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = None, *,
                 header: bool | str = True, with_content: bool = True,
-                write_root: str | None = None,
+                write_root: str | None = None, deliver=None,
                 block_bytes: int = packing.BLOCK_BYTES,
                 block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
     """Cut each source's lines into CSV chunks.
@@ -52,15 +53,21 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
     budget for records is ``limit - (header bytes + 1)``; without it every line is a
     record. A string ``header`` is a fixed header line for every source, and then every
     line is a record. ``limit`` and ``max_items`` of 0 or None are off; both off is an
-    error. With ``write_root`` each chunk is also written as ``<root>/<source>/p_NNNNN.csv``.
+    error. A string ``limit`` or ``max_items`` names a column of ``lines`` holding one
+    internal limit per source (``packing.OFF`` when off). With ``write_root`` each chunk
+    is also written as ``<root>/<source>/p_NNNNN.csv``; ``deliver`` is passed to
+    :func:`chunkmill.operators.packing.pack`.
 
     Returns ``source, chunk_id, first_line_no, last_line_no, n_items, n_bytes,
     content_md5`` where ``n_bytes`` is the size of the chunk text (header and records,
     each followed by LF) and ``content_md5`` its MD5 (null without ``with_content``).
     """
-    packing.check_limits(limit, max_items)
-    numbered = materialize(numbered_lines(lines))
-    cap = packing.limit_value(limit)
+    per_source = isinstance(limit, str) or isinstance(max_items, str)
+    if not per_source:
+        packing.check_limits(limit, max_items)
+    extra = [c for c in (limit, max_items) if isinstance(c, str)]
+    numbered = materialize(numbered_lines(lines, extra))
+    budget = F.col(limit) if isinstance(limit, str) else F.lit(packing.limit_value(limit))
     if isinstance(header, str):
         headers = numbered.select("source").distinct().select(
             "source", F.lit(header).alias("header"),
@@ -73,17 +80,17 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
     if headers is not None:
         headers = materialize(headers)
         records = records.join(headers.select("source", "header_bytes"), "source")
-        cap_col = (F.lit(cap) - F.col("header_bytes")) if cap < packing.OFF else F.lit(cap)
+        cap_col = F.when(budget < packing.OFF, budget - F.col("header_bytes")).otherwise(budget)
         records = records.withColumn("cap", cap_col)
         prefixes = headers.select("source", F.concat("header", F.lit("\n")).alias("prefix"))
     else:
-        records = numbered.withColumn("cap", F.lit(cap))
+        records = numbered.withColumn("cap", budget)
         headers = None
         prefixes = None
     chunks = packing.pack(records, "cap", max_items, key="line_no", prefixes=prefixes,
                           with_text=with_content or write_root is not None,
                           block_bytes=block_bytes, block_records=block_records,
-                          materialized=True, write_root=write_root, file_ext=".csv")
+                          materialized=True, write_root=write_root, file_ext=".csv", deliver=deliver)
     if headers is not None:
         chunks = chunks.join(headers.select("source", "header_bytes"), "source")
         size = F.col("header_bytes") + F.col("weight_sum")
@@ -92,11 +99,11 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
     return chunks.select(
         "source", "chunk_id", F.col("first_key").alias("first_line_no"),
         F.col("last_key").alias("last_line_no"), "n_items", size.cast("long").alias("n_bytes"),
-        "content_md5")
+        "content_md5", "receipt")
 
 
 def chunk_elements(elements: DataFrame, limit: int | None, max_items: int | None = None, *,
-                   with_content: bool = True, write_root: str | None = None,
+                   with_content: bool = True, write_root: str | None = None, deliver=None,
                    block_bytes: int = packing.BLOCK_BYTES,
                    block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
     """Cut each source's JSON elements into array chunks ``[e1,e2,...]``.
@@ -106,16 +113,18 @@ def chunk_elements(elements: DataFrame, limit: int | None, max_items: int | None
 
     Returns ``source, chunk_id, first_seq, last_seq, n_items, n_bytes, content_md5``.
     """
-    packing.check_limits(limit, max_items)
+    extra = [c for c in (limit, max_items) if isinstance(c, str)]
+    if not extra:
+        packing.check_limits(limit, max_items)
     weighted = elements.select("source", "seq", F.col("value").alias("text"),
-                               (utf8_len("value") + 1).alias("weight"))
+                               (utf8_len("value") + 1).alias("weight"), *extra)
     numbered = materialize(number_rows(weighted.withColumnRenamed("seq", "position"),
                                        ["source"], "position", sums=["weight"]))
     chunks = packing.pack(numbered, limit, max_items, key="position", prefix="[",
                           sep=",", suffix="]", with_text=with_content or write_root is not None,
                           block_bytes=block_bytes, block_records=block_records,
-                          materialized=True, write_root=write_root, file_ext=".json")
+                          materialized=True, write_root=write_root, file_ext=".json", deliver=deliver)
     return chunks.select(
         "source", "chunk_id", F.col("first_key").alias("first_seq"),
         F.col("last_key").alias("last_seq"), "n_items",
-        (F.col("weight_sum") + 1).cast("long").alias("n_bytes"), "content_md5")
+        (F.col("weight_sum") + 1).cast("long").alias("n_bytes"), "content_md5", "receipt")

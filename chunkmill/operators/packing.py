@@ -71,6 +71,7 @@ _CHUNK_SCHEMA = T.StructType([
     T.StructField("first_key", T.LongType()),
     T.StructField("last_key", T.LongType()),
     T.StructField("content_md5", T.StringType()),
+    T.StructField("receipt", T.StringType()),
 ])
 
 
@@ -165,8 +166,24 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in _ENTRY_SCHEMA.fields])
 
 
+_COUNT_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("chunks", T.LongType()),
+])
+
+
+def _count_total(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Step 2 variant: only the total chunk count of one source."""
+    entries = _compose(pdf)
+    last = entries.iloc[-1]
+    runs = pdf[pdf["pblock"] == last["pblock"]].sort_values("entry_lo")
+    idx = int(np.searchsorted(runs["entry_lo"].to_numpy(), last["entry"], side="right")) - 1
+    total = int(last["base"]) + int(runs["chunks"].iloc[idx])
+    return pd.DataFrame([(pdf["source"].iloc[0], total)], columns=["source", "chunks"])
+
+
 def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
-             write_root: str | None, file_ext: str):
+             write_root: str | None, file_ext: str, deliver):
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
         """Step 3 for one block: walk the chain from its entry and describe each chunk."""
         own, halo = _split_roles(pdf)
@@ -191,15 +208,17 @@ def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
         rows = []
         while pos < n_own:
             end = int(ends[pos])
-            digest = None
+            digest = receipt = None
             if with_text:
                 data = (head + sep.join(texts[pos:end]) + suffix).encode("utf-8", "surrogatepass")
                 digest = hashlib.md5(data).hexdigest()
                 if write_root is not None:
                     name = writers.chunk_file_name("p", chunk_id, file_ext)
                     writers.write_atomic(fs, f"{base}/{source}/{name}", data)
+                if deliver is not None:
+                    receipt = deliver(source, chunk_id, data)
             rows.append((source, chunk_id, s0 + pos, s0 + end - 1, end - pos,
-                         int(prefix[end] - prefix[pos]), int(keys[pos]), int(keys[end - 1]), digest))
+                         int(prefix[end] - prefix[pos]), int(keys[pos]), int(keys[end - 1]), digest, receipt))
             chunk_id += 1
             pos = end
         return pd.DataFrame(rows, columns=cols)
@@ -218,7 +237,7 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
          prefixes: DataFrame | None = None, prefix: str = "", sep: str = "\n", suffix: str = "\n",
          with_text: bool = False, block_bytes: int = BLOCK_BYTES,
          block_records: int = BLOCK_RECORDS, materialized: bool = False,
-         write_root: str | None = None, file_ext: str = "") -> DataFrame:
+         write_root: str | None = None, file_ext: str = "", deliver=None) -> DataFrame:
     """Greedy chunks of ``records`` (``source``, ``seq``, ``weight``, ``weight_before``
     and, with ``with_text``, ``text``). ``key`` names a long column (default ``seq``)
     whose first and last value per chunk are returned as ``first_key`` and ``last_key``,
@@ -236,12 +255,17 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     With ``write_root`` (needs ``with_text``) every chunk is also written as the file
     ``<write_root>/<source>/p_NNNNN<file_ext>`` holding exactly the checksummed bytes.
 
+    With ``deliver`` (needs ``with_text``), ``deliver(source, chunk_id, data)`` is called
+    once per whole chunk inside the task that builds it, and its string result is the
+    chunk's ``receipt``. A retried task calls it again with the same key, so it must be
+    idempotent per ``(source, chunk_id)``.
+
     ``records`` is scanned several times; unless ``materialized`` says it is already a
     cheap scan of written data, it is checkpointed first. The per-block tables and entry
     points are small and are checkpointed as well.
 
     Returns ``source, chunk_id, first_seq, last_seq, n_items, weight_sum, first_key,
-    last_key, content_md5``.
+    last_key, content_md5, receipt``.
     """
     if isinstance(capacity, (int, type(None))) and isinstance(max_items, (int, type(None))):
         check_limits(capacity, max_items)
@@ -297,7 +321,37 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     for part in parts[1:]:
         full = full.unionByName(part)
     return full.groupBy("source", "pblock").applyInPandas(
-        _labeler(sep, suffix, with_text, prefix, write_root, file_ext), _CHUNK_SCHEMA)
+        _labeler(sep, suffix, with_text, prefix, write_root, file_ext, deliver), _CHUNK_SCHEMA)
+
+
+def count_chunks(records: DataFrame, capacity, max_items=None, *,
+                 block_bytes: int = BLOCK_BYTES, block_records: int = BLOCK_RECORDS) -> DataFrame:
+    """Number of greedy chunks per source (steps 1 and 2 only, no labelling).
+
+    Same inputs as :func:`pack`; ``records`` should already be a cheap scan.
+    Returns ``source, chunks``.
+    """
+    cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
+    recs = records.select("source", "seq", "weight", "weight_before", cap.alias("cap"), maxi.alias("maxi"))
+    width = F.greatest(F.col("cap") * 2, F.lit(block_bytes))
+    count_width = F.greatest(F.col("maxi") * 2, F.lit(block_records))
+    recs = recs.withColumn(
+        "pblock",
+        F.when(F.col("cap") < OFF, F.floor(F.col("weight_before") / width))
+        .otherwise(F.floor(F.col("seq") / count_width)))
+    blocks = recs.groupBy("source", "pblock").agg(
+        F.min("seq").alias("s0"), F.min("weight_before").alias("g0"))
+    blocks = blocks.withColumn(
+        "prev", F.lag("pblock").over(Window.partitionBy("source").orderBy("pblock")))
+    head = (recs.join(blocks, ["source", "pblock"])
+            .where((F.col("weight_before") - F.col("g0") < F.col("cap"))
+                   & (F.col("seq") - F.col("s0") < F.col("maxi"))
+                   & F.col("prev").isNotNull()))
+    cols = ["seq", "weight", "cap", "maxi"]
+    narrow = recs.select("source", "pblock", F.lit(ROLE_OWN).alias("role"), *cols).unionByName(
+        head.select("source", F.col("prev").alias("pblock"), F.lit(ROLE_HALO).alias("role"), *cols))
+    tables = narrow.groupBy("source", "pblock").applyInPandas(_tabulate, _TABLE_SCHEMA)
+    return tables.groupBy("source").applyInPandas(_count_total, _COUNT_SCHEMA)
 
 
 def pack_locally(weights: list[int], capacity: int | None, max_items: int | None) -> list[tuple[int, int]]:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.operators.chunking import chunk_lines, is_csv_path
+from chunkmill.operators.chunking import chunk_lines, is_csv_path, numbered_lines, split_header
+from chunkmill.operators.packing import count_chunks
 from chunkmill.operators.ordering import number_rows
 from chunkmill.session import materialize, run_dir
 from chunkmill.sources.tables import load
@@ -147,3 +148,42 @@ def write_csv_chunk_files(spark: SparkSession, data_dir: str, run_id: str | None
         F.col("source").alias("path"), "chunk_id",
         F.format_string("p_%05d.csv", F.col("chunk_id")).alias("file_name"),
         "n_items", "n_bytes", "content_md5")
+
+
+def min_chunk_limit(lines: DataFrame, max_chunks: int = 10) -> DataFrame:
+    """Per source with at least one record: the smallest whole-byte limit at which
+    header-repeating chunking yields at most ``max_chunks`` chunks, and that count.
+
+    A parallel bisection over all files at once: each round counts chunks for every
+    file at its own midpoint (packing steps 1 and 2 only) and halves its range. The
+    upper end ``H + ceil(total / 5)`` always works for ten chunks, because any two
+    consecutive greedy chunks weigh more than the budget together.
+    """
+    numbered = materialize(numbered_lines(lines))
+    headers, records = split_header(numbered)
+    records = materialize(records.join(headers.select("source", "header_bytes"), "source"))
+    stats = records.groupBy("source").agg(F.sum("weight").alias("total"), F.first("header_bytes").alias("h"))
+    span = F.ceil(F.col("total") / F.lit((max_chunks + 1) // 2))
+    state = materialize(stats.select("source", F.lit(1).cast("long").alias("lo"),
+                                     (F.col("h") + span).cast("long").alias("hi"), "h"))
+    while state.where(F.col("lo") < F.col("hi")).limit(1).count() > 0:
+        probe = state.select("source", "h", "lo", "hi",
+                             F.floor((F.col("lo") + F.col("hi")) / 2).cast("long").alias("mid"))
+        probe_recs = records.join(probe.where(F.col("lo") < F.col("hi")).select("source", "h", "mid"), "source") \
+            .withColumn("cap", F.col("mid") - F.col("h"))
+        counts = count_chunks(probe_recs, "cap", None)
+        state = materialize(probe.join(counts, "source", "left").select(
+            "source", "h",
+            F.when(F.col("chunks").isNull(), F.col("lo"))
+             .when(F.col("chunks") <= max_chunks, F.col("lo")).otherwise(F.col("mid") + 1).alias("lo"),
+            F.when(F.col("chunks").isNull(), F.col("hi"))
+             .when(F.col("chunks") <= max_chunks, F.col("mid")).otherwise(F.col("hi")).alias("hi")))
+    final = records.join(state.select("source", "h", F.col("lo").alias("limit")), "source") \
+        .withColumn("cap", F.col("limit") - F.col("h"))
+    counts = count_chunks(final, "cap", None)
+    return state.join(counts, "source").select("source", F.col("lo").alias("min_limit_bytes"), "chunks")
+
+
+def min_chunk_limit_for_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file, the smallest byte limit giving at most ten header-repeating chunks."""
+    return min_chunk_limit(csv_lines(spark, data_dir)).withColumnRenamed("source", "path")
