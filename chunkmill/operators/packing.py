@@ -152,12 +152,17 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
     source = pdf["source"].iloc[0]
     rows = []
     entry, base = None, 0
-    for pblock, runs in pdf.groupby("pblock", sort=True):
+    groups = list(pdf.groupby("pblock", sort=True))
+    for number, (pblock, runs) in enumerate(groups):
         lo = runs["entry_lo"].to_numpy()
         if entry is None:
             entry = int(lo[0])
         idx = int(np.searchsorted(lo, entry, side="right")) - 1
         if idx < 0 or entry > int(runs["entry_hi"].iloc[idx]):
+            # Only the last block can be lighter than one chunk and be jumped over.
+            if number == len(groups) - 1 and entry > int(runs["entry_hi"].max()):
+                rows.append((source, int(pblock), entry, base))
+                break
             raise RuntimeError(f"chunk chain of {source!r} enters block {pblock} outside its table")
         run = runs.iloc[idx]
         rows.append((source, int(pblock), entry, base))
@@ -178,7 +183,8 @@ def _count_total(pdf: pd.DataFrame) -> pd.DataFrame:
     last = entries.iloc[-1]
     runs = pdf[pdf["pblock"] == last["pblock"]].sort_values("entry_lo")
     idx = int(np.searchsorted(runs["entry_lo"].to_numpy(), last["entry"], side="right")) - 1
-    total = int(last["base"]) + int(runs["chunks"].iloc[idx])
+    inside = idx >= 0 and last["entry"] <= int(runs["entry_hi"].iloc[idx])
+    total = int(last["base"]) + (int(runs["chunks"].iloc[idx]) if inside else 0)
     return pd.DataFrame([(pdf["source"].iloc[0], total)], columns=["source", "chunks"])
 
 
@@ -301,9 +307,20 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
             out.append(F.col("text") if with_text else F.lit(None).cast("string").alias("text"))
         return df.select(*out)
 
-    narrow = rows(recs, ROLE_OWN, "pblock", False).unionByName(rows(head, ROLE_HALO, "prev", False))
-    tables = narrow.groupBy("source", "pblock").applyInPandas(_tabulate, _TABLE_SCHEMA)
-    entries = materialize(tables.groupBy("source").applyInPandas(_compose, _ENTRY_SCHEMA))
+    # A source held in one block enters it at its first record with no chunks before;
+    # only sources spread over several blocks need their block tables composed.
+    spread = blocks.groupBy("source").agg(F.count(F.lit(1)).alias("n_blocks")).where(F.col("n_blocks") > 1)
+    single = blocks.join(spread, "source", "left_anti").select(
+        "source", "pblock", F.col("s0").alias("entry"), F.lit(0).cast("long").alias("base"))
+    if spread.limit(1).count() == 0:
+        entries = single
+    else:
+        spread_keys = spread.select("source")
+        narrow = (rows(recs, ROLE_OWN, "pblock", False).unionByName(rows(head, ROLE_HALO, "prev", False))
+                  .join(spread_keys, "source", "left_semi"))
+        tables = narrow.groupBy("source", "pblock").applyInPandas(_tabulate, _TABLE_SCHEMA)
+        composed = tables.groupBy("source").applyInPandas(_compose, _ENTRY_SCHEMA)
+        entries = materialize(single.unionByName(composed))
 
     limits = blocks.select("source", "pblock", "cap", "maxi")
     no_text = F.lit(None).cast("string").alias("text")

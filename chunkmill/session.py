@@ -97,11 +97,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several branches of a plan: the branches then
-    scan the written copy instead of recomputing it, and the lineage is cut, so a lost
-    executor costs a re-read, not a re-run of the whole upstream plan.
+    scan the written copy instead of recomputing it, the planner sees its real size,
+    and the lineage is cut, so a lost executor costs a re-read, not a re-run of the
+    whole upstream plan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
