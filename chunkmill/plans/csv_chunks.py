@@ -187,3 +187,20 @@ def min_chunk_limit(lines: DataFrame, max_chunks: int = 10) -> DataFrame:
 def min_chunk_limit_for_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, the smallest byte limit giving at most ten header-repeating chunks."""
     return min_chunk_limit(csv_lines(spark, data_dir)).withColumnRenamed("source", "path")
+
+
+# Reference SQL (DuckDB, tables registered as views) for the count-limited chunking,
+# whose boundaries need no sequential pass: chunk k holds records 1000k+1 .. 1000k+1000.
+
+CHUNK_CSV_BY_ITEMS_SQL = """
+WITH l AS (
+  SELECT path, line_no, text, row_number() OVER (PARTITION BY path ORDER BY line_no) - 1 AS seq
+  FROM file_lines WHERE lower(path) LIKE '%.csv'),
+h AS (SELECT path, text AS header FROM l WHERE seq = 0),
+r AS (SELECT l.*, (seq - 1) // 1000 AS chunk_id FROM l WHERE seq > 0)
+SELECT r.path, chunk_id::BIGINT AS chunk_id, MIN(line_no) AS first_line_no, MAX(line_no) AS last_line_no,
+       COUNT(*)::BIGINT AS n_items,
+       (strlen(any_value(h.header)) + 1 + SUM(strlen(text) + 1))::BIGINT AS n_bytes,
+       md5(any_value(h.header) || chr(10) || string_agg(text || chr(10), '' ORDER BY line_no)) AS content_md5
+FROM r JOIN h USING (path) GROUP BY r.path, chunk_id
+"""

@@ -138,3 +138,54 @@ def parse_log_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     cont = cont.select("path", F.col("event_line").alias("line_no"),
                        F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("exception"))
     return events.join(cont, ["path", "line_no"], "left")
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
+
+COUNT_FILE_LINES_SQL = """
+SELECT path, SUM(strlen(text) + strlen(eol))::BIGINT AS bytes,
+       COUNT(*) FILTER (WHERE eol IN (chr(10), chr(13) || chr(10)))::BIGINT AS lines
+FROM file_lines GROUP BY path
+"""
+
+FILE_FORMAT_AUDIT_SQL = """
+SELECT path, COUNT(*)::BIGINT AS lines,
+       starts_with(arg_min(text, line_no), chr(65279)) AS has_bom,
+       COUNT(*) FILTER (WHERE eol = chr(10))::BIGINT AS lf_lines,
+       COUNT(*) FILTER (WHERE eol = chr(13) || chr(10))::BIGINT AS crlf_lines,
+       COUNT(*) FILTER (WHERE eol = chr(13))::BIGINT AS cr_lines,
+       arg_max(eol, line_no) = '' AS unterminated,
+       COUNT(*) FILTER (WHERE text = '')::BIGINT AS blank_lines,
+       MAX(strlen(text))::BIGINT AS max_line_bytes,
+       (COUNT(*) FILTER (WHERE eol = chr(10)) > 0)::INT
+         + (COUNT(*) FILTER (WHERE eol = chr(13) || chr(10)) > 0)::INT
+         + (COUNT(*) FILTER (WHERE eol = chr(13)) > 0)::INT > 1 AS mixed_endings
+FROM file_lines GROUP BY path
+"""
+
+PAGE_CSV_ROWS_SQL = """
+WITH l AS (
+  SELECT path, line_no, text,
+         (row_number() OVER (PARTITION BY path ORDER BY line_no) - 1)::BIGINT AS seq
+  FROM file_lines WHERE lower(path) LIKE '%.csv')
+SELECT path, (seq // 10000)::BIGINT AS page, seq, line_no,
+       CASE WHEN text <> '' AND regexp_replace(text, ',+$', '') = '' THEN []::VARCHAR[]
+            ELSE string_split(regexp_replace(text, ',+$', ''), ',') END AS fields
+FROM l
+"""
+
+TAIL_LOG_FILES_SQL = """
+WITH r AS (
+  SELECT path, line_no, text, row_number() OVER (PARTITION BY path ORDER BY line_no DESC) AS rn
+  FROM file_lines WHERE starts_with(path, 'logs/'))
+SELECT path, line_no, text, COUNT(*) OVER (PARTITION BY path)::BIGINT AS returned
+FROM r WHERE rn <= 100
+"""
+
+SEARCH_LOG_FILES_SQL = """
+WITH r AS (
+  SELECT path, line_no, text, row_number() OVER (PARTITION BY path ORDER BY line_no DESC) AS rn
+  FROM file_lines WHERE starts_with(path, 'logs/') AND contains(lower(text), 'error'))
+SELECT path, line_no, text, COUNT(*) OVER (PARTITION BY path)::BIGINT AS returned
+FROM r WHERE rn <= 50
+"""

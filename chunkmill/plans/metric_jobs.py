@@ -190,3 +190,34 @@ def latest_host_metrics_merge(spark: SparkSession, data_dir: str, table: str | N
         F.col("s.runtime.startTime").alias("start_time"))
     history = merge_new_keys(spark, snaps, table, ["host", "collected_at"])
     return latest_host_metrics(history)
+
+
+# Reference SQL (DuckDB, tables registered as views). A readable snapshot is a body that
+# is one JSON object; repeated rows count once.
+
+_READABLE = """(SELECT DISTINCT host, collected_at, body FROM jvm_snapshots
+                 WHERE json_valid(body) AND json_type(body) = 'OBJECT')"""
+
+BLOCKED_THREAD_ALERTS_SQL = f"""
+SELECT host, collected_at, coalesce(json_extract(body, '$.threads.states.BLOCKED')::INTEGER, 0) AS blocked,
+       json_extract(body, '$.threads.threadCount')::INTEGER AS thread_count
+FROM {_READABLE} WHERE coalesce(json_extract(body, '$.threads.states.BLOCKED')::INTEGER, 0) > 5
+"""
+
+CPU_METRICS_SQL = f"""
+SELECT host, collected_at,
+       json_extract(body, '$.cpu.processCpuLoad')::DOUBLE AS process_cpu_load,
+       json_extract(body, '$.cpu.systemCpuLoad')::DOUBLE AS system_cpu_load,
+       json_extract(body, '$.cpu.processCpuTime')::BIGINT AS process_cpu_time,
+       json_extract(body, '$.cpu.availableProcessors')::INTEGER AS available_processors,
+       json_extract(body, '$.cpu.systemLoadAverage')::DOUBLE AS system_load_average
+FROM {_READABLE}
+"""
+
+JVM_LIFETIMES_SQL = f"""
+SELECT host, json_extract(body, '$.runtime.startTime')::BIGINT AS start_time,
+       arg_max(json_extract(body, '$.runtime.pid')::BIGINT, collected_at) AS pid,
+       MIN(collected_at) AS first_collected_at, MAX(collected_at) AS last_collected_at,
+       COUNT(*)::BIGINT AS snapshots, MAX(json_extract(body, '$.runtime.uptime')::BIGINT) AS max_uptime_ms
+FROM {_READABLE} GROUP BY ALL
+"""

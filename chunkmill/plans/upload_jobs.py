@@ -173,3 +173,32 @@ def incomplete_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.where(~_complete(states)).select(
         "transfer_id", "path", "slices_seen", "max_slice_no", F.array_sort(missing).alias("missing"),
         "has_done", "offsets_ok")
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.
+
+LANDING_DAILY_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT path, filename, size, username, event, uploaded_at, content FROM uploads)
+SELECT username, CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*)::BIGINT AS uploads,
+       COUNT(DISTINCT path)::BIGINT AS paths, SUM(octet_length(content))::BIGINT AS bytes,
+       COUNT(*) FILTER (WHERE octet_length(content) = 0)::BIGINT AS empty_files
+FROM d GROUP BY ALL
+"""
+
+SIZE_MISMATCHED_UPLOADS_SQL = """
+SELECT path, uploaded_at, size AS recorded_size, octet_length(content)::BIGINT AS actual_size
+FROM (SELECT DISTINCT path, filename, size, username, event, uploaded_at, content FROM uploads)
+WHERE size <> octet_length(content)
+"""
+
+LATEST_UPLOADS_MERGE_SQL = """
+WITH d AS (SELECT DISTINCT path, filename, username, uploaded_at, content FROM uploads),
+r AS (SELECT *, row_number() OVER (PARTITION BY path
+                                   ORDER BY uploaded_at DESC, content DESC, filename DESC, username DESC) AS rn
+      FROM d),
+v AS (SELECT path, COUNT(*)::BIGINT AS versions FROM (SELECT DISTINCT path, uploaded_at, content FROM uploads)
+      GROUP BY path)
+SELECT path, filename, username, uploaded_at, octet_length(content)::BIGINT AS size,
+       md5(content) AS content_md5, versions
+FROM r JOIN v USING (path) WHERE rn = 1
+"""
