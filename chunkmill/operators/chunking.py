@@ -42,7 +42,7 @@ def split_header(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, numbered.where(F.col("seq") > 0)
 
 
-def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = None, *,
+def _chunk_lines_blocks(lines: DataFrame, limit: int | None, max_items: int | None = None, *,
                 header: bool | str = True, with_content: bool = True,
                 write_root: str | None = None, deliver=None,
                 block_bytes: int = packing.BLOCK_BYTES,
@@ -102,7 +102,7 @@ def chunk_lines(lines: DataFrame, limit: int | None, max_items: int | None = Non
         "content_md5", "receipt")
 
 
-def chunk_elements(elements: DataFrame, limit: int | None, max_items: int | None = None, *,
+def _chunk_elements_blocks(elements: DataFrame, limit: int | None, max_items: int | None = None, *,
                    with_content: bool = True, write_root: str | None = None, deliver=None,
                    block_bytes: int = packing.BLOCK_BYTES,
                    block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
@@ -128,3 +128,96 @@ def chunk_elements(elements: DataFrame, limit: int | None, max_items: int | None
         "source", "chunk_id", F.col("first_key").alias("first_seq"),
         F.col("last_key").alias("last_seq"), "n_items",
         (F.col("weight_sum") + 1).cast("long").alias("n_bytes"), "content_md5", "receipt")
+
+
+def _large_sources(df: DataFrame, text: str, block_bytes: int) -> DataFrame | None:
+    """Sources whose records weigh more than one block, or None when there are none.
+
+    One partial aggregate per task; only the keys of large sources are kept."""
+    totals = df.groupBy("source").agg(F.sum(utf8_len(text) + 1).alias("_total"))
+    large = totals.where(F.col("_total") > block_bytes).select("source")
+    large = materialize(large)
+    return None if large.limit(1).count() == 0 else large
+
+
+def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str = True,
+                with_content: bool = True, write_root: str | None = None, deliver=None,
+                block_bytes: int = packing.BLOCK_BYTES,
+                block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
+    """Cut each source's lines into CSV chunks.
+
+    With ``header`` the first line is repeated at the top of every chunk and the size
+    budget for records is ``limit - (header bytes + 1)``; without it every line is a
+    record. A string ``header`` is a fixed header line for every source, and then every
+    line is a record. ``limit`` and ``max_items`` of 0 or None are off; both off is an
+    error. A string ``limit`` or ``max_items`` names a column of ``lines`` holding one
+    internal limit per source (``packing.OFF`` when off). With ``write_root`` each chunk
+    is also written as ``<root>/<source>/p_NNNNN.csv``; ``deliver(source, chunk_id,
+    data)`` is called once per whole chunk (see :func:`chunkmill.operators.packing.pack`).
+
+    Sources up to ``block_bytes`` are chunked whole, one task each; larger sources go
+    through the block-parallel packing, so no task ever holds more than a block.
+
+    Returns ``source, chunk_id, first_line_no, last_line_no, n_items, n_bytes,
+    content_md5, receipt`` where ``n_bytes`` is the size of the chunk text (header and
+    records, each followed by LF) and ``content_md5`` its MD5 (null without
+    ``with_content``).
+    """
+    if not (isinstance(limit, str) or isinstance(max_items, str)):
+        packing.check_limits(limit, max_items)
+    large = _large_sources(lines, "text", block_bytes)
+    text_needed = with_content or write_root is not None or deliver is not None
+    extra = [c for c in (limit, max_items) if isinstance(c, str)]
+    small = lines if large is None else lines.join(F.broadcast(large), "source", "left_anti")
+    weighted = small.select("source", "line_no", "text", (utf8_len("text") + 1).alias("weight"), *extra)
+    cap = limit if isinstance(limit, str) else packing.limit_value(limit)
+    whole = packing.pack_whole(weighted, cap, max_items, key="line_no", header=header,
+                               with_text=text_needed, write_root=write_root, file_ext=".csv",
+                               deliver=deliver)
+    out = whole.select(
+        "source", "chunk_id", F.col("first_key").alias("first_line_no"),
+        F.col("last_key").alias("last_line_no"), "n_items",
+        (F.col("header_bytes") + F.col("weight_sum")).cast("long").alias("n_bytes"),
+        "content_md5", "receipt")
+    if large is None:
+        return out
+    big = lines.join(F.broadcast(large), "source", "left_semi")
+    return out.unionByName(_chunk_lines_blocks(
+        big, limit, max_items, header=header, with_content=with_content, write_root=write_root,
+        deliver=deliver, block_bytes=block_bytes, block_records=block_records))
+
+
+def chunk_elements(elements: DataFrame, limit, max_items=None, *, with_content: bool = True,
+                   write_root: str | None = None, deliver=None,
+                   block_bytes: int = packing.BLOCK_BYTES,
+                   block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
+    """Cut each source's JSON elements into array chunks ``[e1,e2,...]``.
+
+    An element weighs its UTF-8 bytes + 1, and the budget is the whole ``limit``: the
+    closing bracket is not budgeted, so a chunk text is ``weight sum + 1`` bytes.
+    Limits may be per-source columns as in :func:`chunk_lines`; small sources are
+    chunked whole, large ones block-parallel.
+
+    Returns ``source, chunk_id, first_seq, last_seq, n_items, n_bytes, content_md5, receipt``.
+    """
+    if not (isinstance(limit, str) or isinstance(max_items, str)):
+        packing.check_limits(limit, max_items)
+    large = _large_sources(elements, "value", block_bytes)
+    text_needed = with_content or write_root is not None or deliver is not None
+    extra = [c for c in (limit, max_items) if isinstance(c, str)]
+    small = elements if large is None else elements.join(F.broadcast(large), "source", "left_anti")
+    weighted = small.select("source", "seq", F.col("value").alias("text"),
+                            (utf8_len("value") + 1).alias("weight"), *extra)
+    cap = limit if isinstance(limit, str) else packing.limit_value(limit)
+    whole = packing.pack_whole(weighted, cap, max_items, key="seq", prefix="[", sep=",", suffix="]",
+                               with_text=text_needed, write_root=write_root, file_ext=".json",
+                               deliver=deliver)
+    out = whole.select(
+        "source", "chunk_id", F.col("first_key").alias("first_seq"), F.col("last_key").alias("last_seq"),
+        "n_items", (F.col("weight_sum") + 1).cast("long").alias("n_bytes"), "content_md5", "receipt")
+    if large is None:
+        return out
+    big = elements.join(F.broadcast(large), "source", "left_semi")
+    return out.unionByName(_chunk_elements_blocks(
+        big, limit, max_items, with_content=with_content, write_root=write_root, deliver=deliver,
+        block_bytes=block_bytes, block_records=block_records))

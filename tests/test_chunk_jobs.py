@@ -112,3 +112,22 @@ def test_every_json_chunk_parses(spark, sf001):
         text = "[" + ",".join(elems[row.first_seq:row.last_seq + 1]) + "]"
         assert isinstance(json.loads(text), list)
         assert row.n_bytes <= 16385 or row.n_items == 1
+
+
+def test_block_path_equals_whole_path(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from chunkmill.operators.chunking import chunk_elements, chunk_lines
+    from chunkmill.plans.csv_chunks import csv_lines
+    from chunkmill.plans.json_chunks import parsed_documents
+    from chunkmill.sources.json_docs import elements
+
+    lines = csv_lines(spark, sf001)
+    whole = chunk_lines(lines, 4096, 70).toPandas()
+    blocks = chunk_lines(lines, 4096, 70, block_bytes=9000, block_records=300).toPandas()
+    assert same_rows(blocks.rename(columns={"source": "path"}), whole.rename(columns={"source": "path"})
+                     .drop(columns=["receipt"]), KEYS)
+    elems = elements(parsed_documents(spark, sf001))
+    whole = chunk_elements(elems, 2048).toPandas().drop(columns=["receipt"])
+    blocks = chunk_elements(elems, 2048, block_bytes=5000).toPandas()
+    assert same_rows(blocks.rename(columns={"source": "path"}), whole.rename(columns={"source": "path"}), KEYS)
