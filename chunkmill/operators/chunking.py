@@ -168,7 +168,7 @@ def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str =
     large = _large_sources(lines, "text", block_bytes)
     text_needed = with_content or write_root is not None or deliver is not None
     extra = [c for c in (limit, max_items) if isinstance(c, str)]
-    small = lines if large is None else lines.join(F.broadcast(large), "source", "left_anti")
+    small = lines if large is None else lines.join(large, "source", "left_anti")
     weighted = small.select("source", "line_no", "text", (utf8_len("text") + 1).alias("weight"), *extra)
     cap = limit if isinstance(limit, str) else packing.limit_value(limit)
     whole = packing.pack_whole(weighted, cap, max_items, key="line_no", header=header,
@@ -181,7 +181,7 @@ def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str =
         "content_md5", "receipt")
     if large is None:
         return out
-    big = lines.join(F.broadcast(large), "source", "left_semi")
+    big = lines.join(large, "source", "left_semi")
     return out.unionByName(_chunk_lines_blocks(
         big, limit, max_items, header=header, with_content=with_content, write_root=write_root,
         deliver=deliver, block_bytes=block_bytes, block_records=block_records))
@@ -205,7 +205,7 @@ def chunk_elements(elements: DataFrame, limit, max_items=None, *, with_content:
     large = _large_sources(elements, "value", block_bytes)
     text_needed = with_content or write_root is not None or deliver is not None
     extra = [c for c in (limit, max_items) if isinstance(c, str)]
-    small = elements if large is None else elements.join(F.broadcast(large), "source", "left_anti")
+    small = elements if large is None else elements.join(large, "source", "left_anti")
     weighted = small.select("source", "seq", F.col("value").alias("text"),
                             (utf8_len("value") + 1).alias("weight"), *extra)
     cap = limit if isinstance(limit, str) else packing.limit_value(limit)
@@ -217,7 +217,7 @@ def chunk_elements(elements: DataFrame, limit, max_items=None, *, with_content:
         "n_items", (F.col("weight_sum") + 1).cast("long").alias("n_bytes"), "content_md5", "receipt")
     if large is None:
         return out
-    big = elements.join(F.broadcast(large), "source", "left_semi")
+    big = elements.join(large, "source", "left_semi")
     return out.unionByName(_chunk_elements_blocks(
         big, limit, max_items, with_content=with_content, write_root=write_root, deliver=deliver,
         block_bytes=block_bytes, block_records=block_records))

@@ -87,3 +87,30 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int,
     inside = Window.partitionBy(*keys, "_range").orderBy(F.desc(order))
     ranked = kept.withColumn(rank_col, F.col("_above") + F.row_number().over(inside))
     return ranked.where(F.col(rank_col) <= n).drop("_range", "_above")
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
+                  span: int, prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<c>`` for ``order`` and each of ``cols``: the values of the previous row
+    by ``order`` within ``keys`` (null for the first row).
+
+    Rows are grouped into ranges of ``order`` ``span`` wide. Inside a range this is a
+    plain ``lag``; the first row of a range takes the last row of the nearest earlier
+    range from a small per-range table, so no window spans a whole key.
+    """
+    keys = list(keys)
+    fields = [order, *cols]
+    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
+    inside = Window.partitionBy(*keys, "_range").orderBy(order)
+    lagged = ranged.select("*", *[F.lag(c).over(inside).alias(f"_lag_{c}") for c in fields])
+    last = ranged.groupBy(*keys, "_range").agg(
+        F.max_by(F.struct(*fields), order).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_range")
+    carry = last.select(*keys, "_range", F.lag("_last").over(earlier).alias("_carry"))
+    joined = lagged.join(carry, keys + ["_range"])
+    first_in_range = F.col(f"_lag_{order}").isNull()
+    out = joined.select(
+        *df.columns,
+        *[F.when(first_in_range, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
+          for c in fields])
+    return out

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkmill.functions.width import to_fullwidth, to_halfwidth
-from chunkmill.operators.merge import merge_new_keys
+from chunkmill.operators.merge import publish, read_table
 from chunkmill.session import run_dir
 from chunkmill.sources.tables import load
 
@@ -46,26 +46,38 @@ def current_records(history: DataFrame) -> DataFrame:
     """Per ``rec_id`` the row with the latest ``updated_at`` (ties: greatest name_kana,
     name, address, phone, note; nulls lowest), normalised, with its version count."""
     winner = F.max(F.struct("updated_at", "name_kana", "name", "address", "phone", "note"))
-    cur = history.groupBy("rec_id").agg(winner.alias("w"), F.count(F.lit(1)).alias("versions"))
+    cur = history.groupBy("rec_id").agg(winner.alias("w"), F.sum("copies").alias("versions"))
     return cur.select(
         "rec_id", F.col("w.name").alias("name"), to_fullwidth(F.col("w.name_kana")).alias("name_kana"),
         to_halfwidth(F.col("w.address")).alias("address"), to_halfwidth(F.col("w.phone")).alias("phone"),
-        F.col("w.note").alias("note"), F.col("w.updated_at").alias("updated_at"), "versions")
+        F.col("w.note").alias("note"), F.col("w.updated_at").alias("updated_at"),
+        F.col("versions").cast("long").alias("versions"))
 
 
-def row_identity(df: DataFrame, columns) -> DataFrame:
-    """Key each row by its content and its occurrence among identical rows, so repeats
-    stay distinct rows but re-merging the same rows adds nothing."""
+def counted_rows(df: DataFrame, columns) -> DataFrame:
+    """Distinct rows with ``copies`` = how often each occurs, keyed by a content digest.
+
+    Aggregated partially in every task, so even a row repeated millions of times costs
+    one small state per task, never one hot task.
+    """
     digest = F.sha2(F.to_json(F.struct(*columns)), 256)
-    same = Window.partitionBy("_digest").orderBy("_digest")
-    return (df.withColumn("_digest", digest)
-            .withColumn("_occurrence", F.row_number().over(same)))
+    return df.withColumn("_digest", digest).groupBy("_digest", *columns).agg(
+        F.count(F.lit(1)).alias("copies"))
 
 
 def merge_latest_kana_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the latest version of each record into a current table with full-width
-    reading and half-width address and phone."""
+    reading and half-width address and phone.
+
+    The history keeps each distinct row with its copy count; a merge keeps the larger
+    count per row, so merging the same rows again, in any order, changes nothing, and
+    an older row never replaces a newer one.
+    """
     table = table or os.path.join(run_dir(spark, "kana_current"), "history")
-    rows = row_identity(kana_records(spark, data_dir).select(*RECORD_COLUMNS), RECORD_COLUMNS)
-    history = merge_new_keys(spark, rows, table, ["_digest", "_occurrence"])
+    fresh = counted_rows(kana_records(spark, data_dir).select(*RECORD_COLUMNS), RECORD_COLUMNS)
+    existing = read_table(spark, table)
+    if existing is not None:
+        fresh = existing.unionByName(fresh).groupBy("_digest", *RECORD_COLUMNS).agg(
+            F.max("copies").alias("copies"))
+    history = publish(fresh, table)
     return current_records(history)

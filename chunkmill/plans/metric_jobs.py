@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from chunkmill.functions.times import floor_millis
 from chunkmill.operators.logs import distinct_events
 from chunkmill.operators.merge import merge_new_keys
+from chunkmill.operators.ordering import with_previous
 from chunkmill.session import run_dir
 from chunkmill.sources.snapshots import blocked_count, parse_snapshots
 from chunkmill.sources.tables import load
 
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +99,13 @@ def buffer_pool_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gc_activity_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-interval collections and pause time per host and collector from cumulative
-    counters; a changed JVM start time or a falling counter marks a restart."""
+    counters; a changed JVM start time or a falling counter marks a restart.
+
+    The previous snapshot of each host is found per day with a small carry table, so a
+    host with years of snapshots is never one window partition."""
     snaps = snapshots(spark, data_dir).select(
         "host", "collected_at", F.col("s.runtime.startTime").alias("start"), F.col("s.gc").alias("gc"))
-    by_time = Window.partitionBy("host").orderBy("collected_at")
-    snaps = snaps.select("*", F.lag("collected_at").over(by_time).alias("prev_collected_at"),
-                         F.lag("start").over(by_time).alias("prev_start"))
+    snaps = with_previous(snaps, ["host"], "collected_at", ["start"], span=DAY_MS)
     current = snaps.where(F.col("prev_collected_at").isNotNull()).select(
         "host", "collected_at", "prev_collected_at", "start", "prev_start",
         F.explode("gc").alias("g"))
