@@ -12,10 +12,12 @@ from chunkmill.session import run_dir, ship_package
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``data_dir`` as they land."""
+    """Stream the Parquet files of table ``name`` found in ``data_dir`` as they land:
+    ``<name>.parquet`` and later parts named ``<name>_part*.parquet``."""
     ship_package(spark)
     schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    pattern = f"{{{name}.parquet,{name}_part*.parquet}}"
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
