@@ -143,7 +143,7 @@ def _large_sources(df: DataFrame, text: str, block_bytes: int) -> DataFrame | No
 def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str = True,
                 with_content: bool = True, write_root: str | None = None, deliver=None,
                 block_bytes: int = packing.BLOCK_BYTES,
-                block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
+                block_records: int = packing.BLOCK_RECORDS, whole_bytes: int | None = None) -> DataFrame:
     """Cut each source's lines into CSV chunks.
 
     With ``header`` the first line is repeated at the top of every chunk and the size
@@ -155,8 +155,9 @@ def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str =
     is also written as ``<root>/<source>/p_NNNNN.csv``; ``deliver(source, chunk_id,
     data)`` is called once per whole chunk (see :func:`chunkmill.operators.packing.pack`).
 
-    Sources up to ``block_bytes`` are chunked whole, one task each; larger sources go
-    through the block-parallel packing, so no task ever holds more than a block.
+    Sources up to ``whole_bytes`` (default ``packing.WHOLE_SOURCE_BYTES``) are chunked
+    whole, one task each; larger sources go through the block-parallel packing with
+    blocks of ``block_bytes``, so no task ever holds more than a block.
 
     Returns ``source, chunk_id, first_line_no, last_line_no, n_items, n_bytes,
     content_md5, receipt`` where ``n_bytes`` is the size of the chunk text (header and
@@ -165,13 +166,13 @@ def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str =
     """
     if not (isinstance(limit, str) or isinstance(max_items, str)):
         packing.check_limits(limit, max_items)
-    large = _large_sources(lines, "text", block_bytes)
+    large = _large_sources(lines, "text", packing.WHOLE_SOURCE_BYTES if whole_bytes is None else whole_bytes)
     text_needed = with_content or write_root is not None or deliver is not None
     extra = [c for c in (limit, max_items) if isinstance(c, str)]
     small = lines if large is None else lines.join(large, "source", "left_anti")
     weighted = small.select("source", "line_no", "text", (utf8_len("text") + 1).alias("weight"), *extra)
     cap = limit if isinstance(limit, str) else packing.limit_value(limit)
-    whole = packing.pack_whole(weighted, cap, max_items, key="line_no", header=header,
+    whole = packing.pack_whole_arrow(weighted, cap, max_items, key="line_no", header=header,
                                with_text=text_needed, write_root=write_root, file_ext=".csv",
                                deliver=deliver)
     out = whole.select(
@@ -181,7 +182,7 @@ def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str =
         "content_md5", "receipt")
     if large is None:
         return out
-    big = lines.join(large, "source", "left_semi")
+    big = materialize(lines.join(large, "source", "left_semi"))
     return out.unionByName(_chunk_lines_blocks(
         big, limit, max_items, header=header, with_content=with_content, write_root=write_root,
         deliver=deliver, block_bytes=block_bytes, block_records=block_records))
@@ -190,7 +191,7 @@ def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str =
 def chunk_elements(elements: DataFrame, limit, max_items=None, *, with_content: bool = True,
                    write_root: str | None = None, deliver=None,
                    block_bytes: int = packing.BLOCK_BYTES,
-                   block_records: int = packing.BLOCK_RECORDS) -> DataFrame:
+                   block_records: int = packing.BLOCK_RECORDS, whole_bytes: int | None = None) -> DataFrame:
     """Cut each source's JSON elements into array chunks ``[e1,e2,...]``.
 
     An element weighs its UTF-8 bytes + 1, and the budget is the whole ``limit``: the
@@ -202,14 +203,14 @@ def chunk_elements(elements: DataFrame, limit, max_items=None, *, with_content:
     """
     if not (isinstance(limit, str) or isinstance(max_items, str)):
         packing.check_limits(limit, max_items)
-    large = _large_sources(elements, "value", block_bytes)
+    large = _large_sources(elements, "value", packing.WHOLE_SOURCE_BYTES if whole_bytes is None else whole_bytes)
     text_needed = with_content or write_root is not None or deliver is not None
     extra = [c for c in (limit, max_items) if isinstance(c, str)]
     small = elements if large is None else elements.join(large, "source", "left_anti")
     weighted = small.select("source", "seq", F.col("value").alias("text"),
                             (utf8_len("value") + 1).alias("weight"), *extra)
     cap = limit if isinstance(limit, str) else packing.limit_value(limit)
-    whole = packing.pack_whole(weighted, cap, max_items, key="seq", prefix="[", sep=",", suffix="]",
+    whole = packing.pack_whole_arrow(weighted, cap, max_items, key="seq", prefix="[", sep=",", suffix="]",
                                with_text=text_needed, write_root=write_root, file_ext=".json",
                                deliver=deliver)
     out = whole.select(
@@ -217,7 +218,7 @@ def chunk_elements(elements: DataFrame, limit, max_items=None, *, with_content:
         "n_items", (F.col("weight_sum") + 1).cast("long").alias("n_bytes"), "content_md5", "receipt")
     if large is None:
         return out
-    big = elements.join(large, "source", "left_semi")
+    big = materialize(elements.join(large, "source", "left_semi"))
     return out.unionByName(_chunk_elements_blocks(
         big, limit, max_items, with_content=with_content, write_root=write_root, deliver=deliver,
         block_bytes=block_bytes, block_records=block_records))

@@ -34,13 +34,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkmill.operators import writers
-from chunkmill.session import materialize
+from chunkmill.session import materialize, ship_package
 
 OFF = 1 << 60
 """A limit that never binds; stands for "no size limit" or "no item limit"."""
 
-BLOCK_BYTES = 64 << 20
-BLOCK_RECORDS = 1 << 20
+BLOCK_BYTES = 16 << 20
+"""Width of a packing block in record bytes (at least twice the capacity is used)."""
+BLOCK_RECORDS = 1 << 18
+"""Records per block when only an item limit is set (at least twice the limit is used)."""
+WHOLE_SOURCE_BYTES = 64 << 20
+"""Sources up to this many record bytes are chunked whole, one task each."""
 
 ROLE_OWN, ROLE_HALO, ROLE_PREFIX, ROLE_ENTRY = 0, 1, 2, 3
 
@@ -231,6 +235,70 @@ def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
     return label
 
 
+def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
+                   write_root: str | None, file_ext: str, deliver):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    sep_len = len(sep.encode("utf-8"))
+    tail = suffix.encode("utf-8")
+    names = [f.name for f in _CHUNK_SCHEMA.fields]
+    schema = pa.schema([pa.field(f.name, pa.string() if isinstance(f.dataType, T.StringType) else pa.int64())
+                        for f in _CHUNK_SCHEMA.fields])
+
+    def part(table, role):
+        sub = table.filter(pc.equal(table.column("role"), role))
+        return sub.take(pc.sort_indices(sub, [("seq", "ascending")]))
+
+    def label(table: pa.Table) -> pa.Table:
+        """Step 3 for one block on Arrow data: own and halo texts (each ending with the
+        separator) are laid end to end, so every chunk is one slice of the buffer."""
+        own, halo, info = part(table, ROLE_OWN), part(table, ROLE_HALO), part(table, ROLE_ENTRY)
+        if own.num_rows == 0 or info.num_rows == 0:
+            return pa.Table.from_pylist([], schema=schema)
+        heads = part(table, ROLE_PREFIX)
+        head = (heads.column("text")[0].as_py() if heads.num_rows else default_prefix).encode("utf-8")
+        n_own = own.num_rows
+        source = own.column("source")[0].as_py()
+        cap, maxi = own.column("cap")[0].as_py(), own.column("maxi")[0].as_py()
+        s0 = own.column("seq")[0].as_py()
+        weights = np.concatenate([own.column("weight").to_numpy(), halo.column("weight").to_numpy()]).astype(np.int64)
+        keys = np.concatenate([own.column("key").to_numpy(), halo.column("key").to_numpy()]).astype(np.int64)
+        prefix, ends = next_starts(weights, n_own, cap, maxi)
+        if with_text:
+            texts = pa.concat_arrays([own.column("text").combine_chunks(), halo.column("text").combine_chunks()])
+            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32, count=len(texts) + 1, offset=texts.offset * 4)
+            data = memoryview(texts.buffers()[2]) if texts.buffers()[2] is not None else memoryview(b"")
+        if write_root is not None:
+            fs, base = writers.filesystem(write_root)
+        pos = info.column("seq")[0].as_py() - s0
+        chunk_id = info.column("weight")[0].as_py()
+        out = {k: [] for k in names}
+        while pos < n_own:
+            end = int(ends[pos])
+            digest = receipt = None
+            if with_text:
+                body = data[int(offsets[pos]):int(offsets[end]) - sep_len]
+                md5 = hashlib.md5(head)
+                md5.update(body)
+                md5.update(tail)
+                digest = md5.hexdigest()
+                if write_root is not None or deliver is not None:
+                    blob = b"".join((head, body, tail))
+                    if write_root is not None:
+                        writers.write_atomic(fs, f"{base}/{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}", blob)
+                    if deliver is not None:
+                        receipt = deliver(source, chunk_id, blob)
+            for k, v in zip(names, (source, chunk_id, s0 + pos, s0 + end - 1, end - pos,
+                                    int(prefix[end] - prefix[pos]), int(keys[pos]), int(keys[end - 1]),
+                                    digest, receipt)):
+                out[k].append(v)
+            chunk_id += 1
+            pos = end
+        return pa.Table.from_pydict(out, schema=schema)
+    return label
+
+
 def _as_col(value) -> Column:
     if isinstance(value, Column):
         return value
@@ -275,6 +343,7 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     """
     if isinstance(capacity, (int, type(None))) and isinstance(max_items, (int, type(None))):
         check_limits(capacity, max_items)
+    ship_package(records.sparkSession)
     cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
     cols = ["source", "seq", "weight", "weight_before"] + (["text"] if with_text else [])
     recs = records.select(*cols, F.col(key).cast("long").alias("key"), cap.alias("cap"), maxi.alias("maxi"))
@@ -304,7 +373,8 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
                "seq", "weight", "cap", "maxi"]
         if text:
             out.append("key")
-            out.append(F.col("text") if with_text else F.lit(None).cast("string").alias("text"))
+            out.append(F.concat(F.col("text"), F.lit(sep)).alias("text") if with_text
+                       else F.lit(None).cast("string").alias("text"))
         return df.select(*out)
 
     # A source held in one block enters it at its first record with no chunks before;
@@ -337,8 +407,8 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     full = parts[0]
     for part in parts[1:]:
         full = full.unionByName(part)
-    return full.groupBy("source", "pblock").applyInPandas(
-        _labeler(sep, suffix, with_text, prefix, write_root, file_ext, deliver), _CHUNK_SCHEMA)
+    return full.groupBy("source", "pblock").applyInArrow(
+        _arrow_labeler(sep, suffix, with_text, prefix, write_root, file_ext, deliver), _CHUNK_SCHEMA)
 
 
 def count_chunks(records: DataFrame, capacity, max_items=None, *,
@@ -348,6 +418,7 @@ def count_chunks(records: DataFrame, capacity, max_items=None, *,
     Same inputs as :func:`pack`; ``records`` should already be a cheap scan.
     Returns ``source, chunks``.
     """
+    ship_package(records.sparkSession)
     cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
     recs = records.select("source", "seq", "weight", "weight_before", cap.alias("cap"), maxi.alias("maxi"))
     width = F.greatest(F.col("cap") * 2, F.lit(block_bytes))
@@ -445,6 +516,7 @@ def pack_whole(records: DataFrame, capacity=None, max_items=None, *, key: str =
     constant ``prefix`` opens each chunk. Same output as :func:`pack` plus
     ``header_bytes``. Callers route only sources below the block size here.
     """
+    ship_package(records.sparkSession)
     cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
     need_text = with_text or header is True
     cols = ["source", F.col(key).cast("long").alias("key"), "weight"] + (["text"] if need_text else [])
@@ -453,3 +525,92 @@ def pack_whole(records: DataFrame, capacity=None, max_items=None, *, key: str =
         recs = recs.withColumn("text", F.lit(None).cast("string"))
     return recs.groupBy("source").applyInPandas(
         _whole_labeler(header, sep, suffix, prefix, with_text, write_root, file_ext, deliver), _WHOLE_SCHEMA)
+
+
+def _whole_arrow_labeler(header, sep: str, suffix: str, default_prefix: str, with_text: bool,
+                         write_root: str | None, file_ext: str, deliver):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    sep_len = len(sep.encode("utf-8"))
+    tail = suffix.encode("utf-8")
+    names = [f.name for f in _WHOLE_SCHEMA.fields]
+
+    def label(table: pa.Table) -> pa.Table:
+        """One whole (small) source in Arrow form. Each text already ends with ``sep``,
+        so a chunk's bytes are one contiguous slice of the sorted text buffer."""
+        table = table.take(pc.sort_indices(table, [("key", "ascending")]))
+        source = table.column("source")[0].as_py()
+        cap, maxi = table.column("cap")[0].as_py(), table.column("maxi")[0].as_py()
+        weights = table.column("weight").to_numpy()
+        keys = table.column("key").to_numpy()
+        texts = table.column("text").combine_chunks() if with_text or header is True else None
+        head, hbytes, start = default_prefix.encode("utf-8"), 0, 0
+        if header is True:
+            head, hbytes, start = texts[0].as_py().encode("utf-8"), int(weights[0]), 1
+        elif isinstance(header, str):
+            head = (header + "\n").encode("utf-8")
+            hbytes = len(head)
+        weights, keys = weights[start:], keys[start:]
+        n = len(weights)
+        if n == 0:
+            return pa.Table.from_pylist([], schema=pa.schema(_WHOLE_SCHEMA_ARROW))
+        if hbytes and cap < OFF:
+            cap -= hbytes
+        prefix, ends = next_starts(weights.astype(np.int64), n, cap, maxi)
+        if with_text:
+            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32, count=len(texts) + 1,
+                                    offset=texts.offset * 4)[start:]
+            data = memoryview(texts.buffers()[2])
+        if write_root is not None:
+            fs, base = writers.filesystem(write_root)
+        out = {k: [] for k in names}
+        pos, chunk_id = 0, 0
+        while pos < n:
+            end = int(ends[pos])
+            digest = receipt = None
+            if with_text:
+                body = data[int(offsets[pos]):int(offsets[end]) - sep_len]
+                md5 = hashlib.md5(head)
+                md5.update(body)
+                md5.update(tail)
+                digest = md5.hexdigest()
+                if write_root is not None or deliver is not None:
+                    blob = b"".join((head, body, tail))
+                    if write_root is not None:
+                        writers.write_atomic(fs, f"{base}/{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}", blob)
+                    if deliver is not None:
+                        receipt = deliver(source, chunk_id, blob)
+            for k, v in zip(names, (source, chunk_id, pos, end - 1, end - pos, int(prefix[end] - prefix[pos]),
+                                    int(keys[pos]), int(keys[end - 1]), digest, receipt, hbytes)):
+                out[k].append(v)
+            chunk_id += 1
+            pos = end
+        return pa.Table.from_pydict(out, schema=pa.schema(_WHOLE_SCHEMA_ARROW))
+    return label
+
+
+def _arrow_fields():
+    import pyarrow as pa
+    kinds = {T.StringType: pa.string(), T.LongType: pa.int64()}
+    return [pa.field(f.name, kinds[type(f.dataType)]) for f in _WHOLE_SCHEMA.fields]
+
+
+_WHOLE_SCHEMA_ARROW = _arrow_fields()
+
+
+def pack_whole_arrow(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
+                     header: bool | str | None = None, prefix: str = "", sep: str = "\n",
+                     suffix: str = "\n", with_text: bool = False, write_root: str | None = None,
+                     file_ext: str = "", deliver=None) -> DataFrame:
+    """:func:`pack_whole` on Arrow batches: the separator is appended on the JVM side and
+    each chunk is hashed (and written) straight from the Arrow buffer."""
+    ship_package(records.sparkSession)
+    cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
+    need_text = with_text or header is True
+    text = F.concat(F.col("text"), F.lit(sep)) if need_text else F.lit(None).cast("string")
+    recs = records.select("source", F.col(key).cast("long").alias("key"), "weight", text.alias("text"),
+                          cap.alias("cap"), maxi.alias("maxi"))
+    return recs.groupBy("source").applyInArrow(
+        _whole_arrow_labeler(header, sep, suffix, prefix, with_text, write_root, file_ext, deliver),
+        _WHOLE_SCHEMA)

@@ -52,6 +52,9 @@ def concat_groups(df, group: str, order: str, content: str, root: str, name_of,
     import pandas as pd
     from pyspark.sql import functions as F
 
+    from chunkmill.session import ship_package
+
+    ship_package(df.sparkSession)
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = (df.select(F.col(group).alias("g"), F.col(order).alias("o"), F.col(content).alias("c"))
                .repartition(parts, "g").sortWithinPartitions("g", "o"))
@@ -106,6 +109,9 @@ def write_files(df, path_col: str, content_col: str, root: str):
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf[path_col], "n_bytes": sizes})
 
+    from chunkmill.session import ship_package
+
+    ship_package(df.sparkSession)
     return df.select(path_col, content_col).mapInPandas(run, "path string, n_bytes long")
 
 
@@ -120,6 +126,9 @@ def concat_files(parts, root: str, delete_inputs: bool = False, num_partitions:
 
     import pandas as pd
 
+    from chunkmill.session import ship_package
+
+    ship_package(parts.sparkSession)
     n = num_partitions or parts.sparkSession.sparkContext.defaultParallelism
     ordered = parts.select("target", "ordinal", "path").repartition(n, "target").sortWithinPartitions(
         "target", "ordinal")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkmill.operators.writers import filesystem
+from chunkmill.session import ship_package
 
 BOM = "﻿"
 
@@ -42,6 +43,7 @@ def _starts_with_bom(root: str):
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """All files under ``root`` as ``path`` (relative), ``seq`` (0-based, dense per file)
     and ``value`` (the line without its ending). Fails on bytes that are not UTF-8."""
+    ship_package(spark)
     raw = (spark.read.option("recursiveFileLookup", "true").text(root)
            .select(_relative(root).alias("path"), F.col("_metadata.file_block_start").alias("split"),
                    F.monotonically_increasing_id().alias("rid"), "value"))
@@ -95,6 +97,7 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFra
     The driver lists only the top level; each top-level folder is then listed by an
     executor, so a large tree is listed in parallel.
     """
+    ship_package(spark)
     fs, base = filesystem(root)
     from pyarrow.fs import FileSelector, FileType
     top = fs.get_file_info(FileSelector(base, recursive=False))

@@ -124,10 +124,10 @@ def test_block_path_equals_whole_path(spark, sf001):
 
     lines = csv_lines(spark, sf001)
     whole = chunk_lines(lines, 4096, 70).toPandas()
-    blocks = chunk_lines(lines, 4096, 70, block_bytes=9000, block_records=300).toPandas()
+    blocks = chunk_lines(lines, 4096, 70, block_bytes=9000, block_records=300, whole_bytes=9000).toPandas()
     assert same_rows(blocks.rename(columns={"source": "path"}), whole.rename(columns={"source": "path"})
                      .drop(columns=["receipt"]), KEYS)
     elems = elements(parsed_documents(spark, sf001))
     whole = chunk_elements(elems, 2048).toPandas().drop(columns=["receipt"])
-    blocks = chunk_elements(elems, 2048, block_bytes=5000).toPandas()
+    blocks = chunk_elements(elems, 2048, block_bytes=5000, whole_bytes=5000).toPandas()
     assert same_rows(blocks.rename(columns={"source": "path"}), whole.rename(columns={"source": "path"}), KEYS)
