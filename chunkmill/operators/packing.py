@@ -192,49 +192,6 @@ def _count_total(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(pdf["source"].iloc[0], total)], columns=["source", "chunks"])
 
 
-def _labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
-             write_root: str | None, file_ext: str, deliver):
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Step 3 for one block: walk the chain from its entry and describe each chunk."""
-        own, halo = _split_roles(pdf)
-        info = pdf[pdf["role"] == ROLE_ENTRY]
-        cols = [f.name for f in _CHUNK_SCHEMA.fields]
-        if own.empty or info.empty:
-            return pd.DataFrame([], columns=cols)
-        prefix_rows = pdf[pdf["role"] == ROLE_PREFIX]
-        head = prefix_rows["text"].iloc[0] if len(prefix_rows) else default_prefix
-        n_own = len(own)
-        source = own["source"].iloc[0]
-        cap, maxi = int(own["cap"].iloc[0]), int(own["maxi"].iloc[0])
-        s0 = int(own["seq"].iloc[0])
-        weights = np.concatenate([own["weight"].to_numpy(np.int64), halo["weight"].to_numpy(np.int64)])
-        prefix, ends = next_starts(weights, n_own, cap, maxi)
-        texts = (own["text"].tolist() + halo["text"].tolist()) if with_text else None
-        keys = np.concatenate([own["key"].to_numpy(np.int64), halo["key"].to_numpy(np.int64)])
-        pos = int(info["seq"].iloc[0]) - s0
-        chunk_id = int(info["weight"].iloc[0])
-        if write_root is not None:
-            fs, base = writers.filesystem(write_root)
-        rows = []
-        while pos < n_own:
-            end = int(ends[pos])
-            digest = receipt = None
-            if with_text:
-                data = (head + sep.join(texts[pos:end]) + suffix).encode("utf-8", "surrogatepass")
-                digest = hashlib.md5(data).hexdigest()
-                if write_root is not None:
-                    name = writers.chunk_file_name("p", chunk_id, file_ext)
-                    writers.write_atomic(fs, f"{base}/{source}/{name}", data)
-                if deliver is not None:
-                    receipt = deliver(source, chunk_id, data)
-            rows.append((source, chunk_id, s0 + pos, s0 + end - 1, end - pos,
-                         int(prefix[end] - prefix[pos]), int(keys[pos]), int(keys[end - 1]), digest, receipt))
-            chunk_id += 1
-            pos = end
-        return pd.DataFrame(rows, columns=cols)
-    return label
-
-
 def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
                    write_root: str | None, file_ext: str, deliver):
     import pyarrow as pa
@@ -459,74 +416,6 @@ def pack_locally(weights: list[int], capacity: int | None, max_items: int | None
 _WHOLE_SCHEMA = T.StructType(_CHUNK_SCHEMA.fields + [T.StructField("header_bytes", T.LongType())])
 
 
-def _whole_labeler(header, sep: str, suffix: str, default_prefix: str, with_text: bool,
-                   write_root: str | None, file_ext: str, deliver):
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        """One whole (small) source: order, take the header, walk the greedy chain."""
-        cols = [f.name for f in _WHOLE_SCHEMA.fields]
-        pdf = pdf.sort_values("key")
-        source = pdf["source"].iloc[0]
-        cap, maxi = int(pdf["cap"].iloc[0]), int(pdf["maxi"].iloc[0])
-        head, hbytes = default_prefix, 0
-        if header is True:
-            first = pdf["text"].iloc[0]
-            head, hbytes = first + "\n", int(pdf["weight"].iloc[0])
-            pdf = pdf.iloc[1:]
-        elif isinstance(header, str):
-            head, hbytes = header + "\n", len(header.encode("utf-8")) + 1
-        if pdf.empty:
-            return pd.DataFrame([], columns=cols)
-        if hbytes and cap < OFF:
-            cap -= hbytes
-        weights = pdf["weight"].to_numpy(np.int64)
-        n = len(weights)
-        prefix, ends = next_starts(weights, n, cap, maxi)
-        keys = pdf["key"].to_numpy(np.int64)
-        texts = pdf["text"].tolist() if with_text else None
-        if write_root is not None:
-            fs, base = writers.filesystem(write_root)
-        rows, pos, chunk_id = [], 0, 0
-        while pos < n:
-            end = int(ends[pos])
-            digest = receipt = None
-            if with_text:
-                data = (head + sep.join(texts[pos:end]) + suffix).encode("utf-8", "surrogatepass")
-                digest = hashlib.md5(data).hexdigest()
-                if write_root is not None:
-                    writers.write_atomic(fs, f"{base}/{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}", data)
-                if deliver is not None:
-                    receipt = deliver(source, chunk_id, data)
-            rows.append((source, chunk_id, pos, end - 1, end - pos, int(prefix[end] - prefix[pos]),
-                         int(keys[pos]), int(keys[end - 1]), digest, receipt, hbytes))
-            chunk_id += 1
-            pos = end
-        return pd.DataFrame(rows, columns=cols)
-    return label
-
-
-def pack_whole(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
-               header: bool | str | None = None, prefix: str = "", sep: str = "\n", suffix: str = "\n",
-               with_text: bool = False, write_root: str | None = None, file_ext: str = "",
-               deliver=None) -> DataFrame:
-    """Greedy chunks for sources small enough to sit in one task: one group per source.
-
-    ``records`` holds ``source``, the ordering column ``key``, ``weight`` and ``text``.
-    ``header=True`` takes each source's first record as its header (its bytes come off
-    the capacity and it opens every chunk); a string is a fixed header; otherwise the
-    constant ``prefix`` opens each chunk. Same output as :func:`pack` plus
-    ``header_bytes``. Callers route only sources below the block size here.
-    """
-    ship_package(records.sparkSession)
-    cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
-    need_text = with_text or header is True
-    cols = ["source", F.col(key).cast("long").alias("key"), "weight"] + (["text"] if need_text else [])
-    recs = records.select(*cols, cap.alias("cap"), maxi.alias("maxi"))
-    if not need_text:
-        recs = recs.withColumn("text", F.lit(None).cast("string"))
-    return recs.groupBy("source").applyInPandas(
-        _whole_labeler(header, sep, suffix, prefix, with_text, write_root, file_ext, deliver), _WHOLE_SCHEMA)
-
-
 def _whole_arrow_labeler(header, sep: str, suffix: str, default_prefix: str, with_text: bool,
                          write_root: str | None, file_ext: str, deliver):
     import pyarrow as pa
@@ -603,8 +492,16 @@ def pack_whole_arrow(records: DataFrame, capacity=None, max_items=None, *, key:
                      header: bool | str | None = None, prefix: str = "", sep: str = "\n",
                      suffix: str = "\n", with_text: bool = False, write_root: str | None = None,
                      file_ext: str = "", deliver=None) -> DataFrame:
-    """:func:`pack_whole` on Arrow batches: the separator is appended on the JVM side and
-    each chunk is hashed (and written) straight from the Arrow buffer."""
+    """Greedy chunks for sources small enough to sit in one task: one group per source.
+
+    ``records`` holds ``source``, the ordering column ``key``, ``weight`` and ``text``.
+    ``header=True`` takes each source's first record as its header (its bytes come off
+    the capacity and it opens every chunk); a string is a fixed header; otherwise the
+    constant ``prefix`` opens each chunk. The separator is appended on the JVM side, so
+    each chunk is hashed (and written) straight from the Arrow buffer. Same output as
+    :func:`pack` plus ``header_bytes``. Callers route only sources below
+    ``WHOLE_SOURCE_BYTES`` here.
+    """
     ship_package(records.sparkSession)
     cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
     need_text = with_text or header is True

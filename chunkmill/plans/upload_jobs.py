@@ -12,7 +12,7 @@ from chunkmill.functions.times import utc_date
 from chunkmill.functions.utf8 import first_bad_offset
 from chunkmill.operators.blobs import assemble, slice_blobs
 from chunkmill.operators.merge import merge_new_keys
-from chunkmill.operators.writers import concat_groups, write_files
+from chunkmill.operators.writers import concat_groups
 from chunkmill.session import materialize, run_dir
 from chunkmill.sources.tables import load
 from chunkmill.sources.uploads import UPLOAD_COLUMNS, current_versions, distinct_uploads
@@ -149,21 +149,26 @@ def _complete(states: DataFrame):
 
 
 def assemble_transfers(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Reassemble complete transfers (retries counted once) and write each file under an
-    output root; report size and checksum. Incomplete transfers are never written."""
+    """Reassemble complete transfers (retries counted once) into files under an output
+    root, ``<root>/<transfer_id>/<path>``; report slices, size and checksum.
+
+    Slices are decoded on the JVM, then streamed per transfer in slice order into the
+    target (temporary name, then rename) with an incremental MD5, so a task holds one
+    slice at a time, never a whole file. Incomplete transfers are never written.
+    """
     slices = load(spark, data_dir, "upload_slices")
     states = materialize(slice_states(slices))
     complete = states.where(_complete(states)).select("transfer_id", "path")
     fields = ["transfer_id", "slice_no", "content"]
-    parts = slices.select(*fields).dropDuplicates(fields).join(complete.select("transfer_id"), "transfer_id")
-    files = assemble(parts, ["transfer_id"], "slice_no", "content").join(complete, "transfer_id")
-    files = materialize(files)
+    parts = (slices.select(*fields).dropDuplicates(fields).join(complete, "transfer_id")
+             .select(F.concat_ws("/", F.col("transfer_id").cast("string"), "path").alias("target"),
+                     "slice_no", F.unbase64("content").alias("data")))
     root = run_dir(spark, "transfers", run_id)
-    written = write_files(files.select(F.concat_ws("/", F.col("transfer_id").cast("string"), "path").alias("target"),
-                                       "data"), "target", "data", root)
-    materialize(written)
-    return files.select("transfer_id", "path", "slices", F.octet_length("data").cast("long").alias("size"),
-                        F.md5("data").alias("content_md5"))
+    written = materialize(concat_groups(parts, "target", "slice_no", "data", root, lambda g: g))
+    return written.select(
+        F.regexp_extract("group", "^([0-9]+)/", 1).cast("long").alias("transfer_id"),
+        F.regexp_extract("group", "^[0-9]+/(.*)$", 1).alias("path"),
+        F.col("n_files").alias("slices"), F.col("n_bytes").alias("size"), "content_md5")
 
 
 def incomplete_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
