@@ -110,3 +110,60 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFra
         return top_rows
     tops = spark.createDataFrame(folders, "top string").repartition(len(folders))
     return top_rows.unionByName(tops.mapInPandas(_lister(root, True), LISTING_SCHEMA))
+
+
+def _case_fold_key(name: str) -> bytes:
+    """Names compared ignoring case unit by unit (UTF-16 units, upper- then lower-cased)."""
+    raw = name.encode("utf-16-be", "surrogatepass")
+    out = bytearray()
+    for i in range(0, len(raw), 2):
+        unit = int.from_bytes(raw[i:i + 2], "big")
+        if not 0xD800 <= unit <= 0xDFFF:
+            ch = chr(unit)
+            up = ch.upper() if len(ch.upper()) == 1 else ch
+            low = up.lower() if len(up.lower()) == 1 else up
+            unit = ord(low)
+        out += unit.to_bytes(2, "big")
+    return bytes(out)
+
+
+@F.pandas_udf(T.BinaryType())
+def case_fold(names: pd.Series) -> pd.Series:
+    """Sort key for names ignoring case, as a file browser orders them."""
+    return pd.Series([None if n is None else _case_fold_key(n) for n in names])
+
+
+def file_inventory(spark: SparkSession, root: str, recursive: bool = True, files_only: bool = False,
+                   order: str | None = "name") -> DataFrame:
+    """Listing of ``root`` as ``dir, name, path, is_dir, size`` plus ``position`` within
+    each folder: ``order="name"`` ranks by name in UTF-16 order; ``"browser"`` puts
+    folders first, then names ignoring case; ``None`` leaves the listing unranked."""
+    entries = list_tree(spark, root, recursive)
+    if files_only:
+        entries = entries.where(~F.col("is_dir"))
+    if order is None:
+        return entries
+    utf16 = F.encode(F.col("name"), "UTF-16BE")
+    if order == "name":
+        rank = Window.partitionBy("dir").orderBy(utf16)
+    elif order == "browser":
+        rank = Window.partitionBy("dir").orderBy(F.desc("is_dir"), case_fold(F.col("name")), utf16)
+    else:
+        raise ValueError("order is 'name', 'browser' or None")
+    return entries.withColumn("position", F.row_number().over(rank).cast("long"))
+
+
+def count_raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw bytes and LF bytes of every file under ``root`` (``path, bytes, lines``).
+
+    Reads each file as one binary value (Spark's ``binaryFile`` source, files up to
+    2 GiB); the count is bytewise, so an unterminated last line and CR endings add none.
+    """
+    ship_package(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    size = F.octet_length("content")
+    without_lf = F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n"), F.lit("")))
+    base = root.rstrip("/")
+    rel = F.substring(F.regexp_replace("path", "^file:(//)?", ""), len(base) + 2, 1 << 30)
+    return files.select(rel.alias("path"), size.cast("long").alias("bytes"),
+                        (size - without_lf).cast("long").alias("lines"))

@@ -26,6 +26,7 @@ from chunkmill.operators.merge import merge_new_keys, read_table
 from chunkmill.plans.kana_jobs import RECORD_COLUMNS, TEXT_COLUMNS, convert_columns
 from chunkmill.plans.metric_jobs import blocked_alerts
 from chunkmill.sources.snapshots import parse_snapshots, quarantine
+from chunkmill.session import ship_package
 from chunkmill.streaming.common import run_available, stream_dirs, table_stream
 
 RECENT_FIELDS = ["seq", "epoch_millis", "level", "logger", "message"]
@@ -194,3 +195,29 @@ def chunk_arriving_csv_stream(spark: SparkSession, data_dir: str, limit: int = 1
     run_available(uploads.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
     return read_table(spark, table)
+
+
+def landing_arrivals(spark: SparkSession, root: str, output: str, checkpoint: str) -> DataFrame:
+    """Arrival events for files landing under ``root``: ``filename, path`` (relative),
+    ``size``, ``username`` (first folder below ``inbound/`` when present), ``event``,
+    ``uploaded_at`` (modification time) and ``content``.
+
+    A file-source stream fires once per new path; writers should rename files into
+    place so a half-written file is never picked up. Spark's ``binaryFile`` source skips
+    empty files and names starting with ``_`` or ``.``, so those raise no event.
+    Written with Spark's exactly-once file sink; returns the events written so far.
+    """
+    ship_package(spark)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = (spark.readStream.format("binaryFile").schema(schema)
+             .option("recursiveFileLookup", "true").load(root))
+    base = root.rstrip("/")
+    rel = F.substring(F.regexp_replace("path", "^file:(//)?", ""), len(base) + 2, 1 << 30)
+    events = files.select(
+        F.regexp_extract(rel, "([^/]*)$", 1).alias("filename"), rel.alias("path"),
+        F.octet_length("content").cast("long").alias("size"),
+        F.nullif(F.regexp_extract(rel, "^inbound/([^/]+)/", 1), F.lit("")).alias("username"),
+        F.lit("upload").alias("event"), F.col("modificationTime").alias("uploaded_at"), "content")
+    run_available(events.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True).start(output))
+    return spark.read.parquet(output)

@@ -3,7 +3,8 @@
 import os
 import tempfile
 
-from chunkmill.plans.split_jobs import browse_listing, case_fold_key, log_folder_listing
+from chunkmill.plans.split_jobs import browse_listing, log_folder_listing
+from chunkmill.sources.text_files import _case_fold_key as case_fold_key
 from chunkmill.sources.text_files import read_lines
 
 
@@ -46,3 +47,33 @@ def test_listings(spark):
 def test_case_fold_key_orders_ignoring_case():
     assert case_fold_key("Zeta") > case_fold_key("alpha")
     assert case_fold_key("ABC") == case_fold_key("abc")
+
+
+def test_raw_counts_and_json_files(spark):
+    from chunkmill.sources.json_docs import read_json_files
+    from chunkmill.sources.text_files import count_raw_lines
+
+    root = tempfile.mkdtemp(prefix="chunkmill-raw-")
+    for name, data in [("a", b"a\nb"), ("b", b"a\r\nb\r\n"), ("c", b"a\rb"), ("d.json", b'[1, "1", {"b": 2}]\n')]:
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(data)
+    counts = {r.path: (r.bytes, r.lines) for r in count_raw_lines(spark, root).collect()}
+    assert counts["a"] == (3, 1) and counts["b"] == (6, 2) and counts["c"] == (3, 0)
+    elems = read_json_files(spark, root).collect()
+    assert sorted((r.seq, r.value) for r in elems if r.source.endswith("d.json")) == [(0, "1"), (1, '"1"'), (2, '{"b":2}')]
+
+
+def test_landing_arrivals(spark):
+    from chunkmill.streaming.jobs import landing_arrivals
+
+    root = tempfile.mkdtemp(prefix="chunkmill-landing-")
+    work = tempfile.mkdtemp(prefix="chunkmill-landing-out-")
+    os.makedirs(os.path.join(root, "inbound", "alice"))
+    with open(os.path.join(root, "inbound", "alice", "x.csv"), "wb") as f:
+        f.write(b"h\n1\n")
+    first = landing_arrivals(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
+    assert [(r.path, r.username, r.size) for r in first] == [("inbound/alice/x.csv", "alice", 4)]
+    with open(os.path.join(root, "inbound", "alice", "y.csv"), "wb") as f:
+        f.write(b"h\n")
+    again = landing_arrivals(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
+    assert sorted(r.path for r in again) == ["inbound/alice/x.csv", "inbound/alice/y.csv"]
