@@ -12,7 +12,7 @@ from chunkmill.functions.times import floor_millis
 from chunkmill.operators.logs import distinct_events
 from chunkmill.operators.merge import merge_new_keys
 from chunkmill.operators.ordering import with_previous
-from chunkmill.session import run_dir
+from chunkmill.session import materialize, run_dir
 from chunkmill.sources.snapshots import blocked_count, parse_snapshots
 from chunkmill.sources.tables import load
 
@@ -224,3 +224,26 @@ SELECT host, json_extract(body, '$.runtime.startTime')::BIGINT AS start_time,
        COUNT(*)::BIGINT AS snapshots, MAX(json_extract(body, '$.runtime.uptime')::BIGINT) AS max_uptime_ms
 FROM {_READABLE} GROUP BY ALL
 """
+
+
+def silent_hosts(spark: SparkSession, data_dir: str, silence_ms: int = 10 * 60_000) -> DataFrame:
+    """Hosts whose newest readable snapshot is more than ``silence_ms`` older than the
+    newest snapshot of any host: candidates for a dead or hung JVM.
+
+    Returns ``host, last_collected_at, behind_ms`` (how far the host lags the fleet).
+    """
+    last = materialize(snapshots(spark, data_dir).groupBy("host").agg(
+        F.max("collected_at").alias("last_collected_at")))
+    fleet_last = last.agg(F.max("last_collected_at")).first()[0]
+    if fleet_last is None:
+        return last.select("host", "last_collected_at", F.lit(0).cast("long").alias("behind_ms")).where(F.lit(False))
+    return (last.select("host", "last_collected_at",
+                        (F.lit(fleet_last) - F.col("last_collected_at")).cast("long").alias("behind_ms"))
+            .where(F.col("behind_ms") > silence_ms))
+
+
+SILENT_HOSTS_SQL = f"""
+WITH l AS (SELECT host, MAX(collected_at) AS last_collected_at FROM {_READABLE} GROUP BY host)
+SELECT host, last_collected_at, (SELECT MAX(last_collected_at) FROM l) - last_collected_at AS behind_ms
+FROM l WHERE (SELECT MAX(last_collected_at) FROM l) - last_collected_at > 600000
+"""

@@ -207,3 +207,28 @@ SELECT path, filename, username, uploaded_at, octet_length(content)::BIGINT AS s
        md5(content) AS content_md5, versions
 FROM r JOIN v USING (path) WHERE rn = 1
 """
+
+
+def upload_duplicate_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current uploaded files whose bytes equal another current file's: one row per such
+    path with the shared checksum, size and how many paths hold the same bytes.
+
+    Equality is by SHA-256 of the whole content (grouped and counted partially per
+    task); the MD5 is reported for matching against chunk checksums."""
+    cur = current(spark, data_dir).select(
+        "path", F.sha2("content", 256).alias("sha256"), F.md5("content").alias("content_md5"),
+        F.octet_length("content").cast("long").alias("size"))
+    copies = cur.groupBy("sha256").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return cur.join(copies, "sha256").select("path", "content_md5", "size", "copies")
+
+
+UPLOAD_DUPLICATE_CONTENTS_SQL = """
+WITH d AS (SELECT DISTINCT path, filename, username, uploaded_at, content FROM uploads),
+r AS (SELECT *, row_number() OVER (PARTITION BY path
+                                   ORDER BY uploaded_at DESC, content DESC, filename DESC, username DESC) AS rn
+      FROM d),
+c AS (SELECT path, content FROM r WHERE rn = 1),
+g AS (SELECT content, COUNT(*)::BIGINT AS copies FROM c GROUP BY content HAVING COUNT(*) > 1)
+SELECT c.path, md5(c.content) AS content_md5, octet_length(c.content)::BIGINT AS size, g.copies
+FROM c JOIN g USING (content)
+"""

@@ -96,7 +96,7 @@ def blocked_thread_alerts_stream(spark: SparkSession, data_dir: str, threshold:
                   .trigger(availableNow=True).start())
     result = read_table(spark, table)
     if result is None:
-        return blocked_alerts(parse_snapshots(spark.read.parquet(os.path.join(data_dir, "jvm_snapshots.parquet")).limit(0)))
+        return blocked_alerts(parse_snapshots(spark.read.parquet(os.path.join(data_dir, "jvm_snapshots.parquet")).where(F.lit(False))))
     return result
 
 
