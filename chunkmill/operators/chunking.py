@@ -131,13 +131,15 @@ def _chunk_elements_blocks(elements: DataFrame, limit: int | None, max_items: in
 
 
 def _large_sources(df: DataFrame, text: str, block_bytes: int) -> DataFrame | None:
-    """Sources whose records weigh more than one block, or None when there are none.
+    """Sources whose records weigh more than ``block_bytes``, or None when there are none.
 
-    One partial aggregate per task; only the keys of large sources are kept."""
+    One partially aggregated pass; only the largest total reaches the driver, and the
+    keys of large sources are written out only when there are any."""
     totals = df.groupBy("source").agg(F.sum(utf8_len(text) + 1).alias("_total"))
-    large = totals.where(F.col("_total") > block_bytes).select("source")
-    large = materialize(large)
-    return None if large.limit(1).count() == 0 else large
+    largest = totals.agg(F.max("_total")).first()[0]
+    if largest is None or largest <= block_bytes:
+        return None
+    return materialize(totals.where(F.col("_total") > block_bytes).select("source"))
 
 
 def chunk_lines(lines: DataFrame, limit, max_items=None, *, header: bool | str = True,
