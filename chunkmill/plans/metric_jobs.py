@@ -36,25 +36,27 @@ def cpu_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def memory_area_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per memory area: heap, non-heap (kind ``total``) and each pool (kind ``pool``)."""
+    """One row per memory area: heap, non-heap (kind ``total``) and each pool (kind ``pool``).
+
+    Every snapshot is parsed once; its areas are laid out as one array of structs and
+    expanded with ``inline``. A missing section gives no row."""
     snaps = snapshots(spark, data_dir)
 
-    def total(name: str):
-        u = F.col(f"s.memory.{name}")
-        return snaps.where(u.isNotNull()).select(
-            "host", "collected_at", F.lit(name).alias("area"), F.lit("total").alias("kind"),
-            F.lit(None).cast("string").alias("pool_type"),
-            u["init"].alias("init"), u["used"].alias("used"), u["committed"].alias("committed"),
-            u["max"].alias("max"), F.lit(None).cast("long").alias("peak_used"),
-            F.lit(None).cast("long").alias("collection_used"))
-
-    pools = snaps.select("host", "collected_at", F.explode("s.memoryPools").alias("p")).select(
-        "host", "collected_at", F.col("p.name").alias("area"), F.lit("pool").alias("kind"),
-        F.col("p.type").alias("pool_type"), F.col("p.usage.init").alias("init"),
-        F.col("p.usage.used").alias("used"), F.col("p.usage.committed").alias("committed"),
-        F.col("p.usage.max").alias("max"), F.col("p.peakUsage.used").alias("peak_used"),
-        F.col("p.collectionUsage.used").alias("collection_used"))
-    return total("heap").unionByName(total("nonHeap")).unionByName(pools)
+    def area(name, kind, pool_type, usage, peak, collection):
+        return F.struct(name.alias("area"), F.lit(kind).alias("kind"), pool_type.alias("pool_type"),
+                        usage["init"].alias("init"), usage["used"].alias("used"),
+                        usage["committed"].alias("committed"), usage["max"].alias("max"),
+                        peak.alias("peak_used"), collection.alias("collection_used"))
+
+    none_long = F.lit(None).cast("long")
+    none_text = F.lit(None).cast("string")
+    totals = F.filter(F.array(
+        *[F.when(F.col(f"s.memory.{n}").isNotNull(),
+                 area(F.lit(n), "total", none_text, F.col(f"s.memory.{n}"), none_long, none_long))
+          for n in ("heap", "nonHeap")]), lambda x: x.isNotNull())
+    pools = F.transform(F.coalesce(F.col("s.memoryPools"), F.array()), lambda p: area(
+        p["name"], "pool", p["type"], p["usage"], p["peakUsage"]["used"], p["collectionUsage"]["used"]))
+    return snaps.select("host", "collected_at", F.inline(F.concat(totals, pools)))
 
 
 def gc_collector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,11 +58,21 @@ def test_gc_activity_deltas(spark, case):
 def test_memory_areas_and_thread_states(spark, case):
     data_dir, snaps = case
     areas = metric_jobs.memory_area_metrics(spark, data_dir).collect()
-    want = 0
-    for doc in snaps.values():
+    want = set()
+    for (host, at), doc in snaps.items():
         mem = doc.get("memory") or {}
-        want += sum(1 for k in ("heap", "nonHeap") if mem.get(k) is not None) + len(doc.get("memoryPools") or [])
-    assert len(areas) == want
+        for k in ("heap", "nonHeap"):
+            u = mem.get(k)
+            if u is not None:
+                want.add((host, at, k, "total", None, u.get("init"), u.get("used"), u.get("committed"),
+                          u.get("max"), None, None))
+        for p in doc.get("memoryPools") or []:
+            u = p.get("usage") or {}
+            want.add((host, at, p.get("name"), "pool", p.get("type"), u.get("init"), u.get("used"),
+                      u.get("committed"), u.get("max"), (p.get("peakUsage") or {}).get("used"),
+                      (p.get("collectionUsage") or {}).get("used")))
+    assert len(areas) == len(want)
+    assert {tuple(r) for r in areas} == want
     states = {(r.host, r.collected_at, r.state): r.threads
               for r in metric_jobs.thread_state_counts(spark, data_dir).collect()}
     want = {(h, a, s): n for (h, a), doc in snaps.items()
