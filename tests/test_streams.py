@@ -73,3 +73,16 @@ def test_arrivals_once_per_path(spark, data_root):
     up = pd.read_parquet(os.path.join(data_root, "sf0.01", "uploads.parquet"))
     assert sorted(r.path for r in final) == sorted(set(up.path))
     assert all(r.size == len(r.content) and r.event == "upload" for r in final)
+
+
+def test_level_count_stream_closed_minutes_equal_batch(spark, data_root):
+    from chunkmill.plans import log_jobs
+
+    folder = staged(data_root, "log_events", 3)
+    streamed = {(r.host, r.minute, r.level): r.events
+                for r in jobs.log_level_counts_stream(spark, folder, lateness="1 day", run_id="levels").collect()}
+    batch = {(r.host, r.minute, r.level): r.events
+             for r in log_jobs.log_level_counts_by_minute(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert streamed
+    for key, n in streamed.items():
+        assert batch[key] == n
