@@ -400,7 +400,7 @@ def count_chunks(records: DataFrame, capacity, max_items=None, *,
 
 
 def pack_locally(weights: list[int], capacity: int | None, max_items: int | None) -> list[tuple[int, int]]:
-    """Sequential reference rule on one list of weights: ``[(first, last), ...]`` positions."""
+    """The greedy rule run sequentially on one list of weights: ``[(first, last), ...]`` positions."""
     cap, maxi = limit_value(capacity), limit_value(max_items)
     out, i, n = [], 0, len(weights)
     while i < n:

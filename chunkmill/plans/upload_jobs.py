@@ -15,7 +15,7 @@ from chunkmill.operators.merge import merge_new_keys
 from chunkmill.operators.writers import concat_groups
 from chunkmill.session import materialize, run_dir
 from chunkmill.sources.tables import load
-from chunkmill.sources.uploads import UPLOAD_COLUMNS, current_versions, distinct_uploads
+from chunkmill.sources.uploads import current_versions, distinct_uploads
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sequential reference models that the parallel jobs are checked against."""
+"""Sequential models that the parallel jobs are checked against."""
 
 from __future__ import annotations
 

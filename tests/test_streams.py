@@ -1,12 +1,10 @@
 """Streaming jobs equal their batch counterparts, also across a restart with new input."""
 
 import os
-import shutil
 import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from chunkmill.plans import kana_jobs, metric_jobs
 from chunkmill.streaming import jobs
