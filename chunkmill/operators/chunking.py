@@ -66,7 +66,9 @@ def _chunk_lines_blocks(lines: DataFrame, limit: int | None, max_items: int | No
     if not per_source:
         packing.check_limits(limit, max_items)
     extra = [c for c in (limit, max_items) if isinstance(c, str)]
-    numbered = materialize(numbered_lines(lines, extra))
+    weighted = lines.select("source", "line_no", (utf8_len("text") + 1).alias("weight"), *extra)
+    numbered = materialize(number_rows(weighted, ["source"], "line_no", sums=["weight"]))
+    texts = lines.select("source", "line_no", "text")
     budget = F.col(limit) if isinstance(limit, str) else F.lit(packing.limit_value(limit))
     if isinstance(header, str):
         headers = numbered.select("source").distinct().select(
@@ -74,7 +76,9 @@ def _chunk_lines_blocks(lines: DataFrame, limit: int | None, max_items: int | No
             F.lit(len(header.encode("utf-8")) + 1).cast("long").alias("header_bytes"))
         records = numbered.withColumn("seq", F.col("seq") + 1)
     elif header:
-        headers, records = split_header(numbered)
+        headers = numbered.where(F.col("seq") == 0).join(texts, ["source", "line_no"]).select(
+            "source", F.col("text").alias("header"), F.col("weight").alias("header_bytes"))
+        records = numbered.where(F.col("seq") > 0)
     else:
         headers = None
     if headers is not None:
@@ -88,9 +92,10 @@ def _chunk_lines_blocks(lines: DataFrame, limit: int | None, max_items: int | No
         headers = None
         prefixes = None
     chunks = packing.pack(records, "cap", max_items, key="line_no", prefixes=prefixes,
-                          with_text=with_content or write_root is not None,
+                          with_text=with_content or write_root is not None or deliver is not None,
                           block_bytes=block_bytes, block_records=block_records,
-                          materialized=True, write_root=write_root, file_ext=".csv", deliver=deliver)
+                          materialized=True, write_root=write_root, file_ext=".csv", deliver=deliver,
+                          texts=texts)
     if headers is not None:
         chunks = chunks.join(headers.select("source", "header_bytes"), "source")
         size = F.col("header_bytes") + F.col("weight_sum")
@@ -121,7 +126,8 @@ def _chunk_elements_blocks(elements: DataFrame, limit: int | None, max_items: in
     numbered = materialize(number_rows(weighted.withColumnRenamed("seq", "position"),
                                        ["source"], "position", sums=["weight"]))
     chunks = packing.pack(numbered, limit, max_items, key="position", prefix="[",
-                          sep=",", suffix="]", with_text=with_content or write_root is not None,
+                          sep=",", suffix="]",
+                          with_text=with_content or write_root is not None or deliver is not None,
                           block_bytes=block_bytes, block_records=block_records,
                           materialized=True, write_root=write_root, file_ext=".json", deliver=deliver)
     return chunks.select(

@@ -268,7 +268,8 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
          prefixes: DataFrame | None = None, prefix: str = "", sep: str = "\n", suffix: str = "\n",
          with_text: bool = False, block_bytes: int = BLOCK_BYTES,
          block_records: int = BLOCK_RECORDS, materialized: bool = False,
-         write_root: str | None = None, file_ext: str = "", deliver=None) -> DataFrame:
+         write_root: str | None = None, file_ext: str = "", deliver=None,
+         texts: DataFrame | None = None) -> DataFrame:
     """Greedy chunks of ``records`` (``source``, ``seq``, ``weight``, ``weight_before``
     and, with ``with_text``, ``text``). ``key`` names a long column (default ``seq``)
     whose first and last value per chunk are returned as ``first_key`` and ``last_key``,
@@ -291,6 +292,10 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     chunk's ``receipt``. A retried task calls it again with the same key, so it must be
     idempotent per ``(source, chunk_id)``.
 
+    With ``texts`` (``source``, the ``key`` column and ``text``), ``records`` may be
+    narrow: record text is joined in by ``(source, key)`` only for the final labelling,
+    so the numbering and block tables never carry text.
+
     ``records`` is scanned several times; unless ``materialized`` says it is already a
     cheap scan of written data, it is checkpointed first. The per-block tables and entry
     points are small and are checkpointed as well.
@@ -302,7 +307,7 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
         check_limits(capacity, max_items)
     ship_package(records.sparkSession)
     cap, maxi = _as_col(capacity).cast("long"), _as_col(max_items).cast("long")
-    cols = ["source", "seq", "weight", "weight_before"] + (["text"] if with_text else [])
+    cols = ["source", "seq", "weight", "weight_before"] + (["text"] if with_text and texts is None else [])
     recs = records.select(*cols, F.col(key).cast("long").alias("key"), cap.alias("cap"), maxi.alias("maxi"))
     width = F.greatest(F.col("cap") * 2, F.lit(block_bytes))
     count_width = F.greatest(F.col("maxi") * 2, F.lit(block_records))
@@ -354,7 +359,12 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     entry_rows = entries.join(limits, ["source", "pblock"]).select(
         "source", "pblock", F.lit(ROLE_ENTRY).alias("role"), F.col("entry").alias("seq"),
         F.col("base").alias("weight"), "cap", "maxi", F.lit(0).cast("long").alias("key"), no_text)
-    parts = [rows(recs, ROLE_OWN, "pblock", True), rows(head, ROLE_HALO, "prev", True), entry_rows]
+    if texts is not None and with_text:
+        keyed = texts.select("source", F.col(key).cast("long").alias("key"), "text")
+        own_src, halo_src = recs.join(keyed, ["source", "key"]), head.join(keyed, ["source", "key"])
+    else:
+        own_src, halo_src = recs, head
+    parts = [rows(own_src, ROLE_OWN, "pblock", True), rows(halo_src, ROLE_HALO, "prev", True), entry_rows]
     if prefixes is not None and with_text:
         parts.append(
             prefixes.join(limits, "source").select(
