@@ -121,15 +121,16 @@ def _chunk_elements_blocks(elements: DataFrame, limit: int | None, max_items: in
     extra = [c for c in (limit, max_items) if isinstance(c, str)]
     if not extra:
         packing.check_limits(limit, max_items)
-    weighted = elements.select("source", "seq", F.col("value").alias("text"),
+    weighted = elements.select("source", F.col("seq").alias("position"),
                                (utf8_len("value") + 1).alias("weight"), *extra)
-    numbered = materialize(number_rows(weighted.withColumnRenamed("seq", "position"),
-                                       ["source"], "position", sums=["weight"]))
+    numbered = materialize(number_rows(weighted, ["source"], "position", sums=["weight"]))
+    texts = elements.select("source", F.col("seq").alias("position"), F.col("value").alias("text"))
     chunks = packing.pack(numbered, limit, max_items, key="position", prefix="[",
                           sep=",", suffix="]",
                           with_text=with_content or write_root is not None or deliver is not None,
                           block_bytes=block_bytes, block_records=block_records,
-                          materialized=True, write_root=write_root, file_ext=".json", deliver=deliver)
+                          materialized=True, write_root=write_root, file_ext=".json", deliver=deliver,
+                          texts=texts)
     return chunks.select(
         "source", "chunk_id", F.col("first_key").alias("first_seq"),
         F.col("last_key").alias("last_seq"), "n_items",
