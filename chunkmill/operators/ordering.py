@@ -16,6 +16,27 @@ from pyspark.sql import functions as F
 RANGE_SPAN = 1 << 16
 
 
+def _range_offsets(per_range: DataFrame, keys: list[str], cols: list[str], span: int) -> DataFrame:
+    """For each ``(keys, _range)`` row, ``_before_<c>``: the sum of ``c`` over earlier
+    ranges of the same key.
+
+    Ranges are grouped again into super-ranges of ``span`` ranges, so every window here
+    holds at most ``span`` rows as long as order values stay below ``span ** 3``.
+    """
+    level = per_range.withColumn("_super", F.floor(F.col("_range") / F.lit(span)))
+    per_super = level.groupBy(*keys, "_super").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    earlier_super = Window.partitionBy(*keys).orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
+    super_offsets = per_super.select(
+        *keys, "_super",
+        *[F.coalesce(F.sum(f"_t_{c}").over(earlier_super), F.lit(0)).alias(f"_u_{c}") for c in cols])
+    earlier = Window.partitionBy(*keys, "_super").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    joined = level.join(super_offsets, keys + ["_super"])
+    return joined.select(
+        *keys, "_range",
+        *[(F.col(f"_u_{c}") + F.coalesce(F.sum(c).over(earlier), F.lit(0))).alias(f"_before_{c}")
+          for c in cols])
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: str,
                 sums: Sequence[str] = (), span: int = RANGE_SPAN,
                 seq_col: str = "seq") -> DataFrame:
@@ -23,19 +44,20 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: str,
     column ``c`` in ``sums``, ``c_before``: the sum of ``c`` over the rows before it.
 
     ``order`` must be unique within a key. Rows are grouped by ``floor(order / span)``,
-    so no window partition holds more than ``span`` distinct order values.
+    so no window partition holds more than ``span`` distinct order values; the per-range
+    counts are prefix-summed the same way one level up, so no window over them grows
+    with the data either.
     """
     keys = list(keys)
     ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
     per_range = ranged.groupBy(*keys, "_range").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums])
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        *keys, "_range",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
-        *[F.coalesce(F.sum(f"_s_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums])
-    joined = ranged.join(offsets, keys + ["_range"])
+    offsets = _range_offsets(per_range, keys, ["_n", *[f"_s_{c}" for c in sums]], span)
+    offsets = offsets.withColumnRenamed("_before__n", "_n0")
+    for c in sums:
+        offsets = offsets.withColumnRenamed(f"_before__s_{c}", f"_o_{c}")
+    joined = ranged.join(offsets.select(*keys, "_range", "_n0", *[f"_o_{c}" for c in sums]),
+                         keys + ["_range"])
     inside = Window.partitionBy(*keys, "_range").orderBy(order)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     cols: list[Column] = [(F.col("_n0") + F.row_number().over(inside) - 1).cast("long").alias(seq_col)]
