@@ -16,25 +16,28 @@ from pyspark.sql import functions as F
 RANGE_SPAN = 1 << 16
 
 
-def _range_offsets(per_range: DataFrame, keys: list[str], cols: list[str], span: int) -> DataFrame:
-    """For each ``(keys, _range)`` row, ``_before_<c>``: the sum of ``c`` over earlier
-    ranges of the same key.
+def _range_offsets(per_range: DataFrame, keys: list[str], cols: list[str], span: int,
+                   how: str = "sum") -> DataFrame:
+    """For each ``(keys, _range)`` row, ``_before_<c>``: the sum (or max) of ``c`` over
+    earlier ranges of the same key; 0 (or null) when there are none.
 
     Ranges are grouped again into super-ranges of ``span`` ranges, so every window here
     holds at most ``span`` rows as long as order values stay below ``span ** 3``.
     """
+    agg = F.sum if how == "sum" else F.max
     level = per_range.withColumn("_super", F.floor(F.col("_range") / F.lit(span)))
-    per_super = level.groupBy(*keys, "_super").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    per_super = level.groupBy(*keys, "_super").agg(*[agg(c).alias(f"_t_{c}") for c in cols])
     earlier_super = Window.partitionBy(*keys).orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
     super_offsets = per_super.select(
-        *keys, "_super",
-        *[F.coalesce(F.sum(f"_t_{c}").over(earlier_super), F.lit(0)).alias(f"_u_{c}") for c in cols])
+        *keys, "_super", *[agg(f"_t_{c}").over(earlier_super).alias(f"_u_{c}") for c in cols])
     earlier = Window.partitionBy(*keys, "_super").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     joined = level.join(super_offsets, keys + ["_super"])
-    return joined.select(
-        *keys, "_range",
-        *[(F.col(f"_u_{c}") + F.coalesce(F.sum(c).over(earlier), F.lit(0))).alias(f"_before_{c}")
-          for c in cols])
+    if how == "sum":
+        combined = [(F.coalesce(F.col(f"_u_{c}"), F.lit(0)) + F.coalesce(F.sum(c).over(earlier), F.lit(0)))
+                    .alias(f"_before_{c}") for c in cols]
+    else:
+        combined = [F.greatest(F.col(f"_u_{c}"), F.max(c).over(earlier)).alias(f"_before_{c}") for c in cols]
+    return joined.select(*keys, "_range", *combined)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: str,
@@ -78,9 +81,7 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, col: str,
     keys = list(keys)
     ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
     per_range = ranged.groupBy(*keys, "_range").agg(F.max(col).alias("_m"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = per_range.select(*keys, "_range", F.max("_m").over(earlier).alias("_carry"))
+    carry = _range_offsets(per_range, keys, ["_m"], span, how="max").withColumnRenamed("_before__m", "_carry")
     inside = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, 0)
     joined = ranged.join(carry, keys + ["_range"])
@@ -99,11 +100,9 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int,
     """
     keys = list(keys)
     ranged = rows.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
-    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.select(*keys, "_range",
-                           F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    counts = ranged.groupBy(*keys, F.col("_range").alias("_up")).agg(F.count(F.lit(1)).alias("_n"))
+    above = _range_offsets(counts.withColumn("_range", -F.col("_up")), keys, ["_n"], span)
+    counts = above.select(*keys, (-F.col("_range")).alias("_range"), F.col("_before__n").alias("_above"))
     counts = counts.where(F.col("_above") < n)
     kept = ranged.join(counts, keys + ["_range"])
     inside = Window.partitionBy(*keys, "_range").orderBy(F.desc(order))
@@ -125,10 +124,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence
     ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(span)))
     inside = Window.partitionBy(*keys, "_range").orderBy(order)
     lagged = ranged.select("*", *[F.lag(c).over(inside).alias(f"_lag_{c}") for c in fields])
-    last = ranged.groupBy(*keys, "_range").agg(
-        F.max_by(F.struct(*fields), order).alias("_last"))
-    earlier = Window.partitionBy(*keys).orderBy("_range")
-    carry = last.select(*keys, "_range", F.lag("_last").over(earlier).alias("_carry"))
+    last = ranged.groupBy(*keys, "_range").agg(F.max(F.struct(*fields)).alias("_last"))
+    carry = _range_offsets(last, keys, ["_last"], span, how="max").withColumnRenamed("_before__last", "_carry")
     joined = lagged.join(carry, keys + ["_range"])
     first_in_range = F.col(f"_lag_{order}").isNull()
     out = joined.select(
