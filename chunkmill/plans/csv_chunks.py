@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.operators.chunking import chunk_lines, is_csv_path, numbered_lines, split_header
+from chunkmill.operators import packing
+from chunkmill.operators.chunking import chunk_lines, is_csv_path, numbered_lines, split_header, utf8_len
 from chunkmill.operators.packing import count_chunks
 from chunkmill.operators.ordering import number_rows
-from chunkmill.session import materialize, run_dir
+from chunkmill.session import materialize, run_dir, ship_package
 from chunkmill.sources.tables import load
 
 CHUNK_COLUMNS = ["path", "chunk_id", "first_line_no", "last_line_no", "n_items", "n_bytes",
@@ -150,15 +151,75 @@ def write_csv_chunk_files(spark: SparkSession, data_dir: str, run_id: str | None
         "n_items", "n_bytes", "content_md5")
 
 
+def _min_limit_in_task(max_chunks: int):
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def search(table: pa.Table) -> pa.Table:
+        """Bisection for one whole file: each probe walks at most ``max_chunks + 1`` chunks."""
+        table = table.take(pc.sort_indices(table, [("line_no", "ascending")]))
+        weights = table.column("weight").to_numpy().astype(np.int64)
+        source = table.column("source")[0].as_py()
+        head, w = int(weights[0]), weights[1:]
+        n = len(w)
+        if n == 0:
+            return pa.table({"source": pa.array([], pa.string()), "min_limit_bytes": pa.array([], pa.int64()),
+                             "chunks": pa.array([], pa.int64())})
+        prefix = np.concatenate([[0], np.cumsum(w)])
+
+        def chunks(limit: int) -> int:
+            cap = limit - head
+            if cap <= 0:
+                return n
+            pos, count = 0, 0
+            while pos < n and count <= max_chunks:
+                end = int(np.searchsorted(prefix, prefix[pos] + cap, side="right")) - 1
+                pos = max(end, pos + 1)
+                count += 1
+            return count if pos >= n else max_chunks + 1
+
+        lo, hi = 1, head + int(-(-int(prefix[-1]) // ((max_chunks + 1) // 2)))
+        while lo < hi:
+            mid = (lo + hi) // 2
+            if chunks(mid) <= max_chunks:
+                hi = mid
+            else:
+                lo = mid + 1
+        return pa.table({"source": [source], "min_limit_bytes": [lo], "chunks": [chunks(lo)]},
+                        schema=pa.schema([("source", pa.string()), ("min_limit_bytes", pa.int64()),
+                                          ("chunks", pa.int64())]))
+    return search
+
+
 def min_chunk_limit(lines: DataFrame, max_chunks: int = 10) -> DataFrame:
     """Per source with at least one record: the smallest whole-byte limit at which
     header-repeating chunking yields at most ``max_chunks`` chunks, and that count.
 
-    A parallel bisection over all files at once: each round counts chunks for every
+    Files up to the whole-source size are searched inside one Arrow task each (a probe
+    stops as soon as it has more than ``max_chunks`` chunks). Larger files use a
+    parallel bisection over all of them at once: each round counts chunks for every
     file at its own midpoint (packing steps 1 and 2 only) and halves its range. The
     upper end ``H + ceil(total / 5)`` always works for ten chunks, because any two
     consecutive greedy chunks weigh more than the budget together.
     """
+    ship_package(lines.sparkSession)
+    weighted = lines.select("source", "line_no", (utf8_len("text") + 1).alias("weight"))
+    totals = weighted.groupBy("source").agg(F.sum("weight").alias("_total"))
+    largest = totals.agg(F.max("_total")).first()[0]
+    schema = "source string, min_limit_bytes long, chunks long"
+    if largest is None:
+        return lines.sparkSession.createDataFrame([], schema)
+    small_keys = totals.where(F.col("_total") <= packing.WHOLE_SOURCE_BYTES).select("source")
+    small = weighted.join(small_keys, "source", "left_semi").groupBy("source").applyInArrow(
+        _min_limit_in_task(max_chunks), schema)
+    if largest <= packing.WHOLE_SOURCE_BYTES:
+        return small
+    large_keys = materialize(totals.where(F.col("_total") > packing.WHOLE_SOURCE_BYTES).select("source"))
+    return small.unionByName(_min_limit_bisect(lines.join(large_keys, "source", "left_semi"), max_chunks))
+
+
+def _min_limit_bisect(lines: DataFrame, max_chunks: int) -> DataFrame:
     numbered = materialize(numbered_lines(lines))
     headers, records = split_header(numbered)
     records = materialize(records.join(headers.select("source", "header_bytes"), "source"))

@@ -131,3 +131,12 @@ def test_block_path_equals_whole_path(spark, sf001):
     whole = chunk_elements(elems, 2048).toPandas().drop(columns=["receipt"])
     blocks = chunk_elements(elems, 2048, block_bytes=5000, whole_bytes=5000).toPandas()
     assert same_rows(blocks.rename(columns={"source": "path"}), whole.rename(columns={"source": "path"}), KEYS)
+
+
+def test_min_chunk_limit_paths_agree(spark, sf001):
+    from chunkmill.plans.csv_chunks import _min_limit_bisect
+
+    lines = csv_chunks.csv_lines(spark, sf001)
+    fast = {tuple(r) for r in csv_chunks.min_chunk_limit(lines).collect()}
+    slow = {tuple(r) for r in _min_limit_bisect(lines, 10).collect()}
+    assert fast == slow
