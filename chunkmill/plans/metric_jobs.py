@@ -249,3 +249,23 @@ WITH l AS (SELECT host, MAX(collected_at) AS last_collected_at FROM {_READABLE}
 SELECT host, last_collected_at, (SELECT MAX(last_collected_at) FROM l) - last_collected_at AS behind_ms
 FROM l WHERE (SELECT MAX(last_collected_at) FROM l) - last_collected_at > 600000
 """
+
+
+def jvm_heap_pressure_windows(spark: SparkSession, data_dir: str, threshold: float = 0.9,
+                              width: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
+    """Sliding windows of heap pressure per host: snapshots with heap use and a defined
+    heap maximum, the share of them above ``threshold`` of it, and the peak ratio.
+
+    Spark's sliding ``window`` expands each snapshot into the windows that cover it, then
+    aggregates per host and window with partial aggregation.
+    """
+    snaps = snapshots(spark, data_dir)
+    heap = F.col("s.memory.heap")
+    rated = snaps.where((heap["max"] > 0) & heap["used"].isNotNull()).select(
+        "host", F.timestamp_millis("collected_at").alias("at"), (heap["used"] / heap["max"]).alias("ratio"))
+    agg = rated.groupBy("host", F.window("at", width, slide).alias("w")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg((F.col("ratio") > threshold).cast("double")).alias("share_above"),
+        F.max("ratio").alias("max_ratio"))
+    return agg.select("host", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "snapshots", "share_above", "max_ratio")

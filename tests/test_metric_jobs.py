@@ -134,3 +134,27 @@ def test_latest_host_metrics_merge_is_replay_safe(spark, case, tmp_path):
     for (host, at) in snaps:
         latest[host] = max(latest.get(host, at), at)
     assert {(r[0], r[1]) for r in first} == set(latest.items())
+
+
+def test_heap_pressure_windows(spark, case):
+    data_dir, snaps = case
+    hour, step = 3_600_000, 600_000
+    want = {}
+    for (host, at), doc in snaps.items():
+        heap = (doc.get("memory") or {}).get("heap") or {}
+        if not heap.get("max") or heap["max"] <= 0 or heap.get("used") is None:
+            continue
+        ratio = heap["used"] / heap["max"]
+        start = (at // step) * step - hour + step
+        while start <= at:
+            if start + hour > at:
+                w = want.setdefault((host, start), [0, 0, ratio])
+                w[0] += 1
+                w[1] += ratio > 0.9
+                w[2] = max(w[2], ratio)
+            start += step
+    got = metric_jobs.jvm_heap_pressure_windows(spark, data_dir).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, above, peak = want[(r.host, int(r.window_start.timestamp() * 1000))]
+        assert r.snapshots == n and abs(r.share_above - above / n) < 1e-12 and abs(r.max_ratio - peak) < 1e-12
