@@ -83,3 +83,34 @@ def test_fullwidth_records_match_model(spark, data_root):
         for c in cols:
             v = getattr(r, c)
             assert v is None or widen(v) == widen(widen(v))
+
+
+def narrow_map():
+    table = {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
+    table["　"] = " "
+    for c in range(0xFF61, 0xFFA0):
+        table[unicodedata.normalize("NFKC", chr(c))] = chr(c)
+    table["゛"], table["゜"] = "ﾞ", "ﾟ"
+    for c in range(0x30A0, 0x3100):
+        parts = unicodedata.normalize("NFD", chr(c))
+        if len(parts) == 2 and parts[0] in table and parts[1] in ("゙", "゚"):
+            table[chr(c)] = table[parts[0]] + ("ﾞ" if parts[1] == "゙" else "ﾟ")
+    return table
+
+
+def test_halfwidth_records_match_model(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = pd.read_parquet(os.path.join(data_dir, "kana_records.parquet"))
+    cols = ["name", "name_kana", "address", "phone", "note"]
+    table = narrow_map()
+
+    def narrow(text):
+        return None if text is None else "".join(table.get(ch, ch) for ch in text)
+
+    def order(t):
+        return tuple((x is None, x or "") for x in t)
+
+    want = sorted((tuple(narrow(v) for v in r) for r in rows[cols].itertuples(index=False)), key=order)
+    got = sorted((tuple(getattr(r, c) for c in cols) for r in kana_jobs.to_halfwidth_records(spark, data_dir).collect()),
+                 key=order)
+    assert got == want
