@@ -158,3 +158,16 @@ def test_heap_pressure_windows(spark, case):
     for r in got:
         n, above, peak = want[(r.host, int(r.window_start.timestamp() * 1000))]
         assert r.snapshots == n and abs(r.share_above - above / n) < 1e-12 and abs(r.max_ratio - peak) < 1e-12
+
+
+def test_gc_and_buffer_pool_rows(spark, case):
+    data_dir, snaps = case
+    gc = {(h, a, g.get("name"), g.get("collectionCount"), g.get("collectionTime"), tuple(g.get("memoryPoolNames") or []))
+          for (h, a), doc in snaps.items() for g in doc.get("gc") or []}
+    got = {(r.host, r.collected_at, r.collector, r.collection_count, r.collection_time_ms, tuple(r.pool_names or []))
+           for r in metric_jobs.gc_collector_metrics(spark, data_dir).collect()}
+    assert got == gc
+    pools = {(h, a, b.get("name"), b.get("count"), b.get("memoryUsed"), b.get("totalCapacity"))
+             for (h, a), doc in snaps.items() for b in doc.get("bufferPools") or []}
+    got = {tuple(r) for r in metric_jobs.buffer_pool_metrics(spark, data_dir).collect()}
+    assert got == pools
