@@ -109,3 +109,31 @@ def test_merges_are_replay_safe(spark, data_root, tmp_path):
     a = sorted(map(tuple, upload_jobs.latest_uploads_merge(spark, data_dir, cat).collect()))
     b = sorted(map(tuple, upload_jobs.latest_uploads_merge(spark, data_dir, cat).collect()))
     assert a == b
+
+
+def test_parse_log_file_events_matches_sequential_walk(spark, data_root):
+    import re
+    from datetime import datetime, timezone
+
+    start = re.compile(file_jobs.LOG_START)
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        lines = pd.read_parquet(os.path.join(data_dir, "file_lines.parquet"))
+        lines = lines[lines.path.str.startswith("logs/")].sort_values(["path", "line_no"])
+        want = {}
+        for path, g in lines.groupby("path"):
+            current = None
+            for i, (no, text) in enumerate(zip(g.line_no, g.text)):
+                if i == 0 and text.startswith("﻿"):
+                    text = text[1:]
+                m = start.match(text)
+                if m:
+                    ts = datetime.strptime(m.group(2), "%Y-%m-%d %H:%M:%S,%f").replace(tzinfo=timezone.utc)
+                    current = [path, int(no), m.group(1), int(ts.timestamp() * 1000), m.group(3), m.group(4),
+                               m.group(5), m.group(6), m.group(7), []]
+                    want[(path, int(no))] = current
+                elif text != "" and current is not None:
+                    current[9].append(text)
+        want = {k: tuple(v[:9]) + ("\n".join(v[9]) if v[9] else None,) for k, v in want.items()}
+        got = {(r.path, r.line_no): tuple(r) for r in file_jobs.parse_log_file_events(spark, data_dir).collect()}
+        assert got == want, folder
