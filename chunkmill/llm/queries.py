@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.llm import byte_bpe, language_id, nearest, packing
+from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text
 from chunkmill.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -34,6 +34,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, model, keep=("doc_id", "held_out"))
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, likened to its half-edited copy and to the next document."""
+    return fingerprints.compare_with_edited(load(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, by the containers that its host's pages agree on."""
+    articles = page_text.extract(load(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
