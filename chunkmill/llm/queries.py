@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text
+from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text, shingle_join
 from chunkmill.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -27,6 +27,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.neighbours(load(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters or more of their five-word shingles."""
+    return shingle_join.similar_groups(load(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that never saw the held-out third."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", held_out())
