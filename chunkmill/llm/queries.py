@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text, shingle_join
+from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text, phrase_dedup, shingle_join
 from chunkmill.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -32,6 +32,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return shingle_join.similar_groups(load(spark, data_dir, "documents"))
 
 
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere too."""
+    kept = phrase_dedup.remove_repeated(load(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that never saw the held-out third."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", held_out())
