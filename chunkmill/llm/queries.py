@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text, phrase_dedup, shingle_join
+from chunkmill.llm import byte_bpe, fingerprints, language_id, nearest, packing, page_text, phrase_dedup, shingle_join, suffix_dedup
 from chunkmill.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -29,7 +29,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters or more of their five-word shingles."""
-    return shingle_join.similar_groups(load(spark, data_dir, "documents"))
+    groups = shingle_join.similar_groups(load(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,12 @@ def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    kept = suffix_dedup.remove_repeated(load(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, by a model that never saw the held-out third."""
     docs = load(spark, data_dir, "documents").withColumn("held_out", held_out())

@@ -171,7 +171,10 @@ def link_sets(sets: _Sets, members: np.ndarray) -> None:
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    numerator: int = 75, denominator: int = 100) -> DataFrame:
-    """Per document its n_shingles and component_id, the smallest id it is linked to.
+    """Per document: doc_id, n_shingles, component_id, text_key and leads.
+
+    ``component_id`` is the smallest id it is linked to, itself included. ``leads`` marks one
+    document of each group, the one with that id (of rows with one id, the least ``text_key``).
 
     Two documents are linked when common shingles make up ``numerator / denominator`` of all
     their distinct shingles, or more. Documents without words are linked with nothing. Each
@@ -181,8 +184,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = materialize(describe_sets(docs, id_col, text_col))
     classes = materialize(
         described.where("n_shingles > 0").groupBy("same").agg(
-            F.min("doc_id").alias("least_id"), F.min(F.struct("text_key", "n_shingles", "bands")).alias("one"))
-        .select("same", "least_id", "one.*"))
+            F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("least"),
+            F.min(F.struct("text_key", "n_shingles", "bands")).alias("one"))
+        .select("same", "least", "one.*"))
     keys = classes.select("same", F.explode("bands").alias("band"))
     blocks = keys.groupBy("band").agg(F.min("same").alias("least"), F.max("same").alias("most")).where("least <> most")
     regions = connected(keys.join(blocks, "band").select(F.col("same").alias("a"), F.col("least").alias("b")))
@@ -225,12 +229,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     links = loaded.groupBy("task").applyInArrow(compare_region, "a long, b long")
     groups = connected(links).withColumnRenamed("node", "same")
-    least = (groups.join(classes.select("same", "least_id"), "same")
-             .withColumn("group_id", F.col("component")).select("same", "group_id", "least_id"))
-    smallest = least.groupBy("group_id").agg(F.min("least_id").alias("smallest"))
-    named = least.join(smallest, "group_id").select("same", "smallest")
-    per_class = classes.select("same", "least_id").join(named, "same", "left").select(
-        "same", F.coalesce("smallest", "least_id").alias("component_id"))
-    full = described.where("n_shingles > 0").select("doc_id", "n_shingles", "same").join(per_class, "same")
-    empty = described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return full.select("doc_id", "n_shingles", "component_id").unionByName(empty)
+    members = groups.join(classes.select("same", "least"), "same")
+    smallest = members.groupBy("component").agg(F.min("least").alias("first"))
+    named = members.select("same", "component").join(smallest, "component").select("same", "first")
+    per_class = classes.select("same", "least").join(named, "same", "left").select(
+        "same", F.coalesce("first", "least").alias("first"))
+    full = described.where("n_shingles > 0").join(per_class, "same").select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "text_key",
+        (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))).alias("leads"))
+    empty = described.where("n_shingles = 0").select(
+        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_key", F.lit(True).alias("leads"))
+    return full.unionByName(empty)
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of similar ones; repeated rows count once."""
+    leading = similar_groups(docs, id_col, text_col).where("leads").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    return keyed.join(leading, same, "left_semi").dropDuplicates([id_col, "_text_key"]).drop("_text_key")
