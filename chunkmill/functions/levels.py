@@ -13,15 +13,6 @@ from pyspark.sql import functions as F
 LEVELS = {"TRACE": 0, "DEBUG": 1, "INFO": 2, "WARN": 3, "ERROR": 4, "FATAL": 5}
 
 
-def level_rank(level: Column) -> Column:
-    """Rank of an entry level as stored; 0 when it is not one of the six names."""
-    expr = F.lit(0)
-    for name, rank in LEVELS.items():
-        if rank:
-            expr = F.when(level == name, F.lit(rank)).otherwise(expr)
-    return expr
-
-
 def normalised_level(level: Column) -> Column:
     """Level trimmed and upper-cased for grouping (null stays null)."""
     return F.upper(F.trim(level))

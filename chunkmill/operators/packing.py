@@ -223,8 +223,8 @@ def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
         keys = np.concatenate([own.column("key").to_numpy(), halo.column("key").to_numpy()]).astype(np.int64)
         prefix, ends = next_starts(weights, n_own, cap, maxi)
         if with_text:
-            texts = pa.concat_arrays([own.column("text").combine_chunks(), halo.column("text").combine_chunks()])
-            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32, count=len(texts) + 1, offset=texts.offset * 4)
+            texts = pa.concat_arrays([part.column("text").combine_chunks().cast(pa.large_string()) for part in (own, halo)])
+            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64, count=len(texts) + 1, offset=texts.offset * 8)
             data = memoryview(texts.buffers()[2]) if texts.buffers()[2] is not None else memoryview(b"")
         if write_root is not None:
             fs, base = writers.filesystem(write_root)
@@ -243,7 +243,7 @@ def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
                 if write_root is not None or deliver is not None:
                     blob = b"".join((head, body, tail))
                     if write_root is not None:
-                        writers.write_atomic(fs, f"{base}/{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}", blob)
+                        writers.write_atomic(fs, writers.inside(base, f"{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}"), blob)
                     if deliver is not None:
                         receipt = deliver(source, chunk_id, blob)
             for k, v in zip(names, (source, chunk_id, s0 + pos, s0 + end - 1, end - pos,
@@ -443,7 +443,7 @@ def _whole_arrow_labeler(header, sep: str, suffix: str, default_prefix: str, wit
         cap, maxi = table.column("cap")[0].as_py(), table.column("maxi")[0].as_py()
         weights = table.column("weight").to_numpy()
         keys = table.column("key").to_numpy()
-        texts = table.column("text").combine_chunks() if with_text or header is True else None
+        texts = table.column("text").combine_chunks().cast(pa.large_string()) if with_text or header is True else None
         head, hbytes, start = default_prefix.encode("utf-8"), 0, 0
         if header is True:
             head, hbytes, start = texts[0].as_py().encode("utf-8"), int(weights[0]), 1
@@ -458,8 +458,8 @@ def _whole_arrow_labeler(header, sep: str, suffix: str, default_prefix: str, wit
             cap -= hbytes
         prefix, ends = next_starts(weights.astype(np.int64), n, cap, maxi)
         if with_text:
-            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32, count=len(texts) + 1,
-                                    offset=texts.offset * 4)[start:]
+            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64, count=len(texts) + 1,
+                                    offset=texts.offset * 8)[start:]
             data = memoryview(texts.buffers()[2])
         if write_root is not None:
             fs, base = writers.filesystem(write_root)
@@ -477,7 +477,7 @@ def _whole_arrow_labeler(header, sep: str, suffix: str, default_prefix: str, wit
                 if write_root is not None or deliver is not None:
                     blob = b"".join((head, body, tail))
                     if write_root is not None:
-                        writers.write_atomic(fs, f"{base}/{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}", blob)
+                        writers.write_atomic(fs, writers.inside(base, f"{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}"), blob)
                     if deliver is not None:
                         receipt = deliver(source, chunk_id, blob)
             for k, v in zip(names, (source, chunk_id, pos, end - 1, end - pos, int(prefix[end] - prefix[pos]),

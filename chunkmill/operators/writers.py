@@ -16,12 +16,22 @@ import pyarrow.fs as pafs
 
 
 def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and base path for ``root`` (a local path or a URI)."""
-    if "://" in root:
+    """Filesystem and base path for ``root`` (a local path or a URI; ``s3a`` and ``s3n`` are S3)."""
+    scheme, found, rest = root.partition("://")
+    if found:
+        root = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), root
 
 
+def inside(base: str, relative: str) -> str:
+    """``relative`` joined to ``base``; a path that would leave ``base`` is refused."""
+    joined = posixpath.normpath(posixpath.join(base, relative))
+    if relative.startswith("/") or not joined.startswith(posixpath.normpath(base).rstrip("/") + "/"):
+        raise ValueError(f"path leaves the output folder: {relative!r}")
+    return joined
+
+
 def write_atomic(fs: pafs.FileSystem, path: str, data: bytes) -> None:
     """Write ``data`` to ``path`` through a temporary sibling and a rename."""
     folder, name = posixpath.split(path)
@@ -74,7 +84,7 @@ def concat_groups(df, group: str, order: str, content: str, root: str, name_of,
                 if state is None or state["group"] != g:
                     if state is not None:
                         done.append(finish(state))
-                    final = f"{base}/{name_of(g)}"
+                    final = inside(base, name_of(g))
                     folder = posixpath.dirname(final)
                     fs.create_dir(folder, recursive=True)
                     temp = posixpath.join(folder, f".{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp")
@@ -94,27 +104,6 @@ def concat_groups(df, group: str, order: str, content: str, root: str, name_of,
     return ordered.mapInPandas(run, "group string, n_files long, n_bytes long, content_md5 string")
 
 
-def write_files(df, path_col: str, content_col: str, root: str):
-    """Write each row's binary content to ``<root>/<path>`` atomically; returns
-    ``path, n_bytes``."""
-    import pandas as pd
-
-    def run(batches):
-        fs, base = filesystem(root)
-        for pdf in batches:
-            sizes = []
-            for p, c in zip(pdf[path_col], pdf[content_col]):
-                data = bytes(c) if c is not None else b""
-                write_atomic(fs, f"{base}/{p}", data)
-                sizes.append(len(data))
-            yield pd.DataFrame({"path": pdf[path_col], "n_bytes": sizes})
-
-    from chunkmill.session import ship_package
-
-    ship_package(df.sparkSession)
-    return df.select(path_col, content_col).mapInPandas(run, "path string, n_bytes long")
-
-
 def concat_files(parts, root: str, delete_inputs: bool = False, num_partitions: int | None = None):
     """Concatenate files byte for byte: ``parts(target, ordinal, path)`` lists, per target,
     the input files in order. Each target is written under a temporary name and renamed

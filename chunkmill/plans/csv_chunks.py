@@ -14,7 +14,7 @@ from chunkmill.operators import packing
 from chunkmill.operators.chunking import chunk_lines, is_csv_path, numbered_lines, split_header, utf8_len
 from chunkmill.operators.packing import count_chunks
 from chunkmill.operators.ordering import number_rows
-from chunkmill.session import materialize, run_dir, ship_package
+from chunkmill.session import attempt_dir, materialize, publish, ship_package
 from chunkmill.sources.tables import load
 
 CHUNK_COLUMNS = ["path", "chunk_id", "first_line_no", "last_line_no", "n_items", "n_bytes",
@@ -137,14 +137,16 @@ def chunks_splitting_quoted_fields(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def write_csv_chunk_files(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Write each 16 KB chunk as ``<run>/<path>/p_NNNNN.csv`` and return the manifest.
+    """Write each 16 KB chunk as ``<attempt>/<path>/p_NNNNN.csv`` and return the manifest.
 
-    Files are written from the tasks through a temporary name and a rename, so reruns
-    with the same ``run_id`` replace files and failed tasks leave nothing partial.
+    Files are written from the tasks through a temporary name and a rename, so
+    failed tasks leave nothing partial. ``_current`` in the run's folder names the attempt
+    whose files count, which a rerun with the same ``run_id`` replaces as a whole.
     """
-    root = run_dir(spark, "csv_chunks", run_id)
+    root = attempt_dir(spark, "csv_chunks", run_id)
     out = chunk_lines(csv_lines(spark, data_dir), 16384, write_root=root)
     out = materialize(out)
+    publish(root)
     return out.select(
         F.col("source").alias("path"), "chunk_id",
         F.format_string("p_%05d.csv", F.col("chunk_id")).alias("file_name"),

@@ -78,10 +78,10 @@ def chunk_profile(source: str, chunk_id: int, data: bytes) -> str:
 
 def map_chunks(spark: SparkSession, data_dir: str, fn=chunk_profile) -> DataFrame:
     """Run ``fn(source, chunk_id, data)`` once per whole 16 KB CSV chunk and JSON chunk,
-    in parallel; returns ``kind, path, chunk_id, n_items, n_bytes, result``."""
+    in parallel, however often the result is read; returns ``kind, path, chunk_id, n_items, n_bytes, result``."""
     csv = chunk_lines(csv_lines(spark, data_dir), 16384, deliver=fn).select(
         F.lit("csv").alias("kind"), "source", "chunk_id", "n_items", "n_bytes", "receipt")
     js = chunk_elements(elements(parsed_documents(spark, data_dir)), 16384, deliver=fn).select(
         F.lit("json").alias("kind"), "source", "chunk_id", "n_items", "n_bytes", "receipt")
-    return csv.unionByName(js).select("kind", F.col("source").alias("path"), "chunk_id", "n_items",
+    return materialize(csv.unionByName(js)).select("kind", F.col("source").alias("path"), "chunk_id", "n_items",
                                       "n_bytes", F.col("receipt").alias("result"))

@@ -71,7 +71,7 @@ def csv_fields(text) -> "F.Column":
 
     ``'a,b,,'`` gives ``['a','b']``, an empty line ``['']`` and an all-comma line ``[]``.
     """
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.regexp_replace(text, r",+\z", "")
     return (F.when((text != "") & (stripped == ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ",", -1)))
 
@@ -103,9 +103,9 @@ def search_log_files(spark: SparkSession, data_dir: str, pattern: str = "error",
     return last_per_group(rows, ["path"], "line_no", lines)
 
 
-LOG_START = (r"^(TRACE|DEBUG|INFO|WARN|ERROR|FATAL) +"
+LOG_START = (r"(?s)^(TRACE|DEBUG|INFO|WARN|ERROR|FATAL) +"
              r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) "
-             r"\[(.*?)\] \[processor: (.*?); event: (.*?)\] (.*?): (.*)$")
+             r"\[(.*?)\] \[processor: (.*?); event: (.*?)\] (.*?): (.*)")
 """A log start line: level, time, [thread] [processor: P; event: E] logger: message."""
 
 

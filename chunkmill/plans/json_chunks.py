@@ -3,11 +3,13 @@ extraction, counting and chunking into valid JSON arrays bounded in bytes or ite
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkmill.operators.chunking import chunk_elements, utf8_len
-from chunkmill.session import materialize, run_dir
+from chunkmill.session import attempt_dir, materialize, publish
 from chunkmill.sources.json_docs import classify, elements
 from chunkmill.sources.tables import load
 
@@ -18,10 +20,14 @@ def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(load(spark, data_dir, "json_arrays").select("path", "body"))
 
 
-def validate_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_json_arrays(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Each document's status (``array``, ``empty_text``, ``malformed``, ``not_array``)
-    and, for arrays, its top-level element count."""
+    and, for arrays, its top-level element count. Documents that aren't arrays are set
+    aside under the run's ``quarantine`` folder with their status and raw text."""
     parsed = parsed_documents(spark, data_dir)
+    rejected = parsed.where("parsed.status <> 'array'").select("path", F.col("parsed.status").alias("status"))
+    load(spark, data_dir, "json_arrays").select("path", "body").join(rejected, "path").write.parquet(
+        os.path.join(attempt_dir(spark, "json_validation", run_id), "quarantine"))
     return parsed.select("path", F.col("parsed.status").alias("status"),
                          F.size("parsed.items").cast("long").alias("items")).withColumn(
         "items", F.when(F.col("status") == "array", F.col("items")))
@@ -80,9 +86,10 @@ def json_chunk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_json_chunk_files(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Write each 16 KB array chunk as ``<run>/<path>/p_NNNNN.json`` (no trailing newline)."""
-    root = run_dir(spark, "json_chunks", run_id)
+    """Write each 16 KB array chunk as ``<attempt>/<path>/p_NNNNN.json`` (no trailing newline)."""
+    root = attempt_dir(spark, "json_chunks", run_id)
     out = materialize(_chunks(spark, data_dir, 16384, write_root=root))
+    publish(root)
     return out.select("path", "chunk_id",
                       F.format_string("p_%05d.json", F.col("chunk_id")).alias("file_name"),
                       "n_items", "n_bytes", "content_md5")

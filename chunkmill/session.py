@@ -69,6 +69,23 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return path
 
 
+def attempt_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+    """A new folder for the files of one attempt at a run.
+
+    A rerun with the same ``run_id`` writes a folder of its own, so no file of an earlier
+    attempt mixes with it; :func:`publish` then names the attempt that counts.
+    """
+    return os.path.join(run_dir(spark, job, run_id), f"attempt-{uuid.uuid4().hex}")
+
+
+def publish(attempt: str) -> None:
+    """Make ``attempt`` the current one of its run: ``_current`` beside it holds its name."""
+    from chunkmill.operators.writers import filesystem, write_atomic
+
+    fs, path = filesystem(attempt)
+    write_atomic(fs, os.path.join(os.path.dirname(path), "_current"), os.path.basename(path).encode())
+
+
 _SHIPPED: set[str] = set()
 
 

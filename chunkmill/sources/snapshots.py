@@ -34,8 +34,9 @@ SNAPSHOT_SCHEMA = (
 
 
 def readable(body) -> "F.Column":
-    """True when the body is one JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the body is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_snapshots(raw: DataFrame) -> DataFrame:

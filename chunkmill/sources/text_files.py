@@ -1,67 +1,98 @@
 """Raw text files read back as ordered line records, and folder listings.
 
-Lines come from Spark's line reader (LF, CR and CRLF end a line; an unterminated last
-line counts). A text scan has no row index, so order is rebuilt from each split's
-start offset and the row id inside the split, and per-file positions are a two-level
-prefix sum over splits. The reader drops a leading byte order mark; it is restored by a
-three-byte read of each file's head on the executors.
+Files are listed first, hidden and empty ones included, and then read in byte ranges, so a
+file of any size is spread over tasks. A line belongs to the range that it starts in; LF,
+CR and CRLF end a line, and an unterminated last line counts. Positions in a file are a
+two-level prefix sum over its ranges.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkmill.operators.writers import filesystem
-from chunkmill.session import ship_package
-
-BOM = "﻿"
-
-
-def _relative(root: str):
-    base = root.rstrip("/")
-    path = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
-    return F.substring(path, len(base) + 2, 1 << 30)
-
-
-def _starts_with_bom(root: str):
-    def run(batches):
-        fs, base = filesystem(root)
-        for pdf in batches:
-            flags = []
-            for rel in pdf["path"]:
-                with fs.open_input_file(posixpath.join(base, rel)) as f:
-                    flags.append(f.read(3) == b"\xef\xbb\xbf")
-            yield pd.DataFrame({"path": pdf["path"], "bom": flags})
-    return run
-
-
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+from chunkmill.session import materialize, ship_package
+
+RANGE_BYTES = 32 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
+BATCH_LINES = 20_000
+_LINE_END = re.compile(rb"\r\n|\r|\n")
+
+
+def _file_ranges(spark: SparkSession, root: str, size: int) -> DataFrame:
+    """``path, start`` of every ``size`` bytes of every file under ``root`` (one for an empty file)."""
+    files = list_tree(spark, root).where(~F.col("is_dir"))
+    last = F.greatest(F.col("size") - 1, F.lit(0))
+    ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(size).cast("long"))).alias("start"))
+    return ranges.repartition("path", "start")
+
+
+def lines_from(file, start: int, end: int) -> list[bytes]:
+    """The lines of a file that start at ``start`` or later and before ``end``, without endings."""
+    size = file.size()
+    end = min(end, size)
+    if start >= end:
+        return []
+    low = max(start - 1, 0)
+    file.seek(low)
+    data = file.read(end - low)
+    # The last line may go on after the range, and a CR there may belong to a CRLF.
+    at = end
+    while at < size and not data.endswith(b"\n"):
+        more = file.read(BLOCK_BYTES)
+        if not more:
+            break
+        if data.endswith(b"\r"):
+            data += b"\n" if more.startswith(b"\n") else b""
+            break
+        stop = _LINE_END.search(more)
+        if stop and (stop.end() < len(more) or more.endswith(b"\n")):
+            data += more[:stop.end()]
+            break
+        data, at = data + more, at + len(more)
+    if start:
+        first = _LINE_END.search(data)
+        if first is None or low + first.end() >= end:
+            return []
+        data = data[first.end():]
+    return data.splitlines()
+
+
+def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All files under ``root`` as ``path`` (relative), ``seq`` (0-based, dense per file)
-    and ``value`` (the line without its ending). Fails on bytes that are not UTF-8."""
+    and ``value`` (the line without its ending; a byte order mark stays). Fails on bytes
+    that are not UTF-8."""
     ship_package(spark)
-    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
-           .select(_relative(root).alias("path"), F.col("_metadata.file_block_start").alias("split"),
-                   F.monotonically_increasing_id().alias("rid"), "value"))
-    checked = raw.withColumn("value", F.when(
-        F.is_valid_utf8("value"), F.col("value")).otherwise(
-        F.raise_error(F.concat(F.lit("invalid UTF-8 in "), F.col("path")))))
-    per_split = checked.groupBy("path", "split").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select("path", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n0"))
-    inside = Window.partitionBy("path", "split").orderBy("rid")
-    lines = checked.join(offsets, ["path", "split"]).select(
-        "path", (F.col("n0") + F.row_number().over(inside) - 1).cast("long").alias("seq"), "value")
-    heads = lines.where(F.col("seq") == 0).select("path").mapInPandas(
-        _starts_with_bom(root), T.StructType([T.StructField("path", T.StringType()),
-                                              T.StructField("bom", T.BooleanType())]))
-    lines = lines.join(heads, "path", "left")
-    value = F.when((F.col("seq") == 0) & F.col("bom"), F.concat(F.lit(BOM), "value")).otherwise(F.col("value"))
-    return lines.select("path", "seq", value.alias("value"))
+
+    def read(batches):
+        fs, base = filesystem(root)
+        for batch in batches:
+            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
+                with fs.open_input_file(posixpath.join(base, path)) as file:
+                    lines = lines_from(file, start, start + range_bytes)
+                for first in range(0, len(lines), BATCH_LINES):
+                    part = lines[first:first + BATCH_LINES]
+                    try:
+                        values = pa.array([line.decode("utf-8") for line in part], pa.string())
+                    except UnicodeDecodeError as error:
+                        raise ValueError(f"invalid UTF-8 in {path}") from error
+                    yield pa.RecordBatch.from_pydict({
+                        "path": pa.array([path] * len(part)), "start": pa.array([start] * len(part), pa.int64()),
+                        "at": pa.array(range(first, first + len(part)), pa.int64()), "value": values})
+
+    lines = _file_ranges(spark, root, range_bytes).mapInArrow(read, "path string, start long, at long, value string")
+    per_range = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select("path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(offsets, ["path", "start"]).select(
+        "path", (F.col("before") + F.col("at")).cast("long").alias("seq"), "value")
 
 
 LISTING_SCHEMA = T.StructType([
@@ -71,7 +102,7 @@ LISTING_SCHEMA = T.StructType([
 ])
 
 
-def _lister(root: str, recursive: bool):
+def _lister(root: str):
     from pyarrow.fs import FileSelector, FileType
 
     def run(batches):
@@ -79,14 +110,12 @@ def _lister(root: str, recursive: bool):
         base = base.rstrip("/")
         for pdf in batches:
             rows = []
-            for top in pdf["top"]:
-                selector = FileSelector(posixpath.join(base, top) if top else base,
-                                        recursive=recursive)
-                for info in fs.get_file_info(selector):
+            for folder in pdf["folder"]:
+                for info in fs.get_file_info(FileSelector(posixpath.join(base, folder) if folder else base)):
                     rel = info.path[len(base) + 1:]
-                    folder, name = posixpath.split(rel)
+                    parent, name = posixpath.split(rel)
                     is_dir = info.type == FileType.Directory
-                    rows.append((folder, name, rel, is_dir, 0 if is_dir else int(info.size)))
+                    rows.append((parent, name, rel, is_dir, 0 if is_dir else int(info.size)))
             yield pd.DataFrame(rows, columns=[f.name for f in LISTING_SCHEMA.fields])
     return run
 
@@ -94,22 +123,21 @@ def _lister(root: str, recursive: bool):
 def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """Every file and folder below ``root`` (hidden and empty files included).
 
-    The driver lists only the top level; each top-level folder is then listed by an
-    executor, so a large tree is listed in parallel.
+    Folders are listed level by level, those of one level in parallel, so a tree with a
+    single top folder is spread over tasks as well.
     """
     ship_package(spark)
-    fs, base = filesystem(root)
-    from pyarrow.fs import FileSelector, FileType
-    top = fs.get_file_info(FileSelector(base, recursive=False))
-    base = base.rstrip("/")
-    entries = [(posixpath.dirname(i.path[len(base) + 1:]), posixpath.basename(i.path), i.path[len(base) + 1:],
-                i.type == FileType.Directory, 0 if i.type == FileType.Directory else int(i.size)) for i in top]
-    top_rows = spark.createDataFrame(entries, LISTING_SCHEMA)
-    folders = [(e[2],) for e in entries if e[3]]
-    if not recursive or not folders:
-        return top_rows
-    tops = spark.createDataFrame(folders, "top string").repartition(len(folders))
-    return top_rows.unionByName(tops.mapInPandas(_lister(root, True), LISTING_SCHEMA))
+    folders = spark.createDataFrame([("",)], "folder string")
+    levels = []
+    while True:
+        levels.append(materialize(folders.mapInPandas(_lister(root), LISTING_SCHEMA)))
+        folders = levels[-1].where("is_dir").select(F.col("path").alias("folder")).repartition("folder")
+        if not recursive or levels[-1].where("is_dir").isEmpty():
+            break
+    listing = levels[0]
+    for level in levels[1:]:
+        listing = listing.unionByName(level)
+    return listing
 
 
 def _case_fold_key(name: str) -> bytes:
@@ -121,8 +149,7 @@ def _case_fold_key(name: str) -> bytes:
         if not 0xD800 <= unit <= 0xDFFF:
             ch = chr(unit)
             up = ch.upper() if len(ch.upper()) == 1 else ch
-            low = up.lower() if len(up.lower()) == 1 else up
-            unit = ord(low)
+            unit = ord(up.lower()[0])
         out += unit.to_bytes(2, "big")
     return bytes(out)
 
@@ -153,17 +180,26 @@ def file_inventory(spark: SparkSession, root: str, recursive: bool = True, files
     return entries.withColumn("position", F.row_number().over(rank).cast("long"))
 
 
-def count_raw_lines(spark: SparkSession, root: str) -> DataFrame:
+def count_raw_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Raw bytes and LF bytes of every file under ``root`` (``path, bytes, lines``).
 
-    Reads each file as one binary value (Spark's ``binaryFile`` source, files up to
-    2 GiB); the count is bytewise, so an unterminated last line and CR endings add none.
+    Files of any size are counted in ranges, a block at a time; the count is bytewise, so
+    an unterminated last line and CR endings add none.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    size = F.octet_length("content")
-    without_lf = F.octet_length(F.replace(F.col("content").cast("string"), F.lit("\n"), F.lit("")))
-    base = root.rstrip("/")
-    rel = F.substring(F.regexp_replace("path", "^file:(//)?", ""), len(base) + 2, 1 << 30)
-    return files.select(rel.alias("path"), size.cast("long").alias("bytes"),
-                        (size - without_lf).cast("long").alias("lines"))
+
+    def count(batches):
+        fs, base = filesystem(root)
+        for pdf in batches:
+            rows = []
+            for path, start in zip(pdf["path"], pdf["start"]):
+                with fs.open_input_file(posixpath.join(base, path)) as file:
+                    file.seek(start)
+                    left, size, feeds = range_bytes, 0, 0
+                    while left and (block := file.read(min(left, BLOCK_BYTES))):
+                        left, size, feeds = left - len(block), size + len(block), feeds + block.count(b"\n")
+                rows.append((path, size, feeds))
+            yield pd.DataFrame(rows, columns=["path", "bytes", "lines"])
+
+    counted = _file_ranges(spark, root, range_bytes).mapInPandas(count, "path string, bytes long, lines long")
+    return counted.groupBy("path").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))

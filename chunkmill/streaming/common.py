@@ -13,14 +13,14 @@ from chunkmill.session import run_dir, ship_package
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``data_dir`` as they land:
-    ``<name>.parquet`` and later parts named ``<name>_part*.parquet``."""
+    ``<name>.parquet``, a file or a folder of part files, and later parts named
+    ``<name>_part*.parquet``."""
     ship_package(spark)
     schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    pattern = f"{{{name}.parquet,{name}_part*.parquet}}"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{{{name}.parquet,{name}_part*.parquet}}"))
 
 
 def stream_dirs(spark: SparkSession, job: str, run_id: str | None = None) -> tuple[str, str]:

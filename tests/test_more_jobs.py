@@ -84,6 +84,7 @@ def test_written_chunk_files(spark, sf001, tmp_path):
     spark_dir = spark.sparkContext.getCheckpointDir().removeprefix("file:")
     manifest = csv_chunks.write_csv_chunk_files(spark, sf001, run_id="files-test").collect()
     root = os.path.join(spark_dir, "runs", "csv_chunks", "files-test")
+    root = os.path.join(root, open(os.path.join(root, "_current")).read())
     for row in manifest:
         data = open(os.path.join(root, row.path, row.file_name), "rb").read()
         assert len(data) == row.n_bytes and hashlib.md5(data).hexdigest() == row.content_md5
@@ -93,6 +94,7 @@ def test_written_chunk_files(spark, sf001, tmp_path):
     assert len(written) == len(manifest)
     jmanifest = json_chunks.write_json_chunk_files(spark, sf001, run_id="files-test").collect()
     jroot = os.path.join(spark_dir, "runs", "json_chunks", "files-test")
+    jroot = os.path.join(jroot, open(os.path.join(jroot, "_current")).read())
     for row in jmanifest:
         data = open(os.path.join(jroot, row.path, row.file_name), "rb").read()
         assert isinstance(json.loads(data), list) and not data.endswith(b"\n")
