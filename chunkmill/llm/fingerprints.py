@@ -148,25 +148,36 @@ def _in_descending_order(docs: DataFrame, id_col: str, text_col: str) -> DataFra
     driver sees one id per partition; their number is bounded.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    count = rows.count()
-    parts = max(1, min(MOST_PARTITIONS, count // ROWS_PER_PARTITION))
+    parts = max(1, min(MOST_PARTITIONS, rows.count() // ROWS_PER_PARTITION))
     cuts = rows.stat.approxQuantile("id", [i / parts for i in range(1, parts)], 0.25 / parts) if parts > 1 else []
-    cuts = sorted(set(map(int, cuts)))
-    lower = F.array(*[F.lit(c) for c in cuts]) if cuts else None
-    part = F.lit(0) if lower is None else F.coalesce(
-        F.size(F.filter(lower, lambda c: c > F.col("id"))), F.lit(len(cuts)))
-    heads = (rows.select("id", part.alias("part")).groupBy("part").agg(F.max("id").alias("id"), F.count("id").alias("n"))
-             .orderBy("part").collect())
-    before = {row["part"]: heads[i - 1]["part"] for i, row in enumerate(heads)}
-    copies = F.lit(None).cast("int")
-    for row in heads:
-        first = F.col("id").eqNullSafe(F.lit(row["id"])) & (part == row["part"])
-        copies = F.when(first, F.lit(before[row["part"]])).otherwise(copies)
-    placed = rows.select("id", "text", F.explode(F.filter(F.array(
-        F.struct(part.cast("int").alias("part"), F.lit(False).alias("extra")),
-        F.struct(copies.alias("part"), F.lit(True).alias("extra"))), lambda p: p["part"].isNotNull())).alias("_p"))
+    limits = np.unique(np.array(cuts, dtype=np.int64))
+
+    def places(ids: pa.Array) -> np.ndarray:
+        """Partitions by falling id; null ids are in the last."""
+        below = len(limits) - np.searchsorted(limits, ids.fill_null(0).to_numpy(), side="right")
+        return np.where(ids.is_null().to_numpy(zero_copy_only=False), len(limits), below)
+
+    @F.arrow_udf("int")
+    def part_of(ids: pa.Array) -> pa.Array:
+        return pa.array(places(ids), pa.int32())
+
+    first = {row["part"]: row["id"] for row in
+             rows.select("id", part_of("id").alias("part")).groupBy("part").agg(F.max("id").alias("id")).collect()}
+    used = sorted(first)
+    before = dict(zip(used, used[-1:] + used[:-1]))
+
+    @F.arrow_udf("int")
+    def copied_to(ids: pa.Array) -> pa.Array:
+        """The partition before, for the first id of each partition; else null."""
+        return pa.array([before[part] if first[part] == id else None
+                         for part, id in zip(places(ids).tolist(), ids.to_pylist())], pa.int32())
+
+    placed = rows.select("id", "text", part_of("id").alias("_own"), copied_to("id").alias("_copy")).select(
+        "id", "text", F.explode(F.filter(F.array(
+            F.struct(F.col("_own").alias("part"), F.lit(False).alias("extra")),
+            F.struct(F.col("_copy").alias("part"), F.lit(True).alias("extra"))), lambda p: p["part"].isNotNull())).alias("_p"))
     return (placed.select("id", "text", F.col("_p.extra").alias("_extra"), F.col("_p.part").alias("_part"))
-            .repartitionById(len(cuts) + 1, F.col("_part"))
+            .repartitionById(len(limits) + 1, F.col("_part"))
             .sortWithinPartitions("_extra", F.desc_nulls_last("id"), "text").drop("_part"))
 
 

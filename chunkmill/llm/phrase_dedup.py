@@ -78,7 +78,7 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
     """
     added = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
     kept = [c for c in dict.fromkeys(keep) if c not in [f.name for f in added]]
-    rows, buckets = bucketed(docs.select(F.struct(*kept).alias("row"), F.col(id_col).alias("_id"),
+    rows, shards = bucketed(docs.select(F.struct(*kept).alias("row"), F.col(id_col).alias("_id"),
                                          F.col(text_col).alias("text")), "_id", "text")
     rows = rows.drop("_id")
 
@@ -100,7 +100,7 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
             begins = begins[near[begins + width]]
             out.append(span_hashes(words, begins, begins + width))
         return questions(table["bucket"][0].as_py() if len(table) else 0,
-                         np.concatenate(out) if out else np.empty(0, np.uint64), buckets)
+                         np.concatenate(out) if out else np.empty(0, np.uint64), shards)
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
         repeated, n_words, n_removed, texts = answers(known), [], [], []
@@ -124,7 +124,7 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
                          "n_removed": np.concatenate(n_removed or none),
                          "kept_text": pa.array(texts, pa.binary()).cast(pa.string())})
 
-    phrases = recurring(ask_while_reading(rows, "text", buckets, phrase_hashes))
+    phrases = recurring(ask_while_reading(rows, "text", shards, phrase_hashes))
     repeated = recurring(rows.groupBy("bucket").cogroup(phrases.groupBy("bucket")).applyInArrow(passages, QUESTION))
     schema = StructType([StructField("row", rows.schema["row"].dataType), *added])
     return (rows.groupBy("bucket").cogroup(repeated.groupBy("bucket")).applyInArrow(remove, schema)

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 12_000_000
-SHARD_BUCKETS = 1
+SHARD_BUCKETS = 4
 POSITION_BITS = np.uint64(27)
 
 
 def bucketed(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``docs`` with a column ``bucket`` (by a hash of the id), and the number of buckets."""
+    """``docs`` with a column ``bucket`` (by a hash of the id), and how many shards of
+    hashes to use with them: fewer than buckets, since hashes take less room than texts."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    return docs.withColumn("bucket", F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")), buckets
+    return docs.withColumn("bucket", F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")), -(-buckets // SHARD_BUCKETS)
 
 
 def asked(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:

@@ -136,7 +136,7 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
     added = [StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
              StructField("n_spans", LongType()), StructField("kept_bytes", BinaryType())]
     kept = [c for c in dict.fromkeys(keep) if c not in [f.name for f in added]]
-    rows, buckets = bucketed(docs.select(F.struct(*kept).alias("row"), F.col(id_col).alias("_id"),
+    rows, shards = bucketed(docs.select(F.struct(*kept).alias("row"), F.col(id_col).alias("_id"),
                                          F.col(text_col).alias("text")), "_id", "text")
     rows = rows.drop("_id")
 
@@ -211,7 +211,7 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
                          "n_removed": np.concatenate(removed or none), "n_spans": np.concatenate(spans or none),
                          "kept_bytes": pa.array(texts, pa.binary())})
 
-    confirmed = recurring(ask_while_reading(rows, "text", buckets, anchor_hashes))
+    confirmed = recurring(ask_while_reading(rows, "text", shards, anchor_hashes))
     suffixes = rows.groupBy("bucket").cogroup(confirmed.groupBy("bucket")).applyInArrow(tuples, TUPLE)
     judged = (suffixes.repartition("anchor").sortWithinPartitions("anchor", "following", "preceding")
               .mapInArrow(sort_out, "bucket int, name long, bits binary"))
