@@ -83,6 +83,9 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         last = min(last, len(column))
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    del column, data
+    # Workers are reused for other steps, so memory that Arrow holds in reserve is given back.
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 12_000_000
-SHARD_BUCKETS = 4
+BUCKET_BYTES = 8_000_000
+SHARD_BUCKETS = 6
 POSITION_BITS = np.uint64(27)
 
 

@@ -20,7 +20,7 @@ _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 _PLAIN = re.compile("[!-~¡-įĲ-ɏ]+")
 #: Separator controls: white space to ``str.split`` but symbols to the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_GENERATION = 250_000
+_GENERATION = 100_000
 
 
 class Recent(dict):
