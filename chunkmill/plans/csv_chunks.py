@@ -16,6 +16,7 @@ from chunkmill.operators.packing import count_chunks
 from chunkmill.operators.ordering import number_rows
 from chunkmill.session import attempt_dir, materialize, publish, ship_package
 from chunkmill.sources.tables import load
+from chunkmill.sources.text_files import count_raw_lines, read_lines
 
 CHUNK_COLUMNS = ["path", "chunk_id", "first_line_no", "last_line_no", "n_items", "n_bytes",
                  "content_md5"]
@@ -153,6 +154,21 @@ def write_csv_chunk_files(spark: SparkSession, data_dir: str, run_id: str | None
         "n_items", "n_bytes", "content_md5")
 
 
+def chunk_csv_folder(spark: SparkSession, root: str, limit: int = 1024 * 1024, run_id: str | None = None) -> DataFrame:
+    """Cut every CSV file below ``root`` into chunks of up to ``limit`` bytes, header in each.
+
+    Chunks are written as ``<attempt>/<path>/p_NNNNN.csv``, and the raw bytes and line feeds
+    of every file, those without chunks included, under ``<attempt>/_files``.
+    """
+    target = attempt_dir(spark, "csv_folder", run_id)
+    count_raw_lines(spark, root).write.parquet(f"{target}/_files")
+    lines = read_lines(spark, root).where(is_csv_path("path")).select(
+        F.col("path").alias("source"), F.col("seq").alias("line_no"), F.col("value").alias("text"))
+    chunks = materialize(chunk_lines(lines, limit, write_root=target))
+    publish(target)
+    return chunks.select(F.col("source").alias("path"), "chunk_id", "n_items", "n_bytes", "content_md5")
+
+
 def _min_limit_in_task(max_chunks: int):
     import numpy as np
     import pyarrow as pa

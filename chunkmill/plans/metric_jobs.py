@@ -59,6 +59,14 @@ def memory_area_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return snaps.select("host", "collected_at", F.inline(F.concat(totals, pools)))
 
 
+def jvm_system_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot the machine, class loading and runtime sections that the other metric
+    jobs leave out."""
+    return snapshots(spark, data_dir).select(
+        "host", "collected_at", F.col("s.os").alias("os"), F.col("s.classLoading").alias("class_loading"),
+        F.col("s.runtime").alias("runtime"))
+
+
 def gc_collector_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per garbage collector per snapshot with cumulative count, time and pools."""
     return (snapshots(spark, data_dir)
