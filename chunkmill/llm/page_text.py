@@ -34,6 +34,8 @@ _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 #: Elements that hold blocks; they form the paths.
 _CONTAINERS = frozenset("html body main article section div nav aside header footer form ul ol dl table figure "
                         "blockquote details dialog menu fieldset center".split())
+#: Containers that only lay out a page; the search for the article goes down into these alone.
+_FRAMES = frozenset("html body main article section div center".split())
 #: Elements that start a new block of text but aren't part of a path.
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr address figcaption caption summary legend "
                     "thead tbody tfoot head".split())
@@ -43,40 +45,45 @@ _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts sponsor sponsored promo promotion banner nav navigation navbar menu "
     "breadcrumb breadcrumbs sidebar aside footer masthead cookie cookies consent gdpr notice notices alert popup "
     "modal overlay newsletter subscribe signup login search comment comments disqus respond reply replies "
-    "share sharing social related recommended widget pagination pager toolbar complementary contentinfo".split())
+    "share sharing social related recommended widget pagination pager toolbar complementary contentinfo "
+    "logo branding copyright".split())
+#: A class with one of these words tells how a page is laid out ("has-sidebar"), not what an element holds.
+_LAYOUT_WORDS = frozenset("has no with without open closed".split())
 
 
 def _path_part(tag: str, attributes: str) -> tuple[str, bool]:
     """The tag with its generalised classes, and whether it marks something beside the article."""
     names: list[str] = []
-    words: set[str] = set()
+    beside = tag in _ASIDE_TAGS
     for match in _CLASS.finditer(attributes):
-        value = (match[1] or match[2] or match[3] or "").lower()
-        words.update(re.split(r"[\s_-]+", value))
+        values = (match[1] or match[2] or match[3] or "").lower().split()
+        for value in values:
+            words = set(re.split(r"[_-]+", value))
+            beside |= tag not in ("html", "body", "main") and words.isdisjoint(_LAYOUT_WORDS) and not words.isdisjoint(_ASIDE_WORDS)
         if match[0][:5].lower() == "class":
-            names += value.split()
+            names += values
     classes = "".join("." + re.sub(r"\d+", "#", name) for name in sorted(names)[:3])
-    return tag + classes, tag in _ASIDE_TAGS or not words.isdisjoint(_ASIDE_WORDS)
+    return tag + classes, beside
 
 
-def page_blocks(page: str) -> list[tuple[str, str, int]]:
+def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     """The page's text blocks outside menus, adverts and the like, in page order.
 
-    Each is (container path, text, characters of it in links). Character references are
+    Each is (container path, text, characters of it in links, whether it's a headline). Character references are
     decoded and white space runs become one space. Broken or cut-off markup is read as far
     as it goes.
     """
-    blocks: list[tuple[str, str, int]] = []
+    blocks: list[tuple[str, str, int, bool]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path down to it, beside the article
     buffer: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, headline, at = 0, False, False, 0
 
     def close_block() -> None:
         nonlocal linked
         if buffer:
             text = " ".join(html.unescape("".join(buffer)).split())
             if text and not (stack and stack[-1][2]):
-                blocks.append((stack[-1][1] if stack else "", text, min(linked, len(text))))
+                blocks.append((stack[-1][1] if stack else "", text, min(linked, len(text)), headline))
             buffer.clear()
         linked = 0
 
@@ -93,6 +100,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
             buffer.append(" ")
         elif tag in _CONTAINERS:
             close_block()
+            headline = False
             if not closing:
                 part, beside = _path_part(tag, token[4])
                 parent, outer = (stack[-1][1], stack[-1][2]) if stack else ("", False)
@@ -103,37 +111,46 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
                     pass
         elif tag in _BLOCKS:
             close_block()
+            headline = tag == "h1" and not closing
     buffer.append(page[at:])
     close_block()
     return blocks
 
 
-def main_container(blocks: list[tuple[str, str, int]]) -> str:
-    """Path of the container that holds the article: from the outermost one, go down while
-    one child holds most of the text that isn't links."""
+def main_container(blocks: list[tuple[str, str, int, bool]]) -> str:
+    """Path of the container that holds the article.
+
+    From the outermost one, go down while one child holds most of the text that isn't links,
+    but never below an ``article`` element, into a list or table, or away from the headline.
+    """
     scores: dict[str, int] = defaultdict(int)
+    headlines: dict[str, int] = defaultdict(int)
     children: dict[str, set[str]] = defaultdict(set)
-    for path, text, linked in blocks:
+    for path, text, linked, headline in blocks:
         parts, parent = path.split(">")[1:], ""
         scores[parent] += len(text) - linked
+        headlines[parent] += headline
         for part in parts:
             child = f"{parent}>{part}"
             children[parent].add(child)
             scores[child] += len(text) - linked
+            headlines[child] += headline
             parent = child
-    best = ""
-    while children[best]:
+    best, tag = "", ""
+    while children[best] and tag != "article":
         largest = max(sorted(children[best]), key=scores.__getitem__)
-        if scores[largest] < MAIN_SHARE * scores[best] or not scores[largest]:
+        tag = largest.rpartition(">")[2].partition(".")[0]
+        if (tag not in _FRAMES or scores[largest] < MAIN_SHARE * scores[best] or not scores[largest]
+                or headlines[best] and not headlines[largest]):
             break
         best = largest
     return best
 
 
-def text_under(blocks: list[tuple[str, str, int]], paths: list[str]) -> str:
+def text_under(blocks: list[tuple[str, str, int, bool]], paths: list[str]) -> str:
     """Blocks under the first of ``paths`` that the page has, or under its own main container."""
     for path in [*paths, main_container(blocks)]:
-        inside = [text for own, text, _ in blocks if own == path or own.startswith(path + ">")]
+        inside = [text for own, text, _, _ in blocks if own == path or own.startswith(path + ">")]
         if inside:
             return "\n".join(inside)
     return ""

@@ -149,6 +149,21 @@ def test_page_text(spark):
     assert got == {i: "A & B\none two three\nfour é" for i in range(5)} | {10: "", 11: "", 12: "plain text", 13: "cut"}
 
 
+@pytest.mark.parametrize("body,expected", [
+    ("<article><p>Few words.</p><ul><li>a long list item of many words</li><li>another long item of the list</li></ul></article>",
+     "Few words.\na long list item of many words\nanother long item of the list"),
+    ("<div class=page><h1>Title</h1><div class=text><p>A body of text that is far longer than its title</p></div></div>",
+     "Title\nA body of text that is far longer than its title"),
+    ("<div class='content has-sidebar'><p>Main words here.</p><div class=sidebar>Beside</div></div>", "Main words here."),
+    ("<div id=site-logo><h1>Site</h1></div><article><header><h1>Title</h1></header><section class=lead>Lead.</section>"
+     "<section class=rest>The rest of the article, which is much longer than the lead.</section></article>",
+     "Title\nLead.\nThe rest of the article, which is much longer than the lead."),
+])
+def test_articles_stay_whole_in_other_layouts(body, expected):
+    blocks = page_text.page_blocks(f"<html><body class='comments-open no-sidebar'><nav>Menu</nav>{body}</body></html>")
+    assert page_text.text_under(blocks, []) == expected
+
+
 def test_fixity_audit_finds_each_difference(spark, monkeypatch):
     monkeypatch.setattr(fixity, "LEAF_BYTES", 64)
     rows = [(f"f{i % 3}", 10 * i, bytes([i % 251]) * 10) for i in range(3000)] + [("null", 0, None)]
