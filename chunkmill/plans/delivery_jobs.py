@@ -4,7 +4,8 @@ once per whole chunk.
 The user function runs inside the task that builds each chunk, with the chunk's bytes
 and its key ``(source, chunk_id)``. Tasks may be retried, so delivery is idempotent by
 key: a chunk lands at a key-named location through a temporary name and a rename, and
-an existing key is never written again. Receipts go to a table keyed by the same pair.
+its receipt is stored beside it at once, so a restart delivers only what has none. Receipts
+also go to a table keyed by the same pair.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from chunkmill.sources.json_docs import elements
 
 class FolderImport:
     """A bulk-import target that stores each delivered chunk as one file named by its
-    idempotency key; delivering a key that is already present does nothing."""
+    idempotency key, then its receipt (bytes and MD5) beside it; a key with a receipt is
+    never delivered again."""
 
     def __init__(self, root: str):
         self.root = root
@@ -37,9 +39,11 @@ class FolderImport:
         fs, base = writers.filesystem(self.root)
         key = f"{urllib.parse.quote(source, safe='')}/{chunk_id:08d}"
         target = f"{base}/{key}"
-        if fs.get_file_info(target).type.name != "NotFound":
+        if fs.get_file_info(f"{target}.receipt").type.name != "NotFound":
             return "already delivered"
         writers.write_atomic(fs, target, data)
+        receipt = {"bytes": len(data), "md5": hashlib.md5(data).hexdigest()}
+        writers.write_atomic(fs, f"{target}.receipt", json.dumps(receipt).encode())
         return "delivered"
 
 

@@ -121,23 +121,22 @@ def parse_log_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     is_start = F.col("text").rlike(LOG_START)
     marked = lines.withColumn("_start", F.when(is_start, F.col("line_no")))
     owned = running_max(marked, ["path"], "line_no", "_start", "event_line")
-    owned = owned.where(F.col("event_line").isNotNull())
-    starts = owned.where(F.col("_start").isNotNull())
+    starts = F.col("_start").isNotNull()
+    events = (owned.where(F.col("event_line").isNotNull() & (starts | (F.col("text") != "")))
+              .groupBy("path", "event_line")
+              .agg(F.max(F.when(starts, F.col("text"))).alias("text"),
+                   F.array_sort(F.collect_list(F.when(~starts, F.struct("line_no", "text")))).alias("_more"))
+              .withColumnRenamed("event_line", "line_no"))
 
     def group(i: int):
         return F.regexp_extract("text", LOG_START, i)
 
-    events = starts.select(
+    return events.select(
         "path", "line_no", group(1).alias("level"),
         parse_utc_millis(group(2), "yyyy-MM-dd HH:mm:ss,SSS").alias("epoch_millis"),
         group(3).alias("thread"), group(4).alias("processor"), group(5).alias("event_id"),
-        group(6).alias("logger"), group(7).alias("message"))
-    cont = (owned.where(F.col("_start").isNull() & (F.col("text") != ""))
-            .groupBy("path", "event_line")
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts")))
-    cont = cont.select("path", F.col("event_line").alias("line_no"),
-                       F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("exception"))
-    return events.join(cont, ["path", "line_no"], "left")
+        group(6).alias("logger"), group(7).alias("message"),
+        F.when(F.size("_more") > 0, F.array_join(F.col("_more.text"), "\n")).alias("exception"))
 
 
 # Reference SQL (DuckDB, tables registered as views) stating what the jobs above return.

@@ -111,23 +111,19 @@ def gc_activity_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-interval collections and pause time per host and collector from cumulative
     counters; a changed JVM start time or a falling counter marks a restart.
 
-    The previous snapshot of each host is found per day with a small carry table, so a
-    host with years of snapshots is never one window partition."""
+    The previous snapshot of each host, counters included, is found per day with a small carry
+    table, so a host with years of snapshots is never one window partition."""
+    counters = F.transform("s.gc", lambda g: F.struct(
+        g["name"].alias("name"), g["collectionCount"].alias("c"), g["collectionTime"].alias("t")))
     snaps = snapshots(spark, data_dir).select(
-        "host", "collected_at", F.col("s.runtime.startTime").alias("start"), F.col("s.gc").alias("gc"))
-    snaps = with_previous(snaps, ["host"], "collected_at", ["start"], span=DAY_MS)
+        "host", "collected_at", F.col("s.runtime.startTime").alias("start"), counters.alias("gc"))
+    snaps = with_previous(snaps, ["host"], "collected_at", ["start", "gc"], span=DAY_MS)
     current = snaps.where(F.col("prev_collected_at").isNotNull()).select(
-        "host", "collected_at", "prev_collected_at", "start", "prev_start",
-        F.explode("gc").alias("g"))
-    before = snaps.select("host", F.col("collected_at").alias("prev_collected_at"),
-                          F.explode("gc").alias("pg")).select(
-        "host", "prev_collected_at", F.col("pg.name").alias("collector"),
-        F.col("pg.collectionCount").alias("pc"), F.col("pg.collectionTime").alias("pt"))
-    joined = current.select(
-        "host", "collected_at", "prev_collected_at", "start", "prev_start",
-        F.col("g.name").alias("collector"), F.col("g.collectionCount").alias("c"),
-        F.col("g.collectionTime").alias("t")).join(
-        before, ["host", "prev_collected_at", "collector"], "left")
+        "host", "collected_at", "prev_collected_at", "start", "prev_start", "prev_gc", F.explode("gc").alias("g"))
+    before = F.get(F.filter("prev_gc", lambda p: p["name"] == F.col("g.name")), F.lit(0))
+    joined = current.withColumn("p", before).select(
+        "host", "collected_at", "prev_collected_at", "start", "prev_start", F.col("g.name").alias("collector"),
+        "g.c", "g.t", F.col("p.c").alias("pc"), F.col("p.t").alias("pt"))
     restarted = (~F.col("start").eqNullSafe(F.col("prev_start"))
                  | F.coalesce(F.col("c") < F.col("pc"), F.lit(False))
                  | F.coalesce(F.col("t") < F.col("pt"), F.lit(False)))
