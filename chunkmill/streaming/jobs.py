@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import posixpath
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,12 +25,15 @@ from chunkmill.functions.times import utc_millis_text
 from chunkmill.functions.width import to_fullwidth
 from chunkmill.operators.chunking import chunk_lines
 from chunkmill.operators.merge import merge_new_keys, read_table
+from chunkmill.operators.writers import filesystem
 from chunkmill.plans.kana_jobs import RECORD_COLUMNS, TEXT_COLUMNS, convert_columns
 from chunkmill.plans.metric_jobs import blocked_alerts
 from chunkmill.sources.snapshots import parse_snapshots, quarantine
+from chunkmill.sources.text_files import list_tree
 from chunkmill.session import ship_package
 from chunkmill.streaming.common import run_available, stream_dirs, table_stream
 
+MOST_CONTENT_BYTES = 1 << 30
 RECENT_FIELDS = ["seq", "epoch_millis", "level", "logger", "message"]
 RECENT_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("seq", T.LongType()),
@@ -202,22 +207,41 @@ def landing_arrivals(spark: SparkSession, root: str, output: str, checkpoint: st
     ``size``, ``username`` (first folder below ``inbound/`` when present), ``event``,
     ``uploaded_at`` (modification time) and ``content``.
 
-    A file-source stream fires once per new path; writers should rename files into
-    place so a half-written file is never picked up. Spark's ``binaryFile`` source skips
-    empty files and names starting with ``_`` or ``.``, so those raise no event.
+    Each run lists the folder, hidden and empty files included, adds paths never seen before
+    to a listing kept beside the checkpoint, and streams that listing, so every path fires
+    once. Writers should rename files into place; names that :func:`write_atomic` gives to
+    unfinished files are left out. A file too large for one value has null ``content``.
     Written with Spark's exactly-once file sink; returns the events written so far.
     """
-    ship_package(spark)
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = (spark.readStream.format("binaryFile").schema(schema)
-             .option("recursiveFileLookup", "true").load(root))
-    base = root.rstrip("/")
-    rel = F.substring(F.regexp_replace("path", "^file:(//)?", ""), len(base) + 2, 1 << 30)
-    events = files.select(
-        F.regexp_extract(rel, "([^/]*)$", 1).alias("filename"), rel.alias("path"),
-        F.octet_length("content").cast("long").alias("size"),
-        F.nullif(F.regexp_extract(rel, "^inbound/([^/]+)/", 1), F.lit("")).alias("username"),
-        F.lit("upload").alias("event"), F.col("modificationTime").alias("uploaded_at"), "content")
-    run_available(events.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    files = list_tree(spark, root).where(~F.col("is_dir") & ~F.col("name").rlike(r"^\..*\.[0-9a-f]{32}\.tmp$"))
+    listing = os.path.join(checkpoint, "listing")
+    fs, folder = filesystem(listing)
+    paths = files.select("path")
+    if fs.get_file_info(folder).type.name != "NotFound":
+        paths = paths.join(spark.read.schema("path string").parquet(listing), "path", "left_anti")
+    paths.write.mode("append").parquet(listing)
+
+    def read(batches):
+        fs, base = filesystem(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                full = posixpath.join(base, path)
+                info = fs.get_file_info(full)
+                content = None
+                if info.size <= MOST_CONTENT_BYTES:
+                    with fs.open_input_file(full) as file:
+                        content = file.read()
+                yield pa.RecordBatch.from_pydict({
+                    "path": [path], "size": pa.array([info.size], pa.int64()),
+                    "uploaded_at": pa.array([info.mtime], pa.timestamp("us", tz="UTC")),
+                    "content": pa.array([content], pa.binary())})
+
+    landed = spark.readStream.schema("path string").parquet(listing).mapInArrow(
+        read, "path string, size long, uploaded_at timestamp, content binary")
+    events = landed.select(
+        F.regexp_extract("path", "([^/]*)$", 1).alias("filename"), "path", "size",
+        F.nullif(F.regexp_extract("path", "^inbound/([^/]+)/", 1), F.lit("")).alias("username"),
+        F.lit("upload").alias("event"), "uploaded_at", "content")
+    run_available(events.writeStream.format("parquet").option("checkpointLocation", os.path.join(checkpoint, "stream"))
                   .trigger(availableNow=True).start(output))
     return spark.read.parquet(output)

@@ -73,7 +73,9 @@ def test_landing_arrivals(spark):
         f.write(b"h\n1\n")
     first = landing_arrivals(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
     assert [(r.path, r.username, r.size) for r in first] == [("inbound/alice/x.csv", "alice", 4)]
-    with open(os.path.join(root, "inbound", "alice", "y.csv"), "wb") as f:
-        f.write(b"h\n")
+    for name in ("y.csv", "_tmp a.csv", ".hidden", "." + "x.csv." + "0" * 32 + ".tmp"):
+        with open(os.path.join(root, "inbound", "alice", name), "wb") as f:
+            f.write(b"h\n" if name == "y.csv" else b"")
     again = landing_arrivals(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
-    assert sorted(r.path for r in again) == ["inbound/alice/x.csv", "inbound/alice/y.csv"]
+    assert sorted((r.filename, r.size, bytes(r.content)) for r in again) == [
+        (".hidden", 0, b""), ("_tmp a.csv", 0, b""), ("x.csv", 4, b"h\n1\n"), ("y.csv", 2, b"h\n")]
