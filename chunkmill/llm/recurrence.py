@@ -15,21 +15,28 @@ from pyspark.sql import functions as F
 
 BUCKET_BYTES = 8_000_000
 SHARD_BUCKETS = 6
+COUNT_STEP = 32
+COMMON_QUESTIONS = 256
 POSITION_BITS = np.uint64(27)
 
 
 def bucketed(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``docs`` with a column ``bucket`` (by a hash of the id), and how many shards of
-    hashes to use with them: fewer than buckets, since hashes take less room than texts."""
+    """``docs`` with a column ``bucket``, and how many shards of hashes to use with them:
+    fewer than buckets, since hashes take less room than texts. Buckets go by a hash of id and
+    text, so rows without an id spread too."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    return docs.withColumn("bucket", F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")), -(-buckets // SHARD_BUCKETS)
+    return docs.withColumn("bucket", F.pmod(F.xxhash64(id_col, text_col), F.lit(buckets)).cast("int")), -(-buckets // SHARD_BUCKETS)
 
 
 def asked(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes to ask about, sorted, each at most twice, and where each shard's begin."""
+    """Hashes to ask about, sorted, and where each shard's begin.
+
+    A hash that occurs again is asked about twice, and once more for every ``COUNT_STEP``
+    occurrences, so questions tell roughly how common it is.
+    """
     values, counts = np.unique(hashes, return_counts=True)
-    values = np.repeat(values, np.minimum(counts, 2))
+    values = np.repeat(values, np.minimum(counts, 2) + counts // COUNT_STEP)
     edges = (np.arange(1, shards, dtype=object) * (1 << 64) // shards).astype(np.uint64)
     return values, np.concatenate([[0], np.searchsorted(values, edges), [len(values)]]).astype(np.int64)
 
@@ -46,19 +53,24 @@ QUESTION = "shard int, bucket int, hashes binary"
 
 
 def recurring(asking: DataFrame) -> DataFrame:
-    """(bucket, hashes): of each bucket's hashes those that occur twice or more anywhere."""
+    """(bucket, hashes, common): of each bucket's hashes those that occur twice or more anywhere.
+
+    ``common`` holds those with ``COMMON_QUESTIONS`` questions or more; any other occurs fewer
+    than ``COMMON_QUESTIONS * COUNT_STEP`` times in the whole corpus.
+    """
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(bucket, np.frombuffer(hashes, dtype=np.uint64)) for batch in batches
                 for bucket, hashes in zip(batch.column("bucket").to_pylist(), batch.column("hashes").to_pylist())]
         values, counts = np.unique(np.concatenate([hashes for _, hashes in rows]), return_counts=True)
-        again = values[counts > 1]
+        again, common = values[counts > 1], values[counts >= COMMON_QUESTIONS]
         for bucket, hashes in rows:
             found = np.unique(hashes[member(hashes, again)])
             if len(found):
                 yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()),
-                                                  "hashes": pa.array([found.tobytes()], pa.binary())})
+                                                  "hashes": pa.array([found.tobytes()], pa.binary()),
+                                                  "common": pa.array([found[member(found, common)].tobytes()], pa.binary())})
 
-    return asking.groupBy("shard").applyInArrow(answer, "bucket int, hashes binary")
+    return asking.groupBy("shard").applyInArrow(answer, "bucket int, hashes binary, common binary")
 
 
 def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -68,9 +80,9 @@ def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def answers(table: pa.Table) -> np.ndarray:
+def answers(table: pa.Table, column: str = "hashes") -> np.ndarray:
     """All hashes answered for a bucket, sorted."""
-    parts = [np.frombuffer(one, dtype=np.uint64) for one in table["hashes"].to_pylist()]
+    parts = [np.frombuffer(one, dtype=np.uint64) for one in table[column].to_pylist()]
     return np.sort(np.concatenate(parts)) if parts else np.empty(0, dtype=np.uint64)
 
 

@@ -1,12 +1,16 @@
 """Remove long byte strings that occur more than once in a corpus, by induced suffix sorting.
 
-Every string of ``width`` bytes holds an anchor, a short sequence chosen by content alone.
-Only the suffixes that start at recurring anchors are sorted directly: Spark sorts them as
-tuples of anchor and following bytes, spilling to disk, so a shard can be far larger than
-memory. Sorted anchors are then read in order, and the order of the suffixes one byte
-further left is induced from the one before, again and again, carrying the common-prefix
+Every string of ``width`` bytes holds an anchor, a sequence of half its length chosen by
+content alone. Only the suffixes that start at recurring anchors are sorted directly: Spark
+sorts them as tuples of anchor and following bytes, spilling to disk, so a shard can be far
+larger than memory. Sorted anchors are then read in order, and the order of the suffixes one
+byte further left is induced from the one before, again and again, carrying the common-prefix
 length of neighbours along. A string is repeated exactly when a neighbour shares ``width``
 bytes with it.
+
+All tuples of one anchor are sorted in one task. Anchors too common for that, such as a notice
+that many documents carry, are resolved without one: the strings around them are counted by
+their hashes, which spread over all tasks.
 """
 
 from __future__ import annotations
@@ -15,17 +19,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from chunkmill.llm.kernels import byte_codes, mix, span_hashes, text_slices
-from chunkmill.llm.recurrence import (anchors, answers, ask_while_reading, bucketed, covered, member, recurring,
-                                      window_starts)
+from chunkmill.llm.recurrence import (anchors, answers, ask_while_reading, bucketed, covered, member, questions,
+                                      recurring, window_starts)
+from chunkmill.session import materialize
 
-ANCHOR_BYTES = 24
+MARK_BYTES = 24
 BATCH_TUPLES = 12_000
-TUPLE = "anchor long, following binary, preceding binary, nearest int, times int, bucket int, name long"
+TUPLE = pa.schema([("anchor", pa.int64()), ("following", pa.binary()), ("preceding", pa.binary()), ("nearest", pa.int32()),
+                   ("times", pa.int32()), ("bucket", pa.int32()), ("name", pa.int64())])
+TUPLE_OR_QUESTION = ("anchor long, following binary, preceding binary, nearest int, times int, bucket int, name long, "
+                     "shard int, hashes binary")
 
 
 class Runs:
@@ -33,6 +42,10 @@ class Runs:
 
     Run ``i`` is the strings that start from ``first[i]`` to ``last[i]``; ``at[i]`` is their
     anchor's place, ``anchor[i]`` its hash, and ``name[i]`` a hash of all that they cover.
+
+    The least hash of ``MARK_BYTES`` bytes marks a place in every string. The anchor starts there
+    or, if the mark is in the string's second half, half a string before it; either way the
+    string holds the whole anchor.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, width: int) -> None:
@@ -42,15 +55,21 @@ class Runs:
             self.anchor = self.name = np.empty(0, dtype=np.uint64)
             return
         codes = byte_codes(data)
-        places = np.arange(len(data) - ANCHOR_BYTES + 1)
-        grams = span_hashes(codes, places, places + ANCHOR_BYTES)
-        at = anchors(grams, width - ANCHOR_BYTES + 1, begins)
+        places = np.arange(len(data) - MARK_BYTES + 1)
+        marks = anchors(span_hashes(codes, places, places + MARK_BYTES), width - MARK_BYTES + 1, begins)
+        half = (width + 1) // 2
+        at = marks - (marks - begins) // half * half
         new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (begins[1:] != begins[:-1] + 1)]))
         self.first, self.last = begins[new], begins[np.append(new[1:], len(begins)) - 1]
         self.at = at[new]
-        self.anchor = grams[self.at]
+        self.anchor = span_hashes(codes, self.at, self.at + width - half + 1)
         self.name = mix(span_hashes(codes, self.first, self.last + width) + (self.at - self.first).astype(np.uint64))
 
+    def starts(self, chosen: np.ndarray) -> np.ndarray:
+        """Starts of all strings of the ``chosen`` runs."""
+        counts = self.last[chosen] - self.first[chosen] + 1
+        return np.arange(counts.sum()) + np.repeat(self.first[chosen] - (np.cumsum(counts) - counts), counts)
+
 
 def _common_prefixes(texts: list[bytes], width: int) -> np.ndarray:
     """Length of the common prefix of each text with the one before it."""
@@ -147,12 +166,17 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
             yield from np.split(runs.anchor[index], np.searchsorted(at, offsets[1:-1]))
 
     def tuples(table: pa.Table, known: pa.Table) -> pa.Table:
-        confirmed, out = answers(known), []
+        """Suffix tuples at recurring anchors; around common ones, questions about every string."""
+        confirmed, common, out, asked = answers(known), answers(known, "common"), [], []
         bucket = table["bucket"][0].as_py() if len(table) else 0
         seen: dict[int, int] = {}
         for _, _, data, offsets in text_slices(table["text"]):
             runs, flat = Runs(data, offsets, width), data.tobytes()
-            for i in np.flatnonzero(member(runs.anchor, confirmed)).tolist():
+            often = member(runs.anchor, common)
+            if often.any():
+                starts = runs.starts(np.flatnonzero(often))
+                asked.append(span_hashes(byte_codes(data), starts, starts + width))
+            for i in np.flatnonzero(member(runs.anchor, confirmed) & ~often).tolist():
                 name = int(runs.name[i].view(np.int64))
                 if name in seen:
                     out[seen[name]][4] = 2
@@ -161,9 +185,9 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
                 first, last, at = int(runs.first[i]), int(runs.last[i]), int(runs.at[i])
                 out.append([int(runs.anchor[i].view(np.int64)), flat[at:last + width], flat[first:at], at - last, 1,
                             bucket, name])
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64()]
-        names = [field.split()[0] for field in TUPLE.split(", ")]
-        return pa.table([pa.array([row[i] for row in out], kind) for i, kind in enumerate(types)], names=names)
+        found = pa.table([pa.array([row[i] for row in out], field.type) for i, field in enumerate(TUPLE)], schema=TUPLE)
+        asking = questions(bucket, np.concatenate(asked) if asked else np.empty(0, np.uint64), shards)
+        return pa.concat_tables([found, asking], promote_options="default")
 
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -182,6 +206,8 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
             yield _judge(pa.Table.from_batches(waiting), width)
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
+        often = answers(known.filter(pc.is_null(known["name"])), "bits")
+        known = known.filter(pc.is_valid(known["name"]))
         names = known["name"].to_numpy().view(np.uint64) if len(known) else np.empty(0, np.uint64)
         order = np.argsort(names)
         names, bits = names[order], known["bits"].combine_chunks().take(pa.array(order)).to_pylist() if len(known) else []
@@ -193,6 +219,9 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
             for i, found in zip(hits.tolist(), np.searchsorted(names, runs.name[hits]).tolist()):
                 depths = np.flatnonzero(np.unpackbits(np.frombuffer(bits[found], np.uint8), bitorder="little"))
                 begins.append(runs.at[i] - depths)
+            if len(often):
+                starts = window_starts(offsets, width)
+                begins.append(starts[member(span_hashes(byte_codes(data), starts, starts + width), often)])
             gone = covered(len(data), np.concatenate(begins), width)
             starts = gone.copy()
             starts[1:] &= ~gone[:-1]
@@ -212,9 +241,12 @@ def remove_repeated(docs: DataFrame, width: int = 400, id_col: str = "doc_id", t
                          "kept_bytes": pa.array(texts, pa.binary())})
 
     confirmed = recurring(ask_while_reading(rows, "text", shards, anchor_hashes))
-    suffixes = rows.groupBy("bucket").cogroup(confirmed.groupBy("bucket")).applyInArrow(tuples, TUPLE)
+    found = materialize(rows.groupBy("bucket").cogroup(confirmed.groupBy("bucket")).applyInArrow(tuples, TUPLE_OR_QUESTION))
+    suffixes = found.where("shard is null").select(*TUPLE.names)
     judged = (suffixes.repartition("anchor").sortWithinPartitions("anchor", "following", "preceding")
               .mapInArrow(sort_out, "bucket int, name long, bits binary"))
+    counted = recurring(found.where("shard is not null").select("shard", "bucket", "hashes"))
+    judged = judged.union(counted.select("bucket", F.lit(None).cast("long"), "hashes"))
     schema = StructType([StructField("row", rows.schema["row"].dataType), *added])
     return (rows.groupBy("bucket").cogroup(judged.groupBy("bucket")).applyInArrow(remove, schema)
             .select("row.*", "n_bytes", "n_removed", "n_spans", "kept_bytes"))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from chunkmill.llm import phrase_dedup, shingle_join, suffix_dedup
+from chunkmill.llm import phrase_dedup, recurrence, shingle_join, suffix_dedup
 from chunkmill.llm.components import connected
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -104,9 +104,10 @@ def test_repeated_words_match_brute_force(docs, rows, width):
     assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in got) == sorted(expected)
 
 
-@pytest.mark.parametrize("width", [40, 400])
-def test_repeated_bytes_match_brute_force(docs, rows, width, monkeypatch):
+@pytest.mark.parametrize("width, common", [(40, 256), (41, 3), (400, 256), (400, 4)])
+def test_repeated_bytes_match_brute_force(docs, rows, width, common, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BATCH_TUPLES", 50)
+    monkeypatch.setattr(recurrence, "COMMON_QUESTIONS", common)
     got = suffix_dedup.remove_repeated(docs, width).collect()
     texts = [(text or "").encode() for _, text, _ in rows]
     expected = []
