@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, LongType, StructField, StructType
 
 from chunkmill.llm.rowwise import with_computed
 from chunkmill.llm.word_tokens import word_ids
@@ -129,7 +129,9 @@ def _pack_round(pieces: DataFrame, groups: int, turn: int, capacity: int, keys:
             table = table.append_column(name, pa.array(values))
         yield from table.to_batches()
 
-    group = F.pmod(F.xxhash64(F.lit(turn), *keys), F.lit(groups)).alias("_group")
+    # All atomic columns take part, so pieces without an id don't share one group.
+    spread = [f.name for f in pieces.schema.fields if isinstance(f.dataType, AtomicType)]
+    group = F.pmod(F.xxhash64(F.lit(turn), *spread), F.lit(groups)).alias("_group")
     return pieces.select("*", group).groupBy("_group").applyInArrow(pack_group, schema)
 
 
