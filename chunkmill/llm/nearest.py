@@ -5,6 +5,7 @@ routed to one leaf per tree. A query walks all trees through one shared priority
 nearest split first, until it has visited its number of leaves, and the vectors of those
 leaves are ranked by the exact inner product. Routing, leaves and ranking run as Spark
 tasks; equal vectors are handled as one, so many copies neither fill a leaf nor repeat work.
+Leaves grow with the table, so they are ranked in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ SAMPLE_VECTORS = 20_000
 TREES = 4
 LEAF_VECTORS = 800
 VISITED_LEAVES = 36
+#: Numbers that one side of a ranking task holds, and scores that it computes at a time.
+PART_VALUES = 1 << 24
+BLOCK_SCORES = 1 << 22
+#: What a row's keys and results take besides its vector, in numbers.
+ROW_VALUES = 300
 
 
 @dataclass(frozen=True)
@@ -141,6 +147,25 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.withColumn("same", F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
 
 
+def in_parts(stored: DataFrame, asked: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the columns ``part`` and ``turn``, which cut each cell into tasks.
+
+    A task (cell, part, turn) has about ``size`` rows of each table at most, and every row of
+    ``stored`` meets every row of ``asked`` in its cell exactly once. Cells that only one of
+    the tables has are left out.
+    """
+    def pieces(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).cast("int").alias(name))
+
+    cells = F.broadcast(materialize(pieces(stored, "parts").join(pieces(asked, "turns"), "cell")))
+
+    def deal(table: DataFrame, key: str, own: str, count: str, other: str, others: str) -> DataFrame:
+        return (table.join(cells, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(count)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1))).drop("parts", "turns"))
+
+    return deal(stored, "same", "part", "parts", "turn", "turns"), deal(asked, "query", "turn", "turns", "part", "parts")
+
+
 def neighbours(table: DataFrame, is_query: F.Column, k: int = 20, id_col: str = "vec_id",
                vector_col: str = "embedding", sample: int = SAMPLE_VECTORS, trees: int = TREES,
                leaf: int = LEAF_VECTORS, visit: int = VISITED_LEAVES) -> DataFrame:
@@ -164,26 +189,24 @@ def neighbours(table: DataFrame, is_query: F.Column, k: int = 20, id_col: str =
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = route(shared.value, _matrix(batch.column("vector"))) if len(batch) else np.empty((0, 1), np.int64)
-            for column in cells.T:
-                yield pa.RecordBatch.from_arrays([pa.array(column), *batch.columns], ["cell", *batch.schema.names])
+            cells = route(shared.value, _matrix(batch.column("vector"))).tolist() if len(batch) else []
+            yield pa.RecordBatch.from_arrays([pa.array(cells, pa.list_(pa.int64())), *batch.columns], ["cells", *batch.schema.names])
 
     def visit_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [search_leaves(shared.value, one, visit) for one in _matrix(batch.column("vector"))] if len(batch) else []
-            repeat = np.repeat(np.arange(len(found)), [len(one) for one in found])
-            cells = pa.array(np.concatenate(found).astype(np.int64) if found else np.empty(0, np.int64))
-            yield pa.RecordBatch.from_arrays([cells, *batch.take(pa.array(repeat)).columns], ["cell", *batch.schema.names])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64())), *batch.columns], ["cells", *batch.schema.names])
 
     def rank_leaf(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        """Exact inner products of one leaf's vectors with the queries that visit it."""
+        """Exact inner products of a part of a leaf's vectors with queries that visit the leaf."""
         names, ids = stored["same"].combine_chunks(), stored["ids"].combine_chunks()
         keys = asked["query"].combine_chunks()
         out = []
         if len(names) and len(keys):
             base, queries = _matrix(stored["vector"]), _matrix(asked["vector"])
-            for start in range(0, len(queries), 1024):
-                scores = queries[start:start + 1024] @ base.T
+            step = max(1, BLOCK_SCORES // len(base))
+            for start in range(0, len(queries), step):
+                scores = queries[start:start + step] @ base.T
                 keep = min(k + 1, scores.shape[1])
                 # All that tie with the last kept score stay too, so ties are settled by id later.
                 least = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
@@ -197,9 +220,13 @@ def neighbours(table: DataFrame, is_query: F.Column, k: int = 20, id_col: str =
     kind = dict(distinct.dtypes)["vector"]
     asked_rows = rows.where(is_query).select("id", "same").distinct()
     asked = (rows.where(is_query).groupBy(F.col("same").alias("query")).agg(F.first("vector").alias("vector"))
-             .mapInArrow(visit_leaves, f"cell long, query string, vector {kind}"))
-    stored = distinct.mapInArrow(place, f"cell long, same string, ids array<long>, vector {kind}")
-    found = (stored.groupBy("cell").cogroup(asked.groupBy("cell"))
+             .mapInArrow(visit_leaves, f"cells array<long>, query string, vector {kind}"))
+    stored = distinct.mapInArrow(place, f"cells array<long>, same string, ids array<long>, vector {kind}")
+    size = max(1, PART_VALUES // (forest.normals.shape[1] + ROW_VALUES))
+    stored, asked = in_parts(stored.select(F.explode("cells").alias("cell"), "same", "ids", "vector"),
+                             materialize(asked).select(F.explode("cells").alias("cell"), "query", "vector"), size)
+    task = ("cell", "part", "turn")
+    found = (stored.groupBy(*task).cogroup(asked.groupBy(*task))
              .applyInArrow(rank_leaf, "query string, same string, ids array<long>, score double")
              .groupBy("query", "same").agg(F.max("score").alias("score"), F.first("ids").alias("ids")))
     best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])

@@ -24,12 +24,14 @@ PATHS_PER_HOST = 3
 MOST_BROADCAST_HOSTS = 50_000
 MAIN_SHARE = 0.7
 
-#: Comments, elements whose content is never text, tags, and declarations.
+#: Comments, elements whose content is raw text (up to the end of the page if not closed), tags, and declarations.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|math|select|button|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<[!?/][^>]*>|</?[a-z][^>]*(?:>|\Z)", re.S | re.I)
+#: Tags of other elements whose content isn't part of an article.
+_SKIPPED = re.compile(r"<(/?)(noscript|template|svg|math|select|button|object)\b[^>]*?(/?)>", re.I)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that hold blocks; they form the paths.
 _CONTAINERS = frozenset("html body main article section div nav aside header footer form ul ol dl table figure "
@@ -66,6 +68,21 @@ def _path_part(tag: str, attributes: str) -> tuple[str, bool]:
     return tag + classes, beside
 
 
+def _skipped_elements(page: str) -> dict[int, int]:
+    """Start and end of every element to skip. One that is never closed isn't among them, so
+    that it can't take the rest of the page with it; a self-closed drawing or formula is empty."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = defaultdict(list)
+    for tag in _SKIPPED.finditer(page):
+        name = tag[2].lower()
+        if not tag[1]:
+            if not (tag[3] and name in ("svg", "math")):
+                opened[name].append(tag.start())
+        elif opened[name]:
+            ends[opened[name].pop()] = tag.end()
+    return ends
+
+
 def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     """The page's text blocks outside menus, adverts and the like, in page order.
 
@@ -77,6 +94,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     stack: list[tuple[str, str, bool]] = []  # tag, path down to it, beside the article
     buffer: list[str] = []
     linked, in_link, headline, at = 0, False, False, 0
+    skipped = _skipped_elements(page)
 
     def close_block() -> None:
         nonlocal linked
@@ -87,11 +105,11 @@ def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
             buffer.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         if token.start() > at:
             buffer.append(page[at:token.start()])
             linked += (token.start() - at) * in_link
-        at = token.end()
+        at = skipped.get(token.start(), token.end())
         tag = (token[3] or "").lower()
         closing = token[2] == "/"
         if tag == "a":

@@ -15,11 +15,16 @@ from chunkmill.sources.tables import load
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
+    """Drop documents that can't have a language: null texts and texts without a letter.
+
+    If no document to learn from names its language, all texts with a letter stay.
+    """
     ship_package(spark)
     model = language_id.train(docs.where(~queries.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     told = language_id.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), model, keep=("row",))
-    return told.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    return told.where(F.col("score") > 0).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
