@@ -12,7 +12,7 @@ the root comes out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkmill.llm.positions import numbered
@@ -32,21 +32,21 @@ _COLLECT = "aggregate(n.path, {start}, (all, siblings) -> concat(all, siblings.b
 _SUBROOT = f"IF(n.id.tree <> {_GROUPS_TREE} AND (n.up IS NULL OR n.up.tree = {_GROUPS_TREE}), n.top, {{start}})"
 
 FIRST_STEP_SQL = f"""
-SELECT n.leaf, n.up, {_FOLD.format(start="n.claimed")} AS folded, {_COLLECT.format(start="unhex('')")} AS siblings,
+SELECT n.leaf, n.hash, n.up, {_FOLD.format(start="n.claimed")} AS folded, {_COLLECT.format(start="unhex('')")} AS siblings,
        {_SUBROOT.format(start="CAST(NULL AS STRING)")} AS subroot, CAST(NULL AS STRING) AS root
 FROM {{leaves}} n
 """
 
 CLIMB_SQL = f"""
-WITH RECURSIVE climb(leaf, up, folded, siblings, subroot, root) AS (
-  SELECT leaf, up, folded, siblings, subroot, root FROM {{climbers}}
+WITH RECURSIVE climb(leaf, hash, up, folded, siblings, subroot, root) AS (
+  SELECT leaf, hash, up, folded, siblings, subroot, root FROM {{climbers}}
   UNION ALL
-  SELECT /*+ HINT(n) */ c.leaf, n.up, {_FOLD.format(start="c.folded")}, {_COLLECT.format(start="c.siblings")},
+  SELECT /*+ HINT(n) */ c.leaf, c.hash, n.up, {_FOLD.format(start="c.folded")}, {_COLLECT.format(start="c.siblings")},
          {_SUBROOT.format(start="c.subroot")}, IF(n.up IS NULL, n.top, NULL)
   FROM climb c JOIN {{nodes}} n ON n.id = c.up
   WHERE c.up.leaves BETWEEN {{least}} AND {{most}}
 )
-SELECT * FROM climb WHERE up IS NULL OR up.leaves > {{most}}
+SELECT * FROM (SELECT * FROM climb LIMIT ALL) WHERE up IS NULL OR up.leaves > {{most}}
 """
 
 
@@ -88,7 +88,9 @@ def _link(nodes: DataFrame, stride: int) -> DataFrame:
         'before', unhex(array_join(slice(hashes, place - place % {FANOUT} + 1, place % {FANOUT}), '')),
         'after', unhex(array_join(slice(hashes, place + 2, {FANOUT} - 1 - place % {FANOUT}), '')))), 1, size(levels) - 1)""")
     below = F.expr("aggregate(nodes.leaves, 0L, (sum, n) -> sum + n)")
-    rows = blocks.select("tree", "block", levels.alias("levels"), below.alias("below"), F.posexplode("nodes").alias("at", "node"))
+    # Selected before the nodes are unpacked, so that they are computed once a block.
+    rows = blocks.select("tree", "block", "nodes", levels.alias("levels"), below.alias("below")).select(
+        "tree", "block", "levels", "below", F.posexplode("nodes").alias("at", "node"))
     up = (F.when(F.col("node.key_rows") > width, _node_id(F.col("tree"), F.lit(stride + 1), F.col("block"), F.col("below")))
           .when(F.col("tree") != _GROUPS_TREE, _node_id(F.lit(_GROUPS_TREE), F.lit(0), F.col("tree"), F.col("below"))))
     return rows.select(
@@ -131,7 +133,8 @@ def build(rows: DataFrame, group: str, order: str) -> tuple[DataFrame, DataFrame
     rows = materialize(rows)
     claimed = F.coalesce("claimed", "hash") if "claimed" in rows.columns else F.col("hash")
     leaves = numbered(rows.select(F.col(group).alias("group"), F.col(order).alias("order"), "hash", claimed.alias("claimed"),
-                                  F.struct(*rows.columns).alias("leaf")), ["group"], ["order", "hash"])
+                                  F.struct(*[c for c in rows.columns if c not in ("hash", "claimed")]).alias("leaf")),
+                      ["group"], ["order", "hash"])
     groups = numbered(leaves.groupBy("group").agg(F.count(F.lit(1)).alias("_")), [], ["group"])
     trees = materialize(groups.select(F.col("group").alias("named"), F.col("position").alias("tree")))
     placed = leaves.join(trees, F.col("group").eqNullSafe(F.col("named"))).select(
@@ -144,39 +147,20 @@ def build(rows: DataFrame, group: str, order: str) -> tuple[DataFrame, DataFrame
 
 
 def prove(leaves: DataFrame, nodes: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
-    """Climb from every leaf to the root: leaf, siblings (raw bytes), subroot, root and folded root.
+    """Climb from every leaf to the root: its columns, siblings (raw bytes), subroot, root and folded root.
 
     Many leaves meet in the few nodes near the root. Nodes above more than ``most`` leaves are
     broadcast: no row of a tree has more than rows / most of them, so their number is bounded by
     ``broadcast_nodes``. Nodes below are joined by shuffles, where ``most`` bounds each key.
     """
     spark = leaves.sparkSession
-    most = leaves.count() * _MOST_STRIDES // broadcast_nodes
+    most = leaves.count() * _MOST_STRIDES // broadcast_nodes if nodes.count() > broadcast_nodes else 0
     climbers = spark.sql(FIRST_STEP_SQL, leaves=leaves)
-    with _any_number_of_rows(spark):
-        if most:
-            light = nodes.where(F.col("id.leaves") <= most)
-            climbers = materialize(spark.sql(_climb("MERGE", 0, most), climbers=climbers, nodes=light))
-        heavy = nodes.where(F.col("id.leaves") > most)
-        risen = materialize(spark.sql(_climb("BROADCAST", most + 1, (1 << 63) - 1), climbers=climbers, nodes=heavy))
-    return risen.select("leaf.*", "siblings", "subroot", "root", F.col("folded").alias("folded_root"))
+    if most:
+        climbers = spark.sql(_climb("MERGE", 0, most), climbers=climbers, nodes=nodes.where(F.col("id.leaves") <= most))
+    risen = spark.sql(_climb("BROADCAST", most + 1, (1 << 63) - 1), climbers=climbers, nodes=nodes.where(F.col("id.leaves") > most))
+    return risen.select("leaf.*", "hash", "siblings", "subroot", "root", F.col("folded").alias("folded_root"))
 
 
 def _climb(hint: str, least: int, most: int) -> str:
     return CLIMB_SQL.replace("HINT", hint).replace("{least}", f"{least}L").replace("{most}", f"{most}L")
-
-
-class _any_number_of_rows:
-    """Lift Spark's limit on the rows of a recursive query while it runs."""
-
-    name = "spark.sql.cteRecursionRowLimit"
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-
-    def __enter__(self) -> None:
-        self.before = self.spark.conf.get(self.name)
-        self.spark.conf.set(self.name, "-1")
-
-    def __exit__(self, *error: object) -> None:
-        self.spark.conf.set(self.name, self.before)
