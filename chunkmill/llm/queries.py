@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.llm import byte_bpe, fingerprints, language_id, manifest, nearest, packing, page_text, phrase_dedup, shingle_join, suffix_dedup
+from chunkmill.llm import byte_bpe, fingerprints, language_id, mixing, nearest, packing, page_text, phrase_dedup, shingle_join, suffix_dedup
 from chunkmill.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -86,19 +86,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return packing.pack(narrow, SEQUENCE_TOKENS)
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merkle proof of every document, checked against texts that lost their line feeds.
-
-    Half of the documents, by a checksum of the id, are claimed without the line feeds of their
-    text; those that had any no longer lead to the root.
-    """
-    columns = [manifest.field(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    docs = load(spark, data_dir, "documents").withColumn("stripped", F.translate("text", "\n", ""))
-    rows = docs.select("doc_id", "source", manifest.digest(*columns, manifest.field("text")).alias("hash"),
-                       F.when(altered & (F.octet_length("stripped") < F.octet_length("text")),
-                              manifest.digest(*columns, manifest.field("stripped"))).alias("claimed"))
-    proofs = manifest.prove(*manifest.build(rows, "source", "doc_id"))
-    return proofs.select("doc_id", F.col("hash").alias("leaf"), "subroot", "root",
-                         F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), "folded_root",
-                         (F.col("folded_root") == F.col("root")).alias("verified"))
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of all documents takes of each: sources weigh 3, 1, 2 in turn and share 150 % of all words."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    docs = load(spark, data_dir, "documents").select("doc_id", "source", words.alias("size"))
+    return mixing.mix(docs, weights=(3, 1, 2), share=1.5).drop("source", "spans")
