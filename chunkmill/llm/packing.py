@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, tex
     def kernel(texts: pa.Array) -> list[list[list[bytes]]]:
         ids = word_ids(shared.value)
         end = END_ID.to_bytes(4, "little")
-        whole = (ids.encode(text.as_py() or "") + end for text in texts)
+        whole = (one + end for one in ids.encode(texts))
         return [[[one[at:at + width] for at in range(0, len(one), width)] for one in whole]]
 
     cut = with_computed(docs.select(id_col, text_col), text_col,

@@ -1,50 +1,26 @@
 """Token ids of whole texts by a word-level BPE tokenizer file, at corpus speed.
 
 The tokenizer drops white space and never joins characters across it, so a text's ids are
-its words' ids in a row. Words repeat, so each worker tokenizes a word once and keeps its
-ids; texts are then a join of stored bytes.
+its words' ids in a row. Words repeat, so the distinct words of many texts are tokenized once,
+and Arrow puts the texts' ids together from theirs.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Pieces of a normalised word: contractions, letters, single digits, other symbols.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Characters whose normal form is known to be themselves or their lower case.
-_PLAIN = re.compile("[!-~¡-įĲ-ɏ]+")
-#: Separator controls: white space to ``str.split`` but symbols to the tokenizer.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_GENERATION = 100_000
-
-
-class Recent(dict):
-    """A store that computes missing values and forgets those not used for long.
-
-    Two generations of at most ``_GENERATION`` entries each: when the newer one is full it
-    becomes the older, and entries used again move back, so frequent words stay and a
-    worker's memory is bounded. Forgetting only costs time, never a result.
-    """
-
-    def __init__(self, compute: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.compute = compute
-        self.older: dict[str, bytes] = {}
+from chunkmill.llm.kernels import text_slices
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= _GENERATION:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
+#: Pieces of a normalised word: contractions, letters, single digits, other symbols.
+_PIECE = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
+#: Words of characters whose normal form is known to be themselves or their lower case.
+_PLAIN = "^[!-~¡-įĲ-ɏ]*$"
+#: Separator controls: white space to Arrow but symbols to the tokenizer.
+_SEPARATORS = "[\x1c-\x1f]"
+_SLICE_BYTES = 16 << 20
 
 
 def _byte_letters() -> dict[int, str]:
@@ -54,8 +30,20 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _joined(parts: pa.LargeBinaryArray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """Consecutive values joined into one per pair of ``bounds``, on the same buffer."""
+    ends = np.frombuffer(parts.buffers()[1] or bytes(8), np.int64)[parts.offset:parts.offset + len(parts) + 1]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1,
+                                            [None, pa.py_buffer(ends[bounds].tobytes()), parts.buffers()[2] or pa.py_buffer(b"")])
+
+
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
+
+
 class WordIds:
-    """Ids of words and texts (little-endian unsigned 32-bit integers) by one tokenizer.
+    """Ids of texts (little-endian unsigned 32-bit integers) by one tokenizer.
 
     Ids come from the tokenizer's own model. Words of plain Latin characters are
     normalised and cut here; any other word goes through the whole tokenizer.
@@ -65,27 +53,44 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.words = Recent(self._word)
-        self.pieces = Recent(self._piece)
 
     def whole(self, text: str) -> bytes:
         """Ids of ``text`` straight from the tokenizer."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        spelled = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece.encode()))
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled)])
-
-    def _word(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
-            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(word.lower())))
-        return self.whole(word)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text."""
-        if "<|" in text or _SEPARATORS.search(text):
-            return self.whole(text)
-        return b"".join(map(self.words.__getitem__, text.split()))
+    def _pieces(self, pieces: list[str]) -> pa.LargeBinaryArray:
+        tokenize, spell = self.model.tokenize, self.letters.__getitem__
+        ids: list[int] = []
+        ends = [0]
+        for piece in pieces:
+            ids += [token.id for token in tokenize(piece if piece.isascii() else "".join(map(spell, piece.encode())))]
+            ends.append(len(ids))
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [
+            None, pa.py_buffer((np.array(ends, np.int64) * 4).tobytes()), pa.py_buffer(np.array(ids, "<u4").tobytes())])
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _PLAIN)
+        lower = pc.utf8_lower(pc.if_else(plain, words, ""))
+        letters = pc.utf8_is_alpha(lower)
+        marked = pc.if_else(letters, lower, pc.replace_substring_regex(pc.if_else(letters, "", lower), _PIECE, r"\1 "))
+        pieces = pc.split_pattern(marked, " ")
+        named = pieces.flatten().dictionary_encode()
+        ids = _joined(self._pieces(named.dictionary.to_pylist()).take(named.indices), _bounds(pieces))
+        others = pa.array([self.whole(word) for word in words.filter(pc.invert(plain)).to_pylist()], pa.large_binary())
+        plain = plain.to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([ids, others]).take(pa.array(np.where(plain, np.arange(len(words)), len(words) - 1 + np.cumsum(~plain))))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every whole text of a column; null counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        return [ids for first, last, _, _ in text_slices(texts, _SLICE_BYTES) for ids in self._slice(texts.slice(first, last - first))]
+
+    def _slice(self, texts: pa.Array) -> list[bytes]:
+        special = pc.or_(pc.match_substring(texts, "<|"), pc.match_substring_regex(texts, _SEPARATORS))
+        words = pc.utf8_split_whitespace(pc.if_else(special, "", texts))
+        named = words.flatten().dictionary_encode()
+        ids = _joined(self._words(named.dictionary).take(named.indices), _bounds(words)).to_pylist()
+        return [self.whole(text.as_py()) if other else one for text, other, one in zip(texts, special.to_pylist(), ids)]
 
 
 _WORD_IDS: dict[int, WordIds] = {}

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -44,8 +45,12 @@ def test_word_ids_equal_the_library():
     ids, library = word_tokens.word_ids(source), Tokenizer.from_str(source)
     rng = random.Random(5)
     letters = "abAB 'sS tTre12½²ªºµßÿŸĲŉſǅΣσςЙ\u0301İı\u0307ǰ \u0085\u200b\x1c\t\n<|>#.,!-_€漢カﾞ한😀"
-    for text in [t for t in ODD if t] + ["".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(5000)]:
-        assert np.frombuffer(ids.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    spaces = [f"a{chr(c)}b" for c in [*range(0x3000), 0x3000, 0xFEFF] if c]
+    texts = ODD + spaces + ["".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(5000)]
+    found = ids.encode(pa.array(["cut off", *texts]).slice(1))
+    for text, one in zip(texts, found, strict=True):
+        assert np.frombuffer(one, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, ascii(text)
+    assert ids.encode(pa.array([], pa.string())) == []
 
 
 def test_packing_places_every_piece_once(spark, odd):
