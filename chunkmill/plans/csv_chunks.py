@@ -14,6 +14,7 @@ from chunkmill.operators import packing
 from chunkmill.operators.chunking import chunk_lines, is_csv_path, numbered_lines, split_header, utf8_len
 from chunkmill.operators.packing import count_chunks
 from chunkmill.operators.ordering import number_rows
+from chunkmill.operators.quoted_csv import csv_records
 from chunkmill.session import attempt_dir, materialize, publish, ship_package
 from chunkmill.sources.tables import load
 from chunkmill.sources.text_files import count_raw_lines, read_lines
@@ -39,6 +40,15 @@ def chunk_csv_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chunks(spark, data_dir, 16384)
 
 
+def chunk_csv_by_size_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks of at most 16 KB that never cut a record at a quoted line break; items are records."""
+    records = materialize(csv_records(csv_lines(spark, data_dir)))
+    chunks = chunk_lines(records.select("source", "line_no", "text"), 16384)
+    ends = records.where("last_line_no > line_no").select("source", F.col("line_no").alias("last_line_no"), F.col("last_line_no").alias("_end"))
+    out = chunks.join(ends, ["source", "last_line_no"], "left").withColumn("last_line_no", F.coalesce("_end", "last_line_no"))
+    return out.withColumnRenamed("source", "path").select(*CHUNK_COLUMNS)
+
+
 def chunk_csv_by_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks of at most 1,000 records, header repeated, no size limit."""
     return _chunks(spark, data_dir, None, 1000)

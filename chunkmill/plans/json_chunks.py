@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chunkmill.operators.chunking import chunk_elements, utf8_len
 from chunkmill.session import attempt_dir, materialize, publish
 from chunkmill.sources.json_docs import classify, elements
+from chunkmill.sources.json_files import read_json_arrays
 from chunkmill.sources.tables import load
 
 CHUNK_COLUMNS = ["path", "chunk_id", "first_seq", "last_seq", "n_items", "n_bytes", "content_md5"]
@@ -119,3 +120,17 @@ def customer_segment_json_chunks(spark: SparkSession, data_dir: str) -> DataFram
     return out.select(segment.alias("segment"), "chunk_id",
                       F.col("first_seq").alias("first_custkey"),
                       F.col("last_seq").alias("last_custkey"), "n_items", "n_bytes", "content_md5")
+
+
+def chunk_json_feed_file(spark: SparkSession, root: str, limit: int = 65536, deliver=None) -> DataFrame:
+    """Cut the JSON array file in the folder ``root`` into array chunks of about ``limit`` bytes.
+
+    The file may be of any size: it is read in parallel ranges, and all of it is checked before the
+    first chunk is built, so a file that is not one valid array gives an error and no chunk.
+    """
+    found, problems = read_json_arrays(spark, root)
+    broken = problems.first()
+    if broken:
+        raise ValueError(f"{broken['source']} is not one JSON array: {broken['problem']}")
+    chunks = chunk_elements(materialize(found), limit, deliver=deliver)
+    return chunks.select("chunk_id", "first_seq", "last_seq", "n_items", "n_bytes", "content_md5")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chunkmill.functions.width import to_fullwidth, to_halfwidth
 from chunkmill.operators.merge import publish, read_table
-from chunkmill.session import run_dir
+from chunkmill.session import materialize, run_dir
 from chunkmill.sources.tables import load
 
 TEXT_COLUMNS = ["name", "name_kana", "address", "phone", "note"]
@@ -42,42 +42,35 @@ def customer_names_width(spark: SparkSession, data_dir: str) -> DataFrame:
                             to_halfwidth(F.col("c_name")).alias("name_half"))
 
 
-def current_records(history: DataFrame) -> DataFrame:
-    """Per ``rec_id`` the row with the latest ``updated_at`` (ties: greatest name_kana,
-    name, address, phone, note; nulls lowest), normalised, with its version count."""
-    winner = F.max(F.struct("updated_at", "name_kana", "name", "address", "phone", "note"))
-    cur = history.groupBy("rec_id").agg(winner.alias("w"), F.sum("copies").alias("versions"))
-    return cur.select(
-        "rec_id", F.col("w.name").alias("name"), to_fullwidth(F.col("w.name_kana")).alias("name_kana"),
-        to_halfwidth(F.col("w.address")).alias("address"), to_halfwidth(F.col("w.phone")).alias("phone"),
-        F.col("w.note").alias("note"), F.col("w.updated_at").alias("updated_at"),
-        F.col("versions").cast("long").alias("versions"))
-
-
-def counted_rows(df: DataFrame, columns) -> DataFrame:
-    """Distinct rows with ``copies`` = how often each occurs, keyed by a content digest.
-
-    Aggregated partially in every task, so even a row repeated millions of times costs
-    one small state per task, never one hot task.
-    """
-    digest = F.sha2(F.to_json(F.struct(*columns)), 256)
-    return df.withColumn("_digest", digest).groupBy("_digest", *columns).agg(
-        F.count(F.lit(1)).alias("copies"))
-
-
 def merge_latest_kana_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the latest version of each record into a current table with full-width
-    reading and half-width address and phone.
+    reading and half-width address and phone."""
+    table = table or os.path.join(run_dir(spark, "kana_current"), "current")
+    return merge_records(kana_records(spark, data_dir), table)
+
+
+def merge_records(records: DataFrame, table: str) -> DataFrame:
+    """Merge customer records into the current table at ``table``, one row per ``rec_id``.
 
-    The history keeps each distinct row with its copy count; a merge keeps the larger
-    count per row, so merging the same rows again, in any order, changes nothing, and
-    an older row never replaces a newer one.
+    The latest ``updated_at`` wins, among ties the greatest name_kana, name, address, phone and
+    note, nulls lowest. ``versions`` counts a record's distinct rows. Digests of the rows merged so
+    far lie beside the current rows, so merging rows again, in any order and any split into
+    batches, changes nothing.
     """
-    table = table or os.path.join(run_dir(spark, "kana_current"), "history")
-    fresh = counted_rows(kana_records(spark, data_dir).select(*RECORD_COLUMNS), RECORD_COLUMNS)
-    existing = read_table(spark, table)
-    if existing is not None:
-        fresh = existing.unionByName(fresh).groupBy("_digest", *RECORD_COLUMNS).agg(
-            F.max("copies").alias("copies"))
-    history = publish(fresh, table)
-    return current_records(history)
+    spark = records.sparkSession
+    digest = F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256)
+    fresh = records.select(*RECORD_COLUMNS, digest.alias("digest")).dropDuplicates(["digest"])
+    seen, current = read_table(spark, table, "digests"), read_table(spark, table, "rows")
+    if seen is not None:
+        fresh = fresh.join(seen, "digest", "left_anti")
+    fresh = materialize(fresh)
+    given = F.struct("updated_at", "name_kana", "name", "address", "phone", "note").alias("given")
+    states = fresh.select("rec_id", given, F.lit(1).cast("long").alias("versions"))
+    if current is not None:
+        states = states.unionByName(current.select("rec_id", "given", "versions"))
+    merged = states.groupBy("rec_id").agg(F.max("given").alias("given"), F.sum("versions").alias("versions"))
+    rows = merged.select(
+        "rec_id", "given.name", to_fullwidth(F.col("given.name_kana")).alias("name_kana"),
+        *[to_halfwidth(F.col(f"given.{c}")).alias(c) for c in ("address", "phone")], "given.note", "given.updated_at", "versions", "given")
+    digests = fresh.select("digest")
+    return publish(rows, table, digests=digests if seen is None else seen.unionByName(digests)).drop("given")

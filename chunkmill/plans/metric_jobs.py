@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkmill.functions.levels import normalised_level
 from chunkmill.functions.times import floor_millis
 from chunkmill.operators.logs import distinct_events
 from chunkmill.operators.merge import merge_new_keys
@@ -273,3 +274,35 @@ def jvm_heap_pressure_windows(spark: SparkSession, data_dir: str, threshold: flo
         F.max("ratio").alias("max_ratio"))
     return agg.select("host", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "snapshots", "share_above", "max_ratio")
+
+
+def restart_incidents(snaps: DataFrame, events: DataFrame, before_ms: int = HOUR_MS) -> DataFrame:
+    """Each JVM restart with the old process's last state and the errors logged before it.
+
+    ``snaps`` are parsed snapshots, ``events`` log events. A restart is a snapshot with another
+    start time than the host's snapshot before it. Errors are distinct events of level ERROR or
+    FATAL in the ``before_ms`` before the new start. They meet the restarts by host and stretch of
+    time, so a busy host is spread over as many keys as it has stretches.
+    """
+    seen = snaps.where(F.col("s.runtime.startTime").isNotNull()).select(
+        "host", "collected_at", F.col("s.runtime.startTime").alias("start_time"), F.col("s.memory.heap.used").alias("used"),
+        F.col("s.memory.heap.max").alias("most"), blocked_count().alias("blocked"))
+    paired = with_previous(seen, ["host"], "collected_at", ["start_time", "used", "most", "blocked"], span=DAY_MS)
+    restarts = materialize(paired.where("start_time <> prev_start_time").select(
+        "host", "collected_at", "start_time", F.col("prev_collected_at").alias("last_seen"),
+        F.when(F.col("prev_most") > 0, F.col("prev_used") / F.col("prev_most")).alias("heap_ratio"), F.col("prev_blocked").alias("blocked")))
+    errors = distinct_events(events.where(normalised_level(F.col("level")).isin("ERROR", "FATAL")).select("host", "seq", "epoch_millis", "message"))
+    stretch = lambda at: F.floor(at / before_ms)
+    wanted = restarts.select("host", "collected_at", "start_time", F.explode(F.sequence(
+        stretch(F.col("start_time") - before_ms), stretch(F.col("start_time") - 1))).alias("stretch"))
+    before = wanted.join(errors.withColumn("stretch", stretch(F.col("epoch_millis"))), ["host", "stretch"]).where(
+        (F.col("epoch_millis") >= F.col("start_time") - before_ms) & (F.col("epoch_millis") < F.col("start_time")))
+    logged = before.groupBy("host", "collected_at").agg(
+        F.count(F.lit(1)).alias("errors"), F.max(F.struct("epoch_millis", "seq", "message")).alias("last"))
+    return restarts.join(logged, ["host", "collected_at"], "left").select(
+        *restarts.columns, F.coalesce("errors", F.lit(0)).cast("long").alias("errors"), F.col("last.message").alias("last_error"))
+
+
+def jvm_restart_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every JVM restart, the state the old process was last seen in and the errors of the hour before."""
+    return restart_incidents(snapshots(spark, data_dir), load(spark, data_dir, "log_events"))

@@ -26,7 +26,7 @@ BATCH_LINES = 20_000
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 
 
-def _file_ranges(spark: SparkSession, root: str, size: int) -> DataFrame:
+def file_ranges(spark: SparkSession, root: str, size: int) -> DataFrame:
     """``path, start`` of every ``size`` bytes of every file under ``root`` (one for an empty file)."""
     files = list_tree(spark, root).where(~F.col("is_dir"))
     last = F.greatest(F.col("size") - 1, F.lit(0))
@@ -87,7 +87,7 @@ def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -
                         "path": pa.array([path] * len(part)), "start": pa.array([start] * len(part), pa.int64()),
                         "at": pa.array(range(first, first + len(part)), pa.int64()), "value": values})
 
-    lines = _file_ranges(spark, root, range_bytes).mapInArrow(read, "path string, start long, at long, value string")
+    lines = file_ranges(spark, root, range_bytes).mapInArrow(read, "path string, start long, at long, value string")
     per_range = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -201,5 +201,5 @@ def count_raw_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYT
                 rows.append((path, size, feeds))
             yield pd.DataFrame(rows, columns=["path", "bytes", "lines"])
 
-    counted = _file_ranges(spark, root, range_bytes).mapInPandas(count, "path string, bytes long, lines long")
+    counted = file_ranges(spark, root, range_bytes).mapInPandas(count, "path string, bytes long, lines long")
     return counted.groupBy("path").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))

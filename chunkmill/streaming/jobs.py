@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from chunkmill.functions.lines import split_text_lines
 from chunkmill.functions.levels import normalised_level
 from chunkmill.functions.times import utc_millis_text
 from chunkmill.functions.width import to_fullwidth
@@ -161,14 +162,6 @@ def file_arrivals_stream(spark: SparkSession, data_dir: str, run_id: str | None
     return read_table(spark, table)
 
 
-def split_text_lines(content) -> "F.Column":
-    """Lines of UTF-8 text: LF, CR and CRLF end a line, an unterminated last line counts,
-    and a final terminator adds no empty line."""
-    text = F.regexp_replace(content.cast("string"), r"(\r\n|\r|\n)\z", "")
-    return F.when(F.octet_length(content) == 0, F.array().cast("array<string>")).otherwise(
-        F.split(text, r"\r\n|\r|\n", -1))
-
-
 def chunk_arriving_csv_stream(spark: SparkSession, data_dir: str, limit: int = 1024 * 1024,
                               run_id: str | None = None) -> DataFrame:
     """As CSV files land (first arrival per path), cut each into header-repeating chunks

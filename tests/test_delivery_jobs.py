@@ -10,6 +10,7 @@ import uuid
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chunkmill.operators.packing import pack_locally
 from chunkmill.plans import csv_chunks, delivery_jobs, json_chunks, kana_jobs, request_jobs
@@ -116,17 +117,21 @@ def test_customer_names_change_width_and_back(spark, data_dir):
 
 
 def test_merged_records_are_the_latest(spark, data_dir, tmp_path):
-    table = str(tmp_path / "kana")
-    first = sorted(map(str, kana_jobs.merge_latest_kana_records(spark, data_dir, table).collect()))
-    again = kana_jobs.merge_latest_kana_records(spark, data_dir, table).collect()
-    assert sorted(map(str, again)) == first
-    records = pd.read_parquet(os.path.join(data_dir, "kana_records.parquet"))
-    latest = records.groupby("rec_id", dropna=False).updated_at.agg(["max", "size"])
-    assert len(again) == len(latest)
-    for row in again:
-        if row.rec_id is not None:
-            assert row.versions == latest["size"][row.rec_id]
-            assert pd.isna(latest["max"][row.rec_id]) or pd.Timestamp(row.updated_at) == latest["max"][row.rec_id].tz_localize(None)
+    merged = sorted(map(str, kana_jobs.merge_latest_kana_records(spark, data_dir, str(tmp_path / "kana")).collect()))
+    records = kana_jobs.kana_records(spark, data_dir)
+    for part in (2, 0, 1, 2):
+        pieces = kana_jobs.merge_records(records.where(F.pmod(F.hash("note", "updated_at"), F.lit(3)) == part), str(tmp_path / "pieces"))
+    assert sorted(map(str, pieces.collect())) == merged
+    expected = {}
+    for row in {tuple(r) for r in records.select("rec_id", "updated_at", "name_kana", "name", "address", "phone", "note").collect()}:
+        expected.setdefault(row[0], []).append(tuple((v is not None, v.encode() if isinstance(v, str) else v) for v in row[1:]))
+    assert len(merged) == len(expected)
+    for row in pieces.collect():
+        rows = expected[row.rec_id]
+        latest = max(rows)
+        assert row.versions == len(rows) and row.updated_at == latest[0][1]
+        name, note = [value.decode() if given else None for given, value in (latest[2], latest[5])]
+        assert (row.name, row.note) == (name, note)
 
 
 def test_restart_serves_unfinished_requests_only(spark, data_root, monkeypatch):

@@ -171,3 +171,39 @@ def test_gc_and_buffer_pool_rows(spark, case):
              for (h, a), doc in snaps.items() for b in doc.get("bufferPools") or []}
     got = {tuple(r) for r in metric_jobs.buffer_pool_metrics(spark, data_dir).collect()}
     assert got == pools
+
+
+def test_restart_incidents(spark, case):
+    data_dir, snaps = case
+    events = {}
+    logs = pd.read_parquet(os.path.join(data_dir, "log_events.parquet"))
+    for host, seq, at, level, message in zip(logs.host, logs.seq, logs.epoch_millis, logs.level, logs.message):
+        if level and level.strip(" ").upper() in ("ERROR", "FATAL"):
+            events.setdefault(host, {})[seq] = (at, seq, message)
+    by_host = {}
+    for (host, at), doc in sorted(snaps.items()):
+        if (doc.get("runtime") or {}).get("startTime") is not None:
+            by_host.setdefault(host, []).append((at, doc))
+    expected = set()
+    for host, items in by_host.items():
+        for (seen, old), (at, new) in zip(items, items[1:]):
+            start = new["runtime"]["startTime"]
+            if start != old["runtime"]["startTime"]:
+                heap = (old.get("memory") or {}).get("heap") or {}
+                logged = sorted(e for e in events.get(host, {}).values() if start - 3_600_000 <= e[0] < start)
+                expected.add((host, at, start, seen, heap["used"] / heap["max"] if heap.get("max", 0) > 0 else None,
+                              ((old.get("threads") or {}).get("states") or {}).get("BLOCKED", 0), len(logged), logged[-1][2] if logged else None))
+    assert {tuple(r) for r in metric_jobs.jvm_restart_incidents(spark, data_dir).collect()} == expected
+    assert expected
+
+
+def test_errors_before_a_restart_at_the_edges(spark):
+    body = lambda start, most: json.dumps({"runtime": {"startTime": start}, "memory": {"heap": {"used": 5, "max": most}}})
+    raw = spark.createDataFrame([("h", 1, body(0, -1)), ("h", 9_000_000, body(8_000_000, 10)), ("h", 9_000_001, body(8_000_000, 10))],
+                                "host string, collected_at long, body string")
+    # Made-up messages around the hour before the restart.
+    logs = [("h", 1, 4_399_999, "ERROR", "early"), ("h", 2, 4_400_000, " error ", "first"), ("h", 3, 7_999_999, "FATAL", "tie"),
+            ("h", 4, 7_999_999, "Fatal", None), ("h", 4, 7_999_999, "Fatal", None), ("h", 5, 8_000_000, "ERROR", "late"), ("g", 6, 5_000_000, "ERROR", "other")]
+    events = spark.createDataFrame(logs, "host string, seq long, epoch_millis long, level string, message string")
+    found = metric_jobs.restart_incidents(metric_jobs.parse_snapshots(raw), events).collect()
+    assert [tuple(r) for r in found] == [("h", 9_000_000, 8_000_000, 1, None, 0, 3, None)]

@@ -50,7 +50,7 @@ def test_case_fold_key_orders_ignoring_case():
 
 
 def test_raw_counts_and_json_files(spark):
-    from chunkmill.sources.json_docs import read_json_files
+    from chunkmill.sources.json_files import read_json_arrays
     from chunkmill.sources.text_files import count_raw_lines
 
     root = tempfile.mkdtemp(prefix="chunkmill-raw-")
@@ -59,7 +59,7 @@ def test_raw_counts_and_json_files(spark):
             f.write(data)
     counts = {r.path: (r.bytes, r.lines) for r in count_raw_lines(spark, root).collect()}
     assert counts["a"] == (3, 1) and counts["b"] == (6, 2) and counts["c"] == (3, 0)
-    elems = read_json_files(spark, root).collect()
+    elems = read_json_arrays(spark, root)[0].collect()
     assert sorted((r.seq, r.value) for r in elems if r.source.endswith("d.json")) == [(0, "1"), (1, '"1"'), (2, '{"b":2}')]
 
 
