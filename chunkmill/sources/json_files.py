@@ -139,8 +139,9 @@ def range_elements(file, start: int, end: int, inside: bool, depth: int, opened:
         raise ValueError("the array isn't closed")
 
 
-def read_json_arrays(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> tuple[DataFrame, DataFrame]:
-    """All JSON array files under ``root``: their elements, and the files that aren't arrays.
+def read_json_arrays(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES,
+                     files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """All JSON array files under ``root``, or those in ``files`` (path, size): their elements, and the files that aren't arrays.
 
     Elements are ``source`` (path below ``root``), ``seq`` (dense from 0) and ``value`` (compact
     text as written: number spelling, escapes, key order and repeated keys stay). The other table
@@ -148,7 +149,7 @@ def read_json_arrays(spark: SparkSession, root: str, range_bytes: int = RANGE_BY
     its elements may still be in the first.
     """
     ship_package(spark)
-    ranges = file_ranges(spark, root, range_bytes)
+    ranges = file_ranges(spark, root, range_bytes, files)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)

@@ -8,6 +8,7 @@ two-level prefix sum over its ranges.
 
 from __future__ import annotations
 
+import codecs
 import posixpath
 import re
 
@@ -26,9 +27,12 @@ BATCH_LINES = 20_000
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 
 
-def file_ranges(spark: SparkSession, root: str, size: int) -> DataFrame:
-    """``path, start`` of every ``size`` bytes of every file under ``root`` (one for an empty file)."""
-    files = list_tree(spark, root).where(~F.col("is_dir"))
+def file_ranges(spark: SparkSession, root: str, size: int, files: DataFrame | None = None) -> DataFrame:
+    """``path, start`` of every ``size`` bytes of every file under ``root`` (one for an empty file).
+
+    ``files`` (path, size) names the files if only some are wanted."""
+    if files is None:
+        files = list_tree(spark, root).where(~F.col("is_dir"))
     last = F.greatest(F.col("size") - 1, F.lit(0))
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(size).cast("long"))).alias("start"))
     return ranges.repartition("path", "start")
@@ -43,6 +47,12 @@ def lines_from(file, start: int, end: int) -> list[bytes]:
     low = max(start - 1, 0)
     file.seek(low)
     data = file.read(end - low)
+    if start:
+        first = _LINE_END.search(data)
+        if first is None or low + first.end() >= end:
+            return []
+        # The line before goes to the range that it starts in.
+        data = data[first.end():]
     # The last line may go on after the range, and a CR there may belong to a CRLF.
     at = end
     while at < size and not data.endswith(b"\n"):
@@ -57,16 +67,11 @@ def lines_from(file, start: int, end: int) -> list[bytes]:
             data += more[:stop.end()]
             break
         data, at = data + more, at + len(more)
-    if start:
-        first = _LINE_END.search(data)
-        if first is None or low + first.end() >= end:
-            return []
-        data = data[first.end():]
     return data.splitlines()
 
 
-def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """All files under ``root`` as ``path`` (relative), ``seq`` (0-based, dense per file)
+def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES, files: DataFrame | None = None) -> DataFrame:
+    """All files under ``root``, or those in ``files`` (path, size), as ``path`` (relative), ``seq`` (0-based, dense per file)
     and ``value`` (the line without its ending; a byte order mark stays). Fails on bytes
     that are not UTF-8."""
     ship_package(spark)
@@ -87,7 +92,7 @@ def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -
                         "path": pa.array([path] * len(part)), "start": pa.array([start] * len(part), pa.int64()),
                         "at": pa.array(range(first, first + len(part)), pa.int64()), "value": values})
 
-    lines = file_ranges(spark, root, range_bytes).mapInArrow(read, "path string, start long, at long, value string")
+    lines = file_ranges(spark, root, range_bytes, files).mapInArrow(read, "path string, start long, at long, value string")
     per_range = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -180,10 +185,42 @@ def file_inventory(spark: SparkSession, root: str, recursive: bool = True, files
     return entries.withColumn("position", F.row_number().over(rank).cast("long"))
 
 
-def count_raw_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Raw bytes and LF bytes of every file under ``root`` (``path, bytes, lines``).
+def _utf8_part(file, start: int, end: int) -> tuple[int, int, bool]:
+    """Bytes and LF bytes of a range, and whether the characters that start in it are valid UTF-8.
 
-    Files of any size are counted in ranges, a block at a time; the count is bytewise, so
+    Bytes that continue a character belong to the range where it starts, so those at the range's
+    beginning are left out and those right after its end are read too. A range has 4 bytes or more.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    size = feeds = 0
+    valid = True
+    file.seek(start)
+    while start + size < end and (block := file.read(min(end - start - size, BLOCK_BYTES))):
+        text = block[_continued(block[:4]):] if start and not size else block
+        size, feeds = size + len(block), feeds + block.count(b"\n")
+        try:
+            decoder.decode(text)
+        except UnicodeDecodeError:
+            valid = False
+            decoder.reset()
+    after = file.read(4)
+    try:
+        decoder.decode(after[:_continued(after)], final=True)
+    except UnicodeDecodeError:
+        valid = False
+    return size, feeds, valid
+
+
+def _continued(data: bytes) -> int:
+    """How many bytes at the start of ``data`` continue a character."""
+    return next((i for i, byte in enumerate(data) if byte & 0xC0 != 0x80), len(data))
+
+
+def count_raw_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES, files: DataFrame | None = None) -> DataFrame:
+    """Raw bytes and LF bytes of every file under ``root`` or in ``files``, and whether it is valid
+    UTF-8 (``path, bytes, lines, valid_utf8``).
+
+    Files of any size are read in ranges, a block at a time; the count is bytewise, so
     an unterminated last line and CR endings add none.
     """
     ship_package(spark)
@@ -194,12 +231,8 @@ def count_raw_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYT
             rows = []
             for path, start in zip(pdf["path"], pdf["start"]):
                 with fs.open_input_file(posixpath.join(base, path)) as file:
-                    file.seek(start)
-                    left, size, feeds = range_bytes, 0, 0
-                    while left and (block := file.read(min(left, BLOCK_BYTES))):
-                        left, size, feeds = left - len(block), size + len(block), feeds + block.count(b"\n")
-                rows.append((path, size, feeds))
-            yield pd.DataFrame(rows, columns=["path", "bytes", "lines"])
-
-    counted = file_ranges(spark, root, range_bytes).mapInPandas(count, "path string, bytes long, lines long")
-    return counted.groupBy("path").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"))
+                    rows.append((path, *_utf8_part(file, start, start + range_bytes)))
+            yield pd.DataFrame(rows, columns=["path", "bytes", "lines", "valid_utf8"])
+
+    counted = file_ranges(spark, root, range_bytes, files).mapInPandas(count, "path string, bytes long, lines long, valid_utf8 boolean")
+    return counted.groupBy("path").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"), F.bool_and("valid_utf8").alias("valid_utf8"))

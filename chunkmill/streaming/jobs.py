@@ -30,8 +30,8 @@ from chunkmill.operators.writers import filesystem
 from chunkmill.plans.kana_jobs import RECORD_COLUMNS, TEXT_COLUMNS, convert_columns
 from chunkmill.plans.metric_jobs import blocked_alerts
 from chunkmill.sources.snapshots import parse_snapshots, quarantine
-from chunkmill.sources.text_files import list_tree
 from chunkmill.session import ship_package
+from chunkmill.streaming.intake import landed_files
 from chunkmill.streaming.common import run_available, stream_dirs, table_stream
 
 MOST_CONTENT_BYTES = 1 << 30
@@ -206,13 +206,7 @@ def landing_arrivals(spark: SparkSession, root: str, output: str, checkpoint: st
     unfinished files are left out. A file too large for one value has null ``content``.
     Written with Spark's exactly-once file sink; returns the events written so far.
     """
-    files = list_tree(spark, root).where(~F.col("is_dir") & ~F.col("name").rlike(r"^\..*\.[0-9a-f]{32}\.tmp$"))
-    listing = os.path.join(checkpoint, "listing")
-    fs, folder = filesystem(listing)
-    paths = files.select("path")
-    if fs.get_file_info(folder).type.name != "NotFound":
-        paths = paths.join(spark.read.schema("path string").parquet(listing), "path", "left_anti")
-    paths.write.mode("append").parquet(listing)
+    landed_paths = landed_files(spark, root, os.path.join(checkpoint, "listing")).select("path")
 
     def read(batches):
         fs, base = filesystem(root)
@@ -229,7 +223,7 @@ def landing_arrivals(spark: SparkSession, root: str, output: str, checkpoint: st
                     "uploaded_at": pa.array([info.mtime], pa.timestamp("us", tz="UTC")),
                     "content": pa.array([content], pa.binary())})
 
-    landed = spark.readStream.schema("path string").parquet(listing).mapInArrow(
+    landed = landed_paths.mapInArrow(
         read, "path string, size long, uploaded_at timestamp, content binary")
     events = landed.select(
         F.regexp_extract("path", "([^/]*)$", 1).alias("filename"), "path", "size",
