@@ -7,9 +7,10 @@ read again for its host's winning paths, so one odd page can't mislead its own e
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,8 +50,14 @@ _ASIDE_WORDS = frozenset(
     "modal overlay newsletter subscribe signup login search comment comments disqus respond reply replies "
     "share sharing social related recommended widget pagination pager toolbar complementary contentinfo "
     "logo branding copyright".split())
-#: A class with one of these words tells how a page is laid out ("has-sidebar"), not what an element holds.
-_LAYOUT_WORDS = frozenset("has no with without open closed".split())
+#: Words that say where or in what form an element stands. A name marks what isn't the article only if all
+#: its other words do ("related-posts", but not "notice-period").
+_NEUTRAL_WORDS = frozenset(
+    "left right top bottom primary secondary global site page inner outer wrap wrapper container box block area section "
+    "region column col slot unit list item items group bar button buttons link links icon icons post posts article articles "
+    "form field input text content body title main mobile desktop sticky fixed js".split())
+#: Containers nested more deeply than this count as part of the last one above them.
+_MOST_NESTED = 256
 
 
 def _path_part(tag: str, attributes: str) -> tuple[str, bool]:
@@ -60,11 +67,13 @@ def _path_part(tag: str, attributes: str) -> tuple[str, bool]:
     for match in _CLASS.finditer(attributes):
         values = (match[1] or match[2] or match[3] or "").lower().split()
         for value in values:
-            words = set(re.split(r"[_-]+", value))
-            beside |= tag not in ("html", "body", "main") and words.isdisjoint(_LAYOUT_WORDS) and not words.isdisjoint(_ASIDE_WORDS)
+            words = {word for word in re.split(r"[_-]+", value) if word and not word.isdigit()} - _NEUTRAL_WORDS
+            beside |= tag not in ("html", "body", "main") and bool(words) and words <= _ASIDE_WORDS
         if match[0][:5].lower() == "class":
             names += values
-    classes = "".join("." + re.sub(r"\d+", "#", name) for name in sorted(names)[:3])
+    classes = "".join("." + re.sub(r"\d+", "#", name).replace(">", "") for name in sorted(names))
+    if len(classes) > 60:
+        classes = "." + hashlib.md5(classes.encode("utf-8", "surrogatepass")).hexdigest()
     return tag + classes, beside
 
 
@@ -95,6 +104,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
     buffer: list[str] = []
     linked, in_link, headline, at = 0, False, False, 0
     skipped = _skipped_elements(page)
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal linked
@@ -122,11 +132,15 @@ def page_blocks(page: str) -> list[tuple[str, str, int, bool]]:
             if not closing:
                 part, beside = _path_part(tag, token[4])
                 parent, outer = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-                inside = any(one[0] in ("article", "main") for one in stack)
-                stack.append((tag, f"{parent}>{part}", outer or beside or tag == "header" and not inside))
-            elif any(one[0] == tag for one in stack):
-                while stack.pop()[0] != tag:
-                    pass
+                inside = opened["article"] or opened["main"]
+                path = f"{parent}>{part}" if len(stack) < _MOST_NESTED else parent
+                stack.append((tag, path, outer or beside or tag == "header" and not inside))
+                opened[tag] += 1
+            elif opened[tag]:
+                last = ""
+                while last != tag:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
         elif tag in _BLOCKS:
             close_block()
             headline = tag == "h1" and not closing

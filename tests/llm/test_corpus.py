@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -177,3 +178,25 @@ def test_fixity_audit_finds_each_difference(spark, monkeypatch):
     assert sorted((r["file"], r["offset"], r["damage"]) for r in fixity.audit(*tables).collect()) == [
         ("f0", 15000, "missing"), ("f2", 770, "changed"), ("new", 0, "extra")]
     assert fixity.audit(tables[0], tables[0]).count() == 0 and fixity.audit(tables[0].limit(0), tables[0].limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("opening", ["<div class='post social-media'>", "<article id='search-engines-explained'>", "<div class='has-sidebar'>"])
+def test_single_words_of_a_name_do_not_drop_an_article(opening):
+    tag = opening[1:].split()[0]
+    body = f"{opening}<h1>Notice</h1><section id='notice-period'><p>Some made-up text of some length.</p></section><p>More of it.</p></{tag}>"
+    beside = "".join(f"<div class='{name}'>Beside</div>" for name in ("related-posts", "ad-slot-12", "cookie-banner", "sidebar left", "share-buttons"))
+    blocks = page_text.page_blocks(f"<body>{beside}{body}</body>")
+    assert page_text.text_under(blocks, []) == "Notice\nSome made-up text of some length.\nMore of it."
+
+
+def test_containers_differ_in_any_class():
+    text = "Some made-up text of some length. " * 5
+    page = f"<body><div class='a b c d'><p>{text}</p></div><div class='a b c e'><p>Beside</p></div></body>"
+    assert page_text.text_under(page_text.page_blocks(page), []) == text.strip()
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    page = "<div class='x y'>" * 60_000 + "deep" + "</div>" * 30_000 + "<p>less deep"
+    started = time.process_time()
+    blocks = page_text.page_blocks(page)
+    assert page_text.text_under(blocks, []) == "deep\nless deep" and time.process_time() - started < 20
