@@ -192,6 +192,13 @@ def _count_total(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(pdf["source"].iloc[0], total)], columns=["source", "chunks"])
 
 
+def _large_texts(table):
+    """The table with 64-bit text offsets, so that more than 2 GiB of text can be put in order."""
+    import pyarrow as pa
+
+    return table.set_column(table.schema.get_field_index("text"), "text", table.column("text").cast(pa.large_string()))
+
+
 def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
                    write_root: str | None, file_ext: str, deliver):
     import pyarrow as pa
@@ -210,6 +217,7 @@ def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
     def label(table: pa.Table) -> pa.Table:
         """Step 3 for one block on Arrow data: own and halo texts (each ending with the
         separator) are laid end to end, so every chunk is one slice of the buffer."""
+        table = _large_texts(table)
         own, halo, info = part(table, ROLE_OWN), part(table, ROLE_HALO), part(table, ROLE_ENTRY)
         if own.num_rows == 0 or info.num_rows == 0:
             return pa.Table.from_pylist([], schema=schema)
@@ -438,6 +446,7 @@ def _whole_arrow_labeler(header, sep: str, suffix: str, default_prefix: str, wit
     def label(table: pa.Table) -> pa.Table:
         """One whole (small) source in Arrow form. Each text already ends with ``sep``,
         so a chunk's bytes are one contiguous slice of the sorted text buffer."""
+        table = _large_texts(table)
         table = table.take(pc.sort_indices(table, [("key", "ascending")]))
         source = table.column("source")[0].as_py()
         cap, maxi = table.column("cap")[0].as_py(), table.column("maxi")[0].as_py()

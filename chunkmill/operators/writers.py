@@ -24,6 +24,16 @@ def filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), root
 
 
+def leaves_folder(path):
+    """Condition on a column of relative paths: :func:`inside` would refuse them."""
+    from pyspark.sql import functions as F
+
+    # Depth after each part: a folder goes down one level, ".." up one, "." and "" stay.
+    step = F.transform(F.split(path, "/"), lambda part: F.when(part == "..", -1).when(part.isin("", "."), 0).otherwise(1))
+    depths = F.aggregate(step, F.array(F.lit(0)), lambda seen, one: F.concat(seen, F.array(F.element_at(seen, -1) + one)))
+    return path.startswith("/") | (F.array_min(depths) < 0) | (F.element_at(depths, -1) <= 0)
+
+
 def inside(base: str, relative: str) -> str:
     """``relative`` joined to ``base``; a path that would leave ``base`` is refused."""
     joined = posixpath.normpath(posixpath.join(base, relative))
@@ -140,7 +150,7 @@ def concat_files(parts, root: str, delete_inputs: bool = False, num_partitions:
                 if cur is None or cur["target"] != target:
                     if cur is not None:
                         done.append(close(cur))
-                    final = f"{base}/{target}"
+                    final = inside(base, target)
                     fs.create_dir(posixpath.dirname(final), recursive=True)
                     temp = f"{posixpath.dirname(final)}/.{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp"
                     cur = {"target": target, "inputs": [], "bytes": 0, "md5": hashlib.md5(),

@@ -12,7 +12,7 @@ from chunkmill.functions.times import utc_date
 from chunkmill.functions.utf8 import first_bad_offset
 from chunkmill.operators.blobs import assemble, slice_blobs
 from chunkmill.operators.merge import merge_new_keys
-from chunkmill.operators.writers import concat_groups
+from chunkmill.operators.writers import concat_groups, leaves_folder
 from chunkmill.session import materialize, run_dir
 from chunkmill.sources.tables import load
 from chunkmill.sources.uploads import current_versions, distinct_uploads
@@ -154,16 +154,21 @@ def assemble_transfers(spark: SparkSession, data_dir: str, run_id: str | None =
 
     Slices are decoded on the JVM, then streamed per transfer in slice order into the
     target (temporary name, then rename) with an incremental MD5, so a task holds one
-    slice at a time, never a whole file. Incomplete transfers are never written.
+    slice at a time, never a whole file. Incomplete transfers are never written, nor are those
+    whose path leads out of their folder; ``<root>/refused`` names these.
     """
     slices = load(spark, data_dir, "upload_slices")
     states = materialize(slice_states(slices))
-    complete = states.where(_complete(states)).select("transfer_id", "path")
+    whole = states.where(_complete(states)).select("transfer_id", "path")
+    root = run_dir(spark, "transfers", run_id)
+    # An absolute path counts from the transfer's folder too.
+    outside = leaves_folder(F.regexp_replace("path", "^/+", ""))
+    whole.where(outside).write.mode("overwrite").parquet(f"{root}/refused")
+    complete = whole.where(~outside)
     fields = ["transfer_id", "slice_no", "content"]
     parts = (slices.select(*fields).dropDuplicates(fields).join(complete, "transfer_id")
              .select(F.concat_ws("/", F.col("transfer_id").cast("string"), "path").alias("target"),
                      "slice_no", F.unbase64("content").alias("data")))
-    root = run_dir(spark, "transfers", run_id)
     written = materialize(concat_groups(parts, "target", "slice_no", "data", root, lambda g: g))
     return written.select(
         F.regexp_extract("group", "^([0-9]+)/", 1).cast("long").alias("transfer_id"),

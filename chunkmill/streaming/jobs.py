@@ -179,6 +179,7 @@ def chunk_arriving_csv_stream(spark: SparkSession, data_dir: str, limit: int = 1
         files.where(~F.is_valid_utf8("content")).select("path", "uploaded_at").write.mode("overwrite") \
             .parquet(os.path.join(out, "quarantine", f"batch={batch_id}"))
         good = files.where(F.is_valid_utf8("content")).select("path", "content")
+        refused = files.where(~F.is_valid_utf8("content")).select("path")
         lines = good.select("path", F.posexplode(split_text_lines(F.col("content"))).alias("pos", "text"))
         lines = lines.select(F.col("path").alias("source"), F.col("pos").cast("long").alias("line_no"), "text")
         chunks = chunk_lines(lines, limit, write_root=os.path.join(out, "chunks"))
@@ -188,11 +189,12 @@ def chunk_arriving_csv_stream(spark: SparkSession, data_dir: str, limit: int = 1
         result = good.select("path").join(totals, "path", "left").select(
             "path", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("partitions", "total_bytes", "total_lines")])
-        merge_new_keys(spark, result, table, ["path"])
+        # Refused paths are kept without totals, so that a later upload of one isn't its first arrival.
+        merge_new_keys(spark, result.unionByName(refused, allowMissingColumns=True), table, ["path"])
 
     run_available(uploads.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
-    return read_table(spark, table)
+    return read_table(spark, table).where("partitions IS NOT NULL")
 
 
 def landing_arrivals(spark: SparkSession, root: str, output: str, checkpoint: str) -> DataFrame:
