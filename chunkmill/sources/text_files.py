@@ -24,6 +24,7 @@ from chunkmill.session import materialize, ship_package
 RANGE_BYTES = 32 * 1024 * 1024
 BLOCK_BYTES = 1024 * 1024
 BATCH_LINES = 20_000
+TAIL_BYTES = 64 * 1024
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 
 
@@ -236,3 +237,44 @@ def count_raw_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYT
 
     counted = file_ranges(spark, root, range_bytes, files).mapInPandas(count, "path string, bytes long, lines long, valid_utf8 boolean")
     return counted.groupBy("path").agg(F.sum("bytes").alias("bytes"), F.sum("lines").alias("lines"), F.bool_and("valid_utf8").alias("valid_utf8"))
+
+
+def last_lines(file, lines: int) -> list[tuple[int, bytes]]:
+    """(byte position, text) of a file's last ``lines`` lines, in file order, read from its end.
+
+    Four times as much is read each time until enough lines start in it, so lines stay whole.
+    """
+    size = file.size()
+    low, starts, data = size, [], b""
+    while low and len(starts) < lines:
+        low = max(0, size - max(TAIL_BYTES, 4 * (size - low)))
+        file.seek(low)
+        data = file.read(size - low)
+        starts = [0] * (low == 0) + [end.end() for end in _LINE_END.finditer(data) if end.end() < len(data)]
+    starts = starts[-lines:]
+    return [(low + start, data[start:end].removesuffix(b"\n").removesuffix(b"\r") if data[start:end].endswith(b"\n")
+             else data[start:end].removesuffix(b"\r")) for start, end in zip(starts, [*starts[1:], len(data)])]
+
+
+def read_tails(spark: SparkSession, root: str, lines: int = 100) -> DataFrame:
+    """The last ``lines`` lines of every file under ``root``, without reading the files from the start.
+
+    Returns path, from_end (1 for the last line), byte_offset, text (bytes that aren't UTF-8 are
+    replaced) and returned (lines of the file that are returned). Zero or less lines give no rows.
+    """
+    ship_package(spark)
+    files = list_tree(spark, root).where(~F.col("is_dir")).select("path").repartition("path")
+
+    def read(batches):
+        fs, base = filesystem(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with fs.open_input_file(posixpath.join(base, path)) as file:
+                    found = last_lines(file, lines) if lines > 0 else []
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.array([path] * len(found), pa.string()), "from_end": pa.array(range(len(found), 0, -1), pa.int64()),
+                    "byte_offset": pa.array([at for at, _ in found], pa.int64()),
+                    "text": pa.array([text.decode("utf-8", "replace") for _, text in found], pa.string()),
+                    "returned": pa.array([len(found)] * len(found), pa.int64())})
+
+    return files.mapInArrow(read, "path string, from_end long, byte_offset long, text string, returned long")

@@ -1,9 +1,12 @@
 """Reading raw files back as ordered lines, and listing folders."""
 
+import io
 import os
+import random
 import tempfile
 
 from chunkmill.plans.split_jobs import browse_listing, log_folder_listing
+from chunkmill.sources import text_files
 from chunkmill.sources.text_files import _case_fold_key as case_fold_key
 from chunkmill.sources.text_files import read_lines
 
@@ -79,3 +82,32 @@ def test_landing_arrivals(spark):
     again = landing_arrivals(spark, root, os.path.join(work, "out"), os.path.join(work, "ck")).collect()
     assert sorted((r.filename, r.size, bytes(r.content)) for r in again) == [
         (".hidden", 0, b""), ("_tmp a.csv", 0, b""), ("x.csv", 4, b"h\n1\n"), ("y.csv", 2, b"h\n")]
+
+
+class CountingFile(io.BytesIO):
+    """A file that says how much of it was read."""
+
+    taken = 0
+
+    def size(self):
+        return len(self.getbuffer())
+
+    def read(self, n=-1):
+        data = super().read(n)
+        self.taken += len(data)
+        return data
+
+
+def test_last_lines_are_read_from_the_end(monkeypatch):
+    rng = random.Random(2)
+    monkeypatch.setattr(text_files, "TAIL_BYTES", 3)
+    for _ in range(800):
+        data = "".join(rng.choices(["a", "é漢", "\n", "\r", "\r\n", "\ufeff"], k=rng.randint(0, 30))).encode()
+        lines, at, expected = rng.randint(1, 8), 0, []
+        for line in data.splitlines(keepends=True):
+            expected.append((at, line.splitlines()[0]))
+            at += len(line)
+        assert text_files.last_lines(CountingFile(data), lines) == expected[-lines:], data
+    monkeypatch.undo()
+    long = CountingFile(b"a line of text\n" * 2_000_000)
+    assert len(text_files.last_lines(long, 100)) == 100 and long.taken == text_files.TAIL_BYTES
