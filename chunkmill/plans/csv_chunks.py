@@ -17,7 +17,7 @@ from chunkmill.operators.ordering import number_rows
 from chunkmill.operators.quoted_csv import csv_records
 from chunkmill.session import attempt_dir, materialize, publish, ship_package
 from chunkmill.sources.tables import load
-from chunkmill.sources.text_files import count_raw_lines, read_lines
+from chunkmill.sources.text_files import count_raw_lines, list_tree, read_lines
 
 CHUNK_COLUMNS = ["path", "chunk_id", "first_line_no", "last_line_no", "n_items", "n_bytes",
                  "content_md5"]
@@ -171,8 +171,9 @@ def chunk_csv_folder(spark: SparkSession, root: str, limit: int = 1024 * 1024, r
     of every file, those without chunks included, under ``<attempt>/_files``.
     """
     target = attempt_dir(spark, "csv_folder", run_id)
-    count_raw_lines(spark, root).write.parquet(f"{target}/_files")
-    lines = read_lines(spark, root).where(is_csv_path("path")).select(
+    files = list_tree(spark, root).where(~F.col("is_dir")).select("path", "size")
+    count_raw_lines(spark, root, files=files).write.parquet(f"{target}/_files")
+    lines = read_lines(spark, root, files=files.where(is_csv_path("path"))).select(
         F.col("path").alias("source"), F.col("seq").alias("line_no"), F.col("value").alias("text"))
     chunks = materialize(chunk_lines(lines, limit, write_root=target))
     publish(target)
