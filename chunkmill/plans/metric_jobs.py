@@ -303,6 +303,32 @@ def restart_incidents(snaps: DataFrame, events: DataFrame, before_ms: int = HOUR
         *restarts.columns, F.coalesce("errors", F.lit(0)).cast("long").alias("errors"), F.col("last.message").alias("last_error"))
 
 
+def memory_growth(snaps: DataFrame) -> DataFrame:
+    """Per JVM run how fast its memory in use after garbage collection grows, and when the heap is full.
+
+    What is in use after a collection is live data, so steady growth points to a leak. The growth is
+    the slope of the least-squares line through all snapshots of the run that tell it.
+    """
+    given = F.filter(F.transform("s.memoryPools", lambda pool: pool["collectionUsage"]["used"]), lambda used: used.isNotNull())
+    told = snaps.where((F.size(given) > 0) & F.col("s.runtime.startTime").isNotNull()).select(
+        "host", F.col("s.runtime.startTime").alias("start_time"), "collected_at", F.col("s.memory.heap.max").alias("heap_max"),
+        F.aggregate(given, F.lit(0).cast("long"), lambda total, used: total + used).alias("after_gc"))
+    hours = (F.col("collected_at") - F.col("start_time")) / F.lit(HOUR_MS)
+    runs = told.groupBy("host", "start_time").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.min("collected_at").alias("first_collected_at"),
+        F.max("collected_at").alias("last_collected_at"), F.max_by(F.struct("after_gc", "heap_max"), "collected_at").alias("last"),
+        F.regr_slope("after_gc", hours).alias("growth_per_hour"))
+    to_full = (F.col("last.heap_max") - F.col("last.after_gc")) / F.col("growth_per_hour")
+    return runs.select("host", "start_time", "snapshots", "first_collected_at", "last_collected_at",
+                       F.col("last.after_gc").alias("last_after_gc"), "growth_per_hour",
+                       F.when((F.col("growth_per_hour") > 0) & (F.col("last.heap_max") > 0), to_full).alias("hours_to_full"))
+
+
+def jvm_memory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of memory in use after garbage collection, per JVM run."""
+    return memory_growth(snapshots(spark, data_dir))
+
+
 def jvm_restart_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every JVM restart, the state the old process was last seen in and the errors of the hour before."""
     return restart_incidents(snapshots(spark, data_dir), load(spark, data_dir, "log_events"))
