@@ -1,10 +1,10 @@
 """Remove passages of many words that occur more than once in a corpus.
 
 Every passage of ``width`` words holds a short phrase chosen by its content alone. Spark
-confirms which of these phrases recur. Each bucket of documents compiles its recurring
-phrases into an Aho-Corasick automaton and streams its texts through it, which locates all
-occurrences; only passages around them are then counted exactly over the whole corpus, and
-the words that repeated passages cover are removed.
+confirms which of these phrases recur. Each shard of a bucket of documents compiles its
+recurring phrases, one copy of each, into an Aho-Corasick automaton and streams its texts
+through it, which locates all occurrences. Only passages around these places are counted
+over the whole corpus, and only there are the words of repeated passages removed.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -41,6 +42,20 @@ def _phrases(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
     return chosen, grams[chosen]
 
 
+def _near_phrases(data: np.ndarray, offsets: np.ndarray, width: int, confirmed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts and ends of all words, first words of the texts, starts of the passages that hold a
+    recurring phrase, and these passages' hashes."""
+    starts, ends, first, words = _words(data, offsets)
+    at, hashes = _phrases(words, first, width)
+    known = member(hashes, confirmed)
+    _, one_each = np.unique(hashes[known], return_index=True)
+    located = _locate(data, starts, ends, first, at[known][one_each])
+    begins = window_starts(first, width)
+    near = covered(len(words) + width, np.unique(located) + PHRASE_WORDS, width - PHRASE_WORDS + 1)
+    begins = begins[near[begins + width]]
+    return starts, ends, first, begins, span_hashes(words, begins, begins + width)
+
+
 def _locate(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray,
             phrases: np.ndarray) -> np.ndarray:
     """First words of all occurrences, in these texts, of the phrases that begin at ``phrases``.
@@ -92,22 +107,16 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
         """Ask about every passage that holds a recurring phrase."""
         confirmed, out = answers(known), []
         for _, _, data, offsets in text_slices(table["text"]):
-            starts, ends, first, words = _words(data, offsets)
-            at, hashes = _phrases(words, first, width)
-            located = _locate(data, starts, ends, first, at[member(hashes, confirmed)])
-            begins = window_starts(first, width)
-            near = covered(len(words) + width, np.unique(located) + PHRASE_WORDS, width - PHRASE_WORDS + 1)
-            begins = begins[near[begins + width]]
-            out.append(span_hashes(words, begins, begins + width))
+            out.append(_near_phrases(data, offsets, width, confirmed)[-1])
         return questions(table["bucket"][0].as_py() if len(table) else 0,
                          np.concatenate(out) if out else np.empty(0, np.uint64), shards)
 
     def remove(table: pa.Table, known: pa.Table) -> pa.Table:
-        repeated, n_words, n_removed, texts = answers(known), [], [], []
+        confirmed, repeated = (answers(known.filter(pc.equal(known["passages"], kind))) for kind in (False, True))
+        n_words, n_removed, texts = [], [], []
         for _, _, data, offsets in text_slices(table["text"]):
-            starts, ends, first, words = _words(data, offsets)
-            begins = window_starts(first, width)
-            gone = covered(len(words), begins[member(span_hashes(words, begins, begins + width), repeated)], width)
+            starts, ends, first, begins, hashes = _near_phrases(data, offsets, width, confirmed)
+            gone = covered(len(starts), begins[member(hashes, repeated)], width)
             left = np.flatnonzero(~gone)
             lengths = ends[left] - starts[left] + 1
             total = int(lengths.sum())
@@ -127,5 +136,6 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
     phrases = recurring(ask_while_reading(rows, "text", shards, phrase_hashes))
     repeated = recurring(rows.groupBy("bucket").cogroup(phrases.groupBy("bucket")).applyInArrow(passages, QUESTION))
     schema = StructType([StructField("row", rows.schema["row"].dataType), *added])
-    return (rows.groupBy("bucket").cogroup(repeated.groupBy("bucket")).applyInArrow(remove, schema)
+    both = phrases.withColumn("passages", F.lit(False)).unionByName(repeated.withColumn("passages", F.lit(True)))
+    return (rows.groupBy("bucket").cogroup(both.groupBy("bucket")).applyInArrow(remove, schema)
             .select("row.*", "n_words", "n_removed", "kept_text"))

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from chunkmill.llm import phrase_dedup, recurrence, shingle_join, suffix_dedup
@@ -122,3 +123,11 @@ def test_empty_tables(docs):
     assert shingle_join.similar_groups(none).count() == 0
     assert phrase_dedup.remove_repeated(none).count() == 0
     assert suffix_dedup.remove_repeated(none).count() == 0
+
+
+def test_one_copy_of_a_phrase_locates_the_others():
+    data = np.frombuffer(b"a b c d e x a b  c d e a b c d e a b c d e", dtype=np.uint8)
+    starts, ends, first, _ = phrase_dedup._words(data, np.array([0, 26, len(data)]))
+    # The third copy runs across the border between the two texts.
+    assert phrase_dedup._locate(data, starts, ends, first, np.array([0])).tolist() == [0, 6, 16]
+    assert phrase_dedup._locate(data, starts, ends, first, np.array([], dtype=np.int64)).tolist() == []
