@@ -9,16 +9,12 @@ changes nothing.
 
 from __future__ import annotations
 
-import json
 import os
 import posixpath
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chunkmill.functions.lines import split_text_lines
 from chunkmill.functions.levels import normalised_level
@@ -26,6 +22,7 @@ from chunkmill.functions.times import utc_millis_text
 from chunkmill.functions.width import to_fullwidth
 from chunkmill.operators.chunking import chunk_lines
 from chunkmill.operators.merge import merge_new_keys, read_table
+from chunkmill.operators.ordering import top_n
 from chunkmill.operators.writers import filesystem
 from chunkmill.plans.kana_jobs import RECORD_COLUMNS, TEXT_COLUMNS, convert_columns
 from chunkmill.plans.metric_jobs import blocked_alerts
@@ -36,52 +33,35 @@ from chunkmill.streaming.common import run_available, stream_dirs, table_stream
 
 MOST_CONTENT_BYTES = 1 << 30
 RECENT_FIELDS = ["seq", "epoch_millis", "level", "logger", "message"]
-RECENT_SCHEMA = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("epoch_millis", T.LongType()), T.StructField("level", T.StringType()),
-    T.StructField("logger", T.StringType()), T.StructField("message", T.StringType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("events", T.StringType())])
-
-
-def _recent_state(capacity: int, lines: int):
-    def update(key, batches, state):
-        held = json.loads(state.get[0]) if state.exists else []
-        merged = {row[0]: row for row in held}
-        for pdf in batches:
-            for row in pdf[RECENT_FIELDS].itertuples(index=False):
-                merged.setdefault(int(row[0]), [int(row[0]), int(row[1]), row[2], row[3], row[4]])
-        kept = sorted(merged.values(), key=lambda r: r[0])[-capacity:]
-        kept = [[None if isinstance(v, float) and pd.isna(v) else v for v in r] for r in kept]
-        state.update((json.dumps(kept),))
-        out = kept[-lines:] if lines > 0 else []
-        yield pd.DataFrame([(key[0], *r) for r in out], columns=[f.name for f in RECENT_SCHEMA.fields])
-    return update
 
 
 def recent_logs_stream(spark: SparkSession, data_dir: str, capacity: int = 5000, lines: int = 100,
                        run_id: str | None = None) -> DataFrame:
-    """Keep the newest ``capacity`` distinct events per host in keyed state (ordered by
-    ``seq``, never by arrival) and emit the newest ``lines`` per host after each batch.
+    """Keep the newest ``capacity`` distinct events per host (ordered by ``seq``, never by
+    arrival) and emit the newest ``lines`` per host after each batch.
 
-    Each batch's answer is written under its batch id (overwrite, so a replayed batch is
-    harmless); the current answer per host is its latest emission.
+    The buffer after a batch is a table of its own, made from the one before and the batch's
+    rows, so a replayed batch changes nothing and one busy host is spread over tasks.
     """
     checkpoint, out = stream_dirs(spark, "recent_logs_stream", run_id)
     events = table_stream(spark, data_dir, "log_events").select("host", *RECENT_FIELDS)
-    answers = events.groupBy("host").applyInPandasWithState(
-        _recent_state(capacity, lines), RECENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    answers = os.path.join(out, "answers")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            os.path.join(out, f"batch={batch_id}"))
+    def buffer(batch_id: int) -> str:
+        return os.path.join(out, "buffers", str(batch_id))
 
-    run_available(answers.writeStream.outputMode("update").foreachBatch(write)
-                  .option("checkpointLocation", checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = batch.unionByName(spark.read.parquet(buffer(batch_id - 1))) if batch_id else batch
+        newest = top_n(known.dropDuplicates(["host", "seq"]), ["host"], "seq", capacity)
+        newest.select(*batch.columns).write.mode("overwrite").parquet(buffer(batch_id))
+        by_seq = Window.partitionBy("host").orderBy(F.desc("seq"))
+        last = spark.read.parquet(buffer(batch_id)).withColumn("_n", F.row_number().over(by_seq)).where(F.col("_n") <= lines)
+        last.drop("_n").write.mode("overwrite").parquet(os.path.join(answers, f"batch={batch_id}"))
+
+    run_available(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
-    emitted = spark.read.parquet(out)
-    latest = emitted.groupBy("host").agg(F.max("batch").alias("batch"))
-    current = emitted.join(latest, ["host", "batch"])
+    emitted = spark.read.parquet(answers)
+    current = emitted.where(F.col("batch") == F.lit(emitted.agg(F.max("batch")).first()[0]))
     return current.select("host", "seq", utc_millis_text(F.col("epoch_millis")).alias("timestamp"),
                           "level", "logger", "message")
 
