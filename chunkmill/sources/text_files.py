@@ -12,6 +12,7 @@ import codecs
 import posixpath
 import re
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,15 @@ TAIL_BYTES = 64 * 1024
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt over all cores by ``columns``.
+
+    Names of files are few bytes, but the files behind them aren't. With a fixed number of
+    partitions, Spark doesn't merge them into one for their small size.
+    """
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def file_ranges(spark: SparkSession, root: str, size: int, files: DataFrame | None = None) -> DataFrame:
     """``path, start`` of every ``size`` bytes of every file under ``root`` (one for an empty file).
 
@@ -36,22 +46,22 @@ def file_ranges(spark: SparkSession, root: str, size: int, files: DataFrame | No
         files = list_tree(spark, root).where(~F.col("is_dir"))
     last = F.greatest(F.col("size") - 1, F.lit(0))
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(size).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start")
+    return spread(ranges, "path", "start")
 
 
-def lines_from(file, start: int, end: int) -> list[bytes]:
-    """The lines of a file that start at ``start`` or later and before ``end``, without endings."""
+def whole_lines(file, start: int, end: int) -> bytes:
+    """The lines of a file that start at ``start`` or later and before ``end``, with their endings."""
     size = file.size()
     end = min(end, size)
     if start >= end:
-        return []
+        return b""
     low = max(start - 1, 0)
     file.seek(low)
     data = file.read(end - low)
     if start:
         first = _LINE_END.search(data)
         if first is None or low + first.end() >= end:
-            return []
+            return b""
         # The line before goes to the range that it starts in.
         data = data[first.end():]
     # The last line may go on after the range, and a CR there may belong to a CRLF.
@@ -68,7 +78,29 @@ def lines_from(file, start: int, end: int) -> list[bytes]:
             data += more[:stop.end()]
             break
         data, at = data + more, at + len(more)
-    return data.splitlines()
+    return data
+
+
+def lines_from(file, start: int, end: int) -> list[bytes]:
+    """The lines of a file that start at ``start`` or later and before ``end``, without endings."""
+    return whole_lines(file, start, end).splitlines()
+
+
+def line_texts(data: bytes) -> pa.Array:
+    """The lines of ``data`` without their endings; fails on bytes that are not UTF-8."""
+    found = np.frombuffer(data, np.uint8)
+    last = (found == 10) | (found == 13)
+    # A CR before LF doesn't end the line yet.
+    last[:-1] &= (found[:-1] != 13) | (found[1:] != 10)
+    ends = np.flatnonzero(last) + 1
+    widths = 1 + ((ends > 1) & (found[ends - 1] == 10) & (found[ends - 2] == 13))
+    if len(data) and not last[-1]:
+        ends, widths = np.append(ends, len(data)), np.append(widths, 0)
+    # Every CR and LF belongs to an ending, so the texts are what remains without them.
+    offsets = np.concatenate([[0], ends - np.cumsum(widths)]).astype(np.int64)
+    texts = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data.translate(None, b"\r\n")))
+    texts.validate(full=True)
+    return texts
 
 
 def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES, files: DataFrame | None = None) -> DataFrame:
@@ -77,28 +109,34 @@ def read_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES, f
     that are not UTF-8."""
     ship_package(spark)
 
-    def read(batches):
+    def ranges(batches, take):
         fs, base = filesystem(root)
         for batch in batches:
-            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
-                with fs.open_input_file(posixpath.join(base, path)) as file:
-                    lines = lines_from(file, start, start + range_bytes)
-                for first in range(0, len(lines), BATCH_LINES):
-                    part = lines[first:first + BATCH_LINES]
-                    try:
-                        values = pa.array([line.decode("utf-8") for line in part], pa.string())
-                    except UnicodeDecodeError as error:
-                        raise ValueError(f"invalid UTF-8 in {path}") from error
-                    yield pa.RecordBatch.from_pydict({
-                        "path": pa.array([path] * len(part)), "start": pa.array([start] * len(part), pa.int64()),
-                        "at": pa.array(range(first, first + len(part)), pa.int64()), "value": values})
-
-    lines = file_ranges(spark, root, range_bytes, files).mapInArrow(read, "path string, start long, at long, value string")
-    per_range = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"))
+            for row in batch.to_pylist():
+                with fs.open_input_file(posixpath.join(base, row["path"])) as file:
+                    data = take(file, row["start"], row["start"] + range_bytes)
+                yield row, data
+
+    def count(batches):
+        for row, lines in ranges(batches, lines_from):
+            yield pa.RecordBatch.from_pylist([{**row, "n": len(lines)}])
+
+    def read(batches):
+        for row, data in ranges(batches, whole_lines):
+            try:
+                texts = line_texts(data)
+            except pa.ArrowInvalid as error:
+                raise ValueError(f"invalid UTF-8 in {row['path']}") from error
+            for first in range(0, len(texts), BATCH_LINES):
+                values = texts.slice(first, BATCH_LINES).cast(pa.string())
+                seq = np.arange(row["before"] + first, row["before"] + first + len(values))
+                yield pa.RecordBatch.from_arrays([pa.repeat(row["path"], len(values)), pa.array(seq, pa.int64()), values], ["path", "seq", "value"])
+
+    # Counting first leaves only the small table of ranges to be joined and summed, never the lines.
+    counted = materialize(file_ranges(spark, root, range_bytes, files).mapInArrow(count, "path string, start long, n long"))
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select("path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return lines.join(offsets, ["path", "start"]).select(
-        "path", (F.col("before") + F.col("at")).cast("long").alias("seq"), "value")
+    offsets = counted.select("path", "start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return spread(offsets, "path", "start").mapInArrow(read, "path string, seq long, value string")
 
 
 LISTING_SCHEMA = T.StructType([
@@ -137,7 +175,7 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True) -> DataFra
     levels = []
     while True:
         levels.append(materialize(folders.mapInPandas(_lister(root), LISTING_SCHEMA)))
-        folders = levels[-1].where("is_dir").select(F.col("path").alias("folder")).repartition("folder")
+        folders = spread(levels[-1].where("is_dir").select(F.col("path").alias("folder")), "folder")
         if not recursive or levels[-1].where("is_dir").isEmpty():
             break
     listing = levels[0]
@@ -263,7 +301,7 @@ def read_tails(spark: SparkSession, root: str, lines: int = 100) -> DataFrame:
     replaced) and returned (lines of the file that are returned). Zero or less lines give no rows.
     """
     ship_package(spark)
-    files = list_tree(spark, root).where(~F.col("is_dir")).select("path").repartition("path")
+    files = spread(list_tree(spark, root).where(~F.col("is_dir")).select("path"), "path")
 
     def read(batches):
         fs, base = filesystem(root)

@@ -5,6 +5,9 @@ import os
 import random
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from chunkmill.plans.split_jobs import browse_listing, log_folder_listing
 from chunkmill.sources import text_files
 from chunkmill.sources.text_files import _case_fold_key as case_fold_key
@@ -111,3 +114,22 @@ def test_last_lines_are_read_from_the_end(monkeypatch):
     monkeypatch.undo()
     long = CountingFile(b"a line of text\n" * 2_000_000)
     assert len(text_files.last_lines(long, 100)) == 100 and long.taken == text_files.TAIL_BYTES
+
+
+def test_lines_are_read_in_many_tasks_and_never_joined(spark, tmp_path):
+    for name in range(60):
+        (tmp_path / f"{name}.csv").write_bytes(b"h\n" + b"%d\r\n" % name * 50)
+    lines = read_lines(spark, str(tmp_path))
+    assert "Join" not in lines._jdf.queryExecution().executedPlan().toString()
+    readers = lines.select("path", F.spark_partition_id().alias("task")).distinct()
+    assert readers.select("task").distinct().count() > 8 and readers.count() == 60
+
+
+def test_line_texts_are_those_of_splitlines():
+    rng = random.Random(5)
+    for _ in range(800):
+        data = "".join(rng.choices(["a", "é漢", "\n", "\r", "\r\n", "﻿", "\x0b"], k=rng.randint(0, 30))).encode()
+        assert text_files.line_texts(data).to_pylist() == [line.decode() for line in data.splitlines()]
+    # Made up for the test: a character cut by a line feed.
+    with pytest.raises(ValueError):
+        text_files.line_texts("漢".encode()[:2] + b"\n" + "漢".encode()[2:])
