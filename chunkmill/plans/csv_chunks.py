@@ -7,6 +7,9 @@ document bounded in bytes and/or records, ready for a size-limited bulk import.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,72 +183,96 @@ def chunk_csv_folder(spark: SparkSession, root: str, limit: int = 1024 * 1024, r
     return chunks.select(F.col("source").alias("path"), "chunk_id", "n_items", "n_bytes", "content_md5")
 
 
-def _min_limit_in_task(max_chunks: int):
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
+_LIMIT_SCHEMA = "source string, min_limit_bytes long, chunks long"
+
+
+def smallest_limit(ends: np.ndarray, head: int, max_chunks: int, low: int, high: int) -> tuple[int, int]:
+    """Bisection of ``low`` to ``high`` for the smallest limit with at most ``max_chunks`` chunks, and their number.
+
+    ``ends`` are ascending running weights at the ends of records, at least of those where a
+    chunk may end, and of the last one. A probe walks at most ``max_chunks + 1`` chunks.
+    """
+    def chunks(limit: int) -> int:
+        at = count = 0
+        while at < ends[-1] and count <= max_chunks:
+            reached = int(np.searchsorted(ends, at + limit - head, side="right")) - 1
+            at = int(ends[max(reached, int(np.searchsorted(ends, at, side="right")))])
+            count += 1
+        return count
+
+    while low < high:
+        middle = (low + high) // 2
+        if chunks(middle) <= max_chunks:
+            high = middle
+        else:
+            low = middle + 1
+    return low, chunks(low)
+
 
+def _limit_row(source: str, limit: int, chunks: int) -> pa.Table:
+    return pa.table({"source": pa.array([source], pa.string()), "min_limit_bytes": pa.array([limit], pa.int64()), "chunks": pa.array([chunks], pa.int64())})
+
+
+def _min_limit_in_task(max_chunks: int):
     def search(table: pa.Table) -> pa.Table:
-        """Bisection for one whole file: each probe walks at most ``max_chunks + 1`` chunks."""
+        """Bisection for one whole file."""
         table = table.take(pc.sort_indices(table, [("line_no", "ascending")]))
         weights = table.column("weight").to_numpy().astype(np.int64)
-        source = table.column("source")[0].as_py()
-        head, w = int(weights[0]), weights[1:]
-        n = len(w)
-        if n == 0:
-            return pa.table({"source": pa.array([], pa.string()), "min_limit_bytes": pa.array([], pa.int64()),
-                             "chunks": pa.array([], pa.int64())})
-        prefix = np.concatenate([[0], np.cumsum(w)])
-
-        def chunks(limit: int) -> int:
-            cap = limit - head
-            if cap <= 0:
-                return n
-            pos, count = 0, 0
-            while pos < n and count <= max_chunks:
-                end = int(np.searchsorted(prefix, prefix[pos] + cap, side="right")) - 1
-                pos = max(end, pos + 1)
-                count += 1
-            return count if pos >= n else max_chunks + 1
-
-        lo, hi = 1, head + int(-(-int(prefix[-1]) // ((max_chunks + 1) // 2)))
-        while lo < hi:
-            mid = (lo + hi) // 2
-            if chunks(mid) <= max_chunks:
-                hi = mid
-            else:
-                lo = mid + 1
-        return pa.table({"source": [source], "min_limit_bytes": [lo], "chunks": [chunks(lo)]},
-                        schema=pa.schema([("source", pa.string()), ("min_limit_bytes", pa.int64()),
-                                          ("chunks", pa.int64())]))
+        source, head, ends = table.column("source")[0].as_py(), int(weights[0]), np.cumsum(weights[1:])
+        if not len(ends):
+            return _limit_row(source, 0, 0).slice(1)
+        high = head + int(-(-int(ends[-1]) // ((max_chunks + 1) // 2)))
+        return _limit_row(source, *smallest_limit(ends, head, max_chunks, 1, high))
     return search
 
 
-def min_chunk_limit(lines: DataFrame, max_chunks: int = 10) -> DataFrame:
+def min_chunk_limit(lines: DataFrame, max_chunks: int = 10, whole_bytes: int | None = None) -> DataFrame:
     """Per source with at least one record: the smallest whole-byte limit at which
     header-repeating chunking yields at most ``max_chunks`` chunks, and that count.
 
-    Files up to the whole-source size are searched inside one Arrow task each (a probe
-    stops as soon as it has more than ``max_chunks`` chunks). Larger files use a
-    parallel bisection over all of them at once: each round counts chunks for every
-    file at its own midpoint (packing steps 1 and 2 only) and halves its range. The
-    upper end ``H + ceil(total / 5)`` always works for ten chunks, because any two
-    consecutive greedy chunks weigh more than the budget together.
+    Files up to ``whole_bytes`` (default ``packing.WHOLE_SOURCE_BYTES``) are searched inside one
+    Arrow task each. Larger files need only the records near possible chunk ends, see
+    :func:`_min_limit_near_ends`, unless single records are very long: a parallel bisection over
+    all such files at once then counts chunks for every file at its own midpoint.
     """
     ship_package(lines.sparkSession)
+    whole_bytes = packing.WHOLE_SOURCE_BYTES if whole_bytes is None else whole_bytes
     weighted = lines.select("source", "line_no", (utf8_len("text") + 1).alias("weight"))
-    totals = weighted.groupBy("source").agg(F.sum("weight").alias("_total"))
-    largest = totals.agg(F.max("_total")).first()[0]
-    schema = "source string, min_limit_bytes long, chunks long"
-    if largest is None:
-        return lines.sparkSession.createDataFrame([], schema)
-    small_keys = totals.where(F.col("_total") <= packing.WHOLE_SOURCE_BYTES).select("source")
-    small = weighted.join(small_keys, "source", "left_semi").groupBy("source").applyInArrow(
-        _min_limit_in_task(max_chunks), schema)
-    if largest <= packing.WHOLE_SOURCE_BYTES:
-        return small
-    large_keys = materialize(totals.where(F.col("_total") > packing.WHOLE_SOURCE_BYTES).select("source"))
-    return small.unionByName(_min_limit_bisect(lines.join(large_keys, "source", "left_semi"), max_chunks))
+    totals = materialize(weighted.groupBy("source").agg(F.sum("weight").alias("_total"), F.max("weight").alias("_longest")))
+    small = weighted.join(totals.where(F.col("_total") <= whole_bytes).select("source"), "source", "left_semi") \
+        .groupBy("source").applyInArrow(_min_limit_in_task(max_chunks), _LIMIT_SCHEMA)
+    large = totals.where(F.col("_total") > whole_bytes)
+    # All places where a chunk may end span less than this many times the longest record.
+    few = F.col("_longest") * (max_chunks + 1) ** 2 <= whole_bytes
+    if not large.where(few).isEmpty():
+        small = small.unionByName(_min_limit_near_ends(weighted.join(large.where(few).select("source", "_longest"), "source"), max_chunks))
+    if not large.where(~few).isEmpty():
+        small = small.unionByName(_min_limit_bisect(lines.join(large.where(~few).select("source"), "source", "left_semi"), max_chunks))
+    return small
+
+
+def _min_limit_near_ends(weighted: DataFrame, max_chunks: int) -> DataFrame:
+    """:func:`min_chunk_limit` for large sources whose longest record ``_longest`` is far below a chunk.
+
+    The room for records in a chunk must be at least ``even``, the total over ``max_chunks``.
+    ``even + _longest`` is always enough, since only the last chunk can leave ``_longest`` or more
+    of it free. So chunk ``i`` ends between ``i * (even - _longest)`` and ``i * (even + _longest)``,
+    and only records that end there are compared.
+    """
+    numbered = materialize(number_rows(weighted, ["source"], "line_no", sums=["weight"]))
+    heads = numbered.where(F.col("seq") == 0).select("source", F.col("weight").alias("head"))
+    sums = numbered.where(F.col("seq") > 0).groupBy("source").agg(F.sum("weight").alias("total"))
+    bounds = heads.join(sums, "source").withColumn("even", F.ceil(F.col("total") / F.lit(max_chunks)))
+    ends = numbered.where(F.col("seq") > 0).join(F.broadcast(bounds), "source").withColumn("end", F.col("weight_before") + F.col("weight") - F.col("head"))
+    chunk = F.ceil(F.col("end") / (F.col("even") + F.col("_longest")))
+    near = ends.where(F.col("end") >= chunk * (F.col("even") - F.col("_longest"))).select("source", "end", "head", "even", "_longest")
+
+    def search(table: pa.Table) -> pa.Table:
+        source, head, even, longest = (table.column(name)[0].as_py() for name in ("source", "head", "even", "_longest"))
+        ends = np.sort(table.column("end").to_numpy())
+        return _limit_row(source, *smallest_limit(ends, head, max_chunks, head + even, head + even + longest))
+
+    return near.groupBy("source").applyInArrow(search, _LIMIT_SCHEMA)
 
 
 def _min_limit_bisect(lines: DataFrame, max_chunks: int) -> DataFrame:

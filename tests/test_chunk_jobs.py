@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -140,3 +141,16 @@ def test_min_chunk_limit_paths_agree(spark, sf001):
     fast = {tuple(r) for r in csv_chunks.min_chunk_limit(lines).collect()}
     slow = {tuple(r) for r in _min_limit_bisect(lines, 10).collect()}
     assert fast == slow
+
+
+def test_large_files_need_only_records_near_chunk_ends(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(f"{size}-{most}.csv", i, "x" * rng.randint(0, most)) for size, most in ((900, 3), (700, 1), (2500, 8), (40, 90)) for i in range(size)]
+    lines = spark.createDataFrame(rows, "source string, line_no long, text string")
+    expected = {tuple(r) for r in csv_chunks.min_chunk_limit(lines).collect()}
+    searched = []
+    bisect = csv_chunks._min_limit_bisect
+    monkeypatch.setattr(csv_chunks, "_min_limit_bisect", lambda part, most: searched.append(
+        {r.source for r in part.select("source").distinct().collect()}) or bisect(part, most))
+    assert {tuple(r) for r in csv_chunks.min_chunk_limit(lines, whole_bytes=1100).collect()} == expected
+    assert searched == [{"40-90.csv"}]
