@@ -16,8 +16,8 @@ block of a source, however large the source:
    of their walk, and the table is stored as runs, so it stays small.
 2. **Compose.** Per source, the block tables are composed in block order. This is a
    short loop over a few rows per block, not over records.
-3. **Label.** Each block walks its chain from its now-known entry and emits one row
-   per chunk that starts in it, with its content checksum when asked.
+3. **Label.** Each block's records are streamed in order from its now-known entry, and
+   one row is emitted per chunk that starts in it, with its content checksum when asked.
 
 All three steps group by ``(source, block)`` or ``source`` over narrow columns; only
 step 3 carries record text, and only when a checksum is wanted.
@@ -26,6 +26,7 @@ step 3 carries record text, and only when a checksum is wanted.
 from __future__ import annotations
 
 import hashlib
+import io
 
 import numpy as np
 import pandas as pd
@@ -101,20 +102,14 @@ def next_starts(weights: np.ndarray, n_own: int, cap: int, maxi: int) -> tuple[n
     return prefix, ends
 
 
-def _split_roles(pdf: pd.DataFrame):
-    own = pdf[pdf["role"] == ROLE_OWN].sort_values("seq")
-    halo = pdf[pdf["role"] == ROLE_HALO].sort_values("seq")
-    return own, halo
-
-
 def _tabulate(pdf: pd.DataFrame) -> pd.DataFrame:
     """Step 1 for one block: entry -> (exit, chunks) for every possible entry, as runs."""
-    own, halo = _split_roles(pdf)
-    n_own = len(own)
-    source, pblock = own["source"].iloc[0], int(own["pblock"].iloc[0])
-    cap, maxi = int(own["cap"].iloc[0]), int(own["maxi"].iloc[0])
-    s0 = int(own["seq"].iloc[0])
-    weights = np.concatenate([own["weight"].to_numpy(np.int64), halo["weight"].to_numpy(np.int64)])
+    source, pblock = pdf["source"].iloc[0], int(pdf["pblock"].iloc[0])
+    cap, maxi = int(pdf["cap"].iloc[0]), int(pdf["maxi"].iloc[0])
+    # The halo follows the block's own records.
+    seqs = pdf["seq"].to_numpy(np.int64)
+    s0, n_own = int(seqs.min()), int((pdf["role"] == ROLE_OWN).sum())
+    weights = pdf["weight"].to_numpy(np.int64)[np.argsort(seqs)]
     prefix, ends = next_starts(weights, n_own, cap, maxi)
     n_cand = int(np.searchsorted(prefix[:n_own], min(cap, OFF), side="left"))
     n_cand = max(1, min(n_cand, maxi, n_own))
@@ -199,68 +194,109 @@ def _large_texts(table):
     return table.set_column(table.schema.get_field_index("text"), "text", table.column("text").cast(pa.large_string()))
 
 
-def _arrow_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
-                   write_root: str | None, file_ext: str, deliver):
+class _Chunk:
+    """A chunk while its records arrive; only its own bytes are held, and only if they are wanted whole."""
+
+    def __init__(self, chunk_id: int, head: bytes, sep: bytes, keep: bool):
+        self.chunk_id, self.sep = chunk_id, sep
+        self.count = self.weight = 0
+        self.md5, self.data = hashlib.md5(), io.BytesIO() if keep else None
+        self.add(head)
+
+    def add(self, data) -> None:
+        self.md5.update(data)
+        if self.data is not None:
+            self.data.write(data)
+
+    def take(self, seqs, keys, weight: int, texts) -> None:
+        """Records that follow; ``texts`` are their bytes, each text ending with the separator."""
+        if not self.count:
+            self.first_seq, self.first_key = int(seqs[0]), int(keys[0])
+        if texts is not None:
+            self.add(self.sep if self.count else b"")
+            self.add(texts[:len(texts) - len(self.sep)])
+        self.last_seq, self.last_key = int(seqs[-1]), int(keys[-1])
+        self.count += len(seqs)
+        self.weight += weight
+
+
+def _stream_labeler(sep: str, suffix: str, with_text: bool, default_prefix: str,
+                    write_root: str | None, file_ext: str, deliver):
     import pyarrow as pa
-    import pyarrow.compute as pc
 
-    sep_len = len(sep.encode("utf-8"))
-    tail = suffix.encode("utf-8")
-    names = [f.name for f in _CHUNK_SCHEMA.fields]
+    separator, tail = sep.encode("utf-8"), suffix.encode("utf-8")
     schema = pa.schema([pa.field(f.name, pa.string() if isinstance(f.dataType, T.StringType) else pa.int64())
                         for f in _CHUNK_SCHEMA.fields])
 
-    def part(table, role):
-        sub = table.filter(pc.equal(table.column("role"), role))
-        return sub.take(pc.sort_indices(sub, [("seq", "ascending")]))
-
-    def label(table: pa.Table) -> pa.Table:
-        """Step 3 for one block on Arrow data: own and halo texts (each ending with the
-        separator) are laid end to end, so every chunk is one slice of the buffer."""
-        table = _large_texts(table)
-        own, halo, info = part(table, ROLE_OWN), part(table, ROLE_HALO), part(table, ROLE_ENTRY)
-        if own.num_rows == 0 or info.num_rows == 0:
-            return pa.Table.from_pylist([], schema=schema)
-        heads = part(table, ROLE_PREFIX)
-        head = (heads.column("text")[0].as_py() if heads.num_rows else default_prefix).encode("utf-8")
-        n_own = own.num_rows
-        source = own.column("source")[0].as_py()
-        cap, maxi = own.column("cap")[0].as_py(), own.column("maxi")[0].as_py()
-        s0 = own.column("seq")[0].as_py()
-        weights = np.concatenate([own.column("weight").to_numpy(), halo.column("weight").to_numpy()]).astype(np.int64)
-        keys = np.concatenate([own.column("key").to_numpy(), halo.column("key").to_numpy()]).astype(np.int64)
-        prefix, ends = next_starts(weights, n_own, cap, maxi)
+    def finish(source: str, chunk: _Chunk) -> dict:
+        digest = receipt = None
         if with_text:
-            texts = pa.concat_arrays([part.column("text").combine_chunks().cast(pa.large_string()) for part in (own, halo)])
-            offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64, count=len(texts) + 1, offset=texts.offset * 8)
-            data = memoryview(texts.buffers()[2]) if texts.buffers()[2] is not None else memoryview(b"")
-        if write_root is not None:
-            fs, base = writers.filesystem(write_root)
-        pos = info.column("seq")[0].as_py() - s0
-        chunk_id = info.column("weight")[0].as_py()
-        out = {k: [] for k in names}
-        while pos < n_own:
-            end = int(ends[pos])
-            digest = receipt = None
+            chunk.add(tail)
+            digest = chunk.md5.hexdigest()
+        if with_text and chunk.data is not None:
+            blob = chunk.data.getvalue()
+            if write_root is not None:
+                fs, base = writers.filesystem(write_root)
+                writers.write_atomic(fs, writers.inside(base, f"{source}/{writers.chunk_file_name('p', chunk.chunk_id, file_ext)}"), blob)
+            if deliver is not None:
+                receipt = deliver(source, chunk.chunk_id, blob)
+        return dict(zip(schema.names, (source, chunk.chunk_id, chunk.first_seq, chunk.last_seq, chunk.count, chunk.weight,
+                                       chunk.first_key, chunk.last_key, digest, receipt)))
+
+    def label(batches):
+        """Step 3 for blocks whose rows arrive in order: entry and prefix, own records, then the halo."""
+        keep = write_root is not None or deliver is not None
+        block = chunk = entry = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            done = []
+            sources = batch.column("source").dictionary_encode()
+            blocks, roles, seqs, weights, keys, caps, counts = (
+                batch.column(name).to_numpy() for name in ("pblock", "role", "seq", "weight", "key", "cap", "maxi"))
             if with_text:
-                body = data[int(offsets[pos]):int(offsets[end]) - sep_len]
-                md5 = hashlib.md5(head)
-                md5.update(body)
-                md5.update(tail)
-                digest = md5.hexdigest()
-                if write_root is not None or deliver is not None:
-                    blob = b"".join((head, body, tail))
-                    if write_root is not None:
-                        writers.write_atomic(fs, writers.inside(base, f"{source}/{writers.chunk_file_name('p', chunk_id, file_ext)}"), blob)
-                    if deliver is not None:
-                        receipt = deliver(source, chunk_id, blob)
-            for k, v in zip(names, (source, chunk_id, s0 + pos, s0 + end - 1, end - pos,
-                                    int(prefix[end] - prefix[pos]), int(keys[pos]), int(keys[end - 1]),
-                                    digest, receipt)):
-                out[k].append(v)
-            chunk_id += 1
-            pos = end
-        return pa.Table.from_pydict(out, schema=schema)
+                texts = batch.column("text").cast(pa.large_string())
+                offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+                data = memoryview(texts.buffers()[2] or b"")
+            changes = (np.diff(sources.indices.to_numpy()) != 0) | (np.diff(blocks) != 0)
+            bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(blocks)]
+            for pos, stop in zip(bounds, bounds[1:]):
+                name = (sources[pos].as_py(), int(blocks[pos]))
+                if name != block:
+                    if chunk is not None:
+                        done.append(finish(block[0], chunk))
+                    block, chunk, entry, head = name, None, None, default_prefix.encode("utf-8")
+                while pos < stop and roles[pos] >= ROLE_PREFIX:
+                    if roles[pos] == ROLE_ENTRY:
+                        entry, number = int(seqs[pos]), int(weights[pos])
+                    elif with_text:
+                        head = texts[pos].as_py().encode("utf-8")
+                    pos += 1
+                if entry is None:
+                    continue
+                pos += int(np.searchsorted(seqs[pos:stop], entry))
+                sums = np.cumsum(weights[pos:stop])
+                first = pos
+                while pos < stop:
+                    if chunk is None:
+                        if roles[pos] != ROLE_OWN:
+                            break
+                        chunk = _Chunk(number, head if with_text else b"", separator, keep)
+                        number += 1
+                    before = int(sums[pos - first - 1]) if pos > first else 0
+                    end = first + int(np.searchsorted(sums, before + int(caps[pos]) - chunk.weight, side="right"))
+                    end = min(max(end, pos + (not chunk.count)), pos + int(counts[pos]) - chunk.count)
+                    if end > pos:
+                        chunk.take(seqs[pos:end], keys[pos:end], int(sums[end - first - 1]) - before,
+                                   data[int(offsets[pos]):int(offsets[end])] if with_text else None)
+                    pos = end
+                    if pos < stop:
+                        done.append(finish(block[0], chunk))
+                        chunk = None
+            if done:
+                yield pa.RecordBatch.from_pylist(done, schema=schema)
+        if chunk is not None:
+            yield pa.RecordBatch.from_pylist([finish(block[0], chunk)], schema=schema)
     return label
 
 
@@ -382,8 +418,10 @@ def pack(records: DataFrame, capacity=None, max_items=None, *, key: str = "seq",
     full = parts[0]
     for part in parts[1:]:
         full = full.unionByName(part)
-    return full.groupBy("source", "pblock").applyInArrow(
-        _arrow_labeler(sep, suffix, with_text, prefix, write_root, file_ext, deliver), _CHUNK_SCHEMA)
+    # Streamed in order, a block takes the memory of one chunk, not that of all its text.
+    ordered = full.repartition("source", "pblock").sortWithinPartitions("source", "pblock", F.col("role") < ROLE_PREFIX, "seq")
+    return ordered.mapInArrow(
+        _stream_labeler(sep, suffix, with_text, prefix, write_root, file_ext, deliver), _CHUNK_SCHEMA)
 
 
 def count_chunks(records: DataFrame, capacity, max_items=None, *,

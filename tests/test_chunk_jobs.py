@@ -154,3 +154,25 @@ def test_large_files_need_only_records_near_chunk_ends(spark, monkeypatch):
         {r.source for r in part.select("source").distinct().collect()}) or bisect(part, most))
     assert {tuple(r) for r in csv_chunks.min_chunk_limit(lines, whole_bytes=1100).collect()} == expected
     assert searched == [{"40-90.csv"}]
+
+
+def test_blocks_are_streamed_a_chunk_at_a_time():
+    import pyarrow as pa
+
+    from chunkmill.operators import packing
+
+    sizes, held = [], []
+    text = "x" * 999 + "\n"
+
+    def batches():
+        for number in range(400):
+            held.append(len(sizes))
+            first = number == 0
+            rows = [{"source": "a", "pblock": 0, "role": packing.ROLE_ENTRY, "seq": 0, "weight": 0, "cap": 50_000, "maxi": packing.OFF, "key": 0, "text": None}] * first
+            rows += [{"source": "a", "pblock": 0, "role": packing.ROLE_OWN, "seq": i, "weight": 1000, "cap": 50_000, "maxi": packing.OFF, "key": i, "text": text}
+                     for i in range(10 * number, 10 * number + 10)]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    label = packing._stream_labeler("\n", "\n", True, "h\n", None, ".csv", lambda source, chunk_id, data: sizes.append(len(data)) or "ok")
+    assert sum(batch.num_rows for batch in label(batches())) == 80
+    assert sizes == [50_002] * 80 and held[200] >= 39
