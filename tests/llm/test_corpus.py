@@ -54,6 +54,26 @@ def test_word_ids_equal_the_library():
     assert ids.encode(pa.array([], pa.string())) == []
 
 
+def test_tokens_are_handed_on_in_slices_of_bounded_text(spark, monkeypatch):
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    texts = [None, "", "w" * 5000, *[f"word {i} " * 20 for i in range(200)], None]
+    held = []
+
+    def run_here(df, function, schema):
+        held.extend(function(iter([pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts)})])))
+        return df.select("doc_id", F.array(F.lit(b"")).alias("_pieces"))
+
+    docs = spark.createDataFrame([(0, "a")], "doc_id long, text string")
+    monkeypatch.setattr(packing, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(type(docs), "mapInArrow", run_here)
+    packing.token_pieces(docs, source)
+    assert [i for batch in held for i in batch["doc_id"].to_pylist()] == list(range(len(texts)))
+    assert all(len(batch) == 1 or sum(len(texts[i] or "") for i in batch["doc_id"].to_pylist()) <= 2000 for batch in held)
+    whole = word_tokens.word_ids(source).encode(pa.array(texts))
+    assert [b"".join(one) for batch in held for one in batch["_pieces"].to_pylist()] == [one + bytes(4) for one in whole]
+
+
 def test_packing_places_every_piece_once(spark, odd):
     with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = packing.token_pieces(odd.union(odd), file.read(), 64)
